@@ -1,16 +1,16 @@
-"""Reference SQL (DuckDB dialect) stating what exact queries return.
+"""Reference SQL (DuckDB dialect) stating what the exact queries return.
 
-Each ``<query>.sql`` file reads the tables as views named after them.  The
-test suite runs them next to the Spark plans and compares the results.
+Every statement reads the tables as views named after them.  The tests run
+each one next to its Spark plan and compare the results row by row.  Shared
+pieces (landing-line validation, the exact half-up mean) are fragments
+composed into complete statements.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-_HERE = Path(__file__).parent
+from deskpulse.sql.fragments import QUERIES
 
 
 def reference_sql() -> dict[str, str]:
     """Query name -> SQL text, for every query that has a reference."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    return dict(QUERIES)
