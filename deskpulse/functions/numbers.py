@@ -61,9 +61,12 @@ def round_decimal(v: Column, places: int, dtype: T.DecimalType) -> Column:
     return round_half_up(v, places).cast(dtype)
 
 
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def trim_text(c: Column) -> Column:
     """Strip leading and trailing white space; an empty result becomes NULL."""
-    t = F.regexp_replace(c, r"^\s+|\s+$", "")
+    t = F.btrim(c, F.lit(WHITE_SPACE))
     return F.when(t != "", t)
 
 
@@ -73,7 +76,8 @@ def is_numeral(text: Column) -> Column:
 
 def fraction_digits(text: Column) -> Column:
     """Number of digits after the decimal point of a numeral (0 when none)."""
-    return F.length(F.regexp_extract(text, r"\.([0-9]*)$", 1))
+    point = F.instr(text, ".")
+    return F.when(point > 0, F.length(text) - point).otherwise(F.lit(0))
 
 
 def integer_text(text: Column) -> Column:

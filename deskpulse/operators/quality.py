@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from deskpulse.functions.dates import date_key
 from deskpulse.functions.names import path_date
-from deskpulse.functions.numbers import (is_numeral, parse_decimal, parse_integer,
-                                         trim_text)
+from deskpulse.functions.numbers import is_numeral, parse_decimal, trim_text
 from deskpulse.schemas import (CHANNEL_KPIS, FACT_COLUMNS, FACT_TYPES, INTEGER_FACT_COLUMNS,
                                OPTIONAL_FACT_KPIS, REQUIRED_FACT_COLUMNS)
 
@@ -33,44 +32,69 @@ def parse_fact_fields(df: DataFrame, prefix: str = "t_") -> DataFrame:
     ``out_of_range``.  A numeral is plain decimal notation; an integer column
     accepts a zero fraction (``300.0`` is 300); a decimal column accepts at
     most two places and must fit the column's precision.
+
+    The work is split into three projections (trim, pattern tests, typing)
+    so that every pattern is evaluated once per field.
     """
-    texts = {c: trim_text(F.col(c)) for c in FACT_COLUMNS}
-    out = df.select(*[F.col(c) for c in df.columns if c not in FACT_COLUMNS],
-                    *[texts[c].alias(prefix + c) for c in FACT_COLUMNS])
-    typed, bad, over = [], [], []
+    keep = [F.col(c) for c in df.columns if c not in FACT_COLUMNS]
+    trimmed = df.select(*keep, *[trim_text(F.col(c)).alias(prefix + c) for c in FACT_COLUMNS])
+    tests = []
     for c in FACT_COLUMNS:
         t = F.col(prefix + c)
-        numeral = is_numeral(t)
+        tests.append(is_numeral(t).alias("n__" + c))
+        if c in INTEGER_FACT_COLUMNS:
+            tests.append(t.rlike(r"^[+-]?[0-9]+(\.0+)?$").alias("z__" + c))
+    tested = trimmed.select("*", *tests)
+    typed, bad, over = [], [], []
+    for c in FACT_COLUMNS:
+        t, numeral = F.col(prefix + c), F.col("n__" + c)
         if c in INTEGER_FACT_COLUMNS:
-            has_fraction = ~t.rlike(r"^[+-]?[0-9]+(\.0+)?$")
-            value = F.when(numeral, parse_integer(t, FACT_TYPES[c]))
-            bad.append(t.isNotNull() & (~numeral | has_fraction))
-            over.append(t.isNotNull() & numeral & ~has_fraction & value.isNull())
+            zero = F.col("z__" + c)
+            value = F.when(zero, F.regexp_replace(t, r"\.0+$", "").try_cast(FACT_TYPES[c]))
+            bad.append(t.isNotNull() & ~zero)
         else:
             value = F.when(numeral, parse_decimal(t, FACT_TYPES[c]))
             bad.append(t.isNotNull() & ~numeral)
-            over.append(t.isNotNull() & numeral & value.isNull())
         typed.append(value.alias(c))
+    valued = tested.select("*", *typed)
+    for c in FACT_COLUMNS:
+        t = F.col(prefix + c)
+        ok = F.col("z__" + c) if c in INTEGER_FACT_COLUMNS else F.col("n__" + c)
+        over.append(t.isNotNull() & ok & F.col(c).isNull())
     missing = F.lit(False)
     for c in REQUIRED_FACT_COLUMNS:
         missing = missing | F.col(prefix + c).isNull()
-    any_bad = F.lit(False)
-    for b in bad:
-        any_bad = any_bad | b
-    any_over = F.lit(False)
-    for o in over:
-        any_over = any_over | o
-    return out.select("*", *typed, missing.alias("missing_required"),
-                      any_bad.alias("bad_number"), any_over.alias("out_of_range"))
+    out = valued.select("*", missing.alias("missing_required"), _any(bad).alias("bad_number"),
+                        _any(over).alias("out_of_range"))
+    return out.drop(*[c for c in out.columns if c.startswith(("n__", "z__"))])
+
+
+def _any(conds: list[Column]) -> Column:
+    out = F.lit(False)
+    for c in conds:
+        out = out | c
+    return out
 
 
 def _known(df: DataFrame, dim: DataFrame, key: str, flag: str, broadcast: bool = False) -> DataFrame:
-    ids = dim.select(F.col(key), F.lit(True).alias(flag)).dropDuplicates([key])
+    """Left join a dimension's ids (unique by the table's key) as a flag column."""
+    ids = dim.select(F.col(key), F.lit(True).alias(flag))
     if broadcast:
         ids = F.broadcast(ids)
     return df.join(ids, key, "left")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the scan produced fewer
+    partitions than there are cores (a few large files), so CPU-heavy
+    parsing runs in parallel.  A large input already has enough splits and
+    is left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def assess_landing(lines: DataFrame, agents: DataFrame, teams: DataFrame,
                    channels: DataFrame) -> DataFrame:
     """Every landing line with trimmed text, typed columns and ``reasons``.
@@ -81,7 +105,7 @@ def assess_landing(lines: DataFrame, agents: DataFrame, teams: DataFrame,
     and day on lines whose 14 trimmed fields differ).  Lines identical in all
     14 trimmed fields are not violations.  ``reasons`` is sorted and distinct.
     """
-    parsed = parse_fact_fields(lines)
+    parsed = parse_fact_fields(spread(lines))
     parsed = _known(parsed, agents, "agent_id", "known_agent")
     parsed = _known(parsed, teams, "team_id", "known_team")
     parsed = _known(parsed, channels, "channel_id", "known_channel", broadcast=True)
@@ -99,10 +123,13 @@ def assess_landing(lines: DataFrame, agents: DataFrame, teams: DataFrame,
              "date_mismatch"),
         ]).alias("base_reasons"))
     clean = base.where(F.size("base_reasons") == 0)
+    # Two or more distinct line texts for a key <=> its smallest and largest
+    # text differ: a min/max aggregate, combined map-side with constant state
+    # per key, however many lines one key has.
     line_text = F.struct(*[F.coalesce(F.col("t_" + c), F.lit("")) for c in FACT_COLUMNS])
     clashes = (clean.groupBy("agent_id", "date_id")
-               .agg(F.count_distinct(line_text).alias("variants"))
-               .where(F.col("variants") > 1)
+               .agg(F.min(line_text).alias("lo"), F.max(line_text).alias("hi"))
+               .where(F.col("lo") != F.col("hi"))
                .select("agent_id", "date_id", F.lit(True).alias("clash")))
     flagged = base.join(clashes, ["agent_id", "date_id"], "left")
     reasons = F.when(F.size("base_reasons") == 0,
@@ -123,7 +150,7 @@ def conformed_lines(lines: DataFrame) -> DataFrame:
 
     Identical lines are all kept; optional KPIs that are empty become NULL.
     """
-    parsed = parse_fact_fields(lines)
+    parsed = parse_fact_fields(spread(lines))
     ok = ~(F.col("missing_required") | F.col("bad_number") | F.col("out_of_range"))
     return parsed.where(ok).select("file_path", "line_no", *FACT_COLUMNS)
 

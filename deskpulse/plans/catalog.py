@@ -49,13 +49,13 @@ def _t(spark, tables_dir) -> Tables:
     return Tables(spark, tables_dir)
 
 
-def scratch_warehouse(spark: SparkSession, tables_dir: str, names: list[str]) -> Warehouse:
-    """A new warehouse under the shared folder holding copies of ``names``."""
-    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
-    wh.import_tables(Warehouse(spark, tables_dir), names)
-    for name in models.WAREHOUSE_TABLES:
-        wh.create(name)
-    return wh
+def scratch_warehouse(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> Warehouse:
+    """A new warehouse under the shared folder layered over ``tables_dir``.
+
+    Tables are read from ``tables_dir`` until a job first writes them; only
+    then is a table copied, so the source folder is never changed.
+    """
+    return Warehouse(spark, new_work_dir(spark, "warehouse"), base=tables_dir)
 
 
 # ---------------------------------------------------------------- rollups
@@ -156,7 +156,7 @@ def upsert_landing_into_facts(spark, tables_dir) -> DataFrame:
                                 wh.read("dim_teams"), wh.read("dim_channels"))
     bad = q.landing_violations(assessed).withColumn(
         "run_date", F.to_date(F.regexp_extract("file_path", r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", 1)))
-    wh.replace_partitions("landing_quarantine", bad)
+    wh.replace_partitions("landing_quarantine", bad, reads_target=False)
     source = q.valid_landing_facts(assessed)
     keys = sorted(r[0] for r in source.select("date_id").distinct().collect())
     stored = wh.read("daily_facts").where(F.col("date_id").isin(keys))
@@ -216,9 +216,7 @@ def backfill_range(spark, tables_dir) -> DataFrame:
 
 def create_tables(spark, tables_dir) -> DataFrame:
     """Create the warehouse over a copy of the seeded dimensions; lists each table."""
-    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
-    wh.import_tables(Warehouse(spark, tables_dir),
-                     ["dim_service_lines", "dim_channels", "dim_teams", "dim_agents", "dim_date"])
+    wh = scratch_warehouse(spark, tables_dir)
     return models.create_tables(wh)
 
 

@@ -85,7 +85,7 @@ def _run(wh: Warehouse, landing: DataFrame, days: list[dt.date], *, replace: boo
             assessed = _stage_assessed(wh, lines_for_days(landing, run_days))
             bad = landing_violations(assessed).withColumn(
                 "run_date", F.to_date(F.regexp_extract("file_path", r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", 1)))
-            wh.replace_partitions("landing_quarantine", bad)
+            wh.replace_partitions("landing_quarantine", bad, reads_target=False)
             valid = valid_landing_facts(assessed)
             counts = {r[0]: r[1] for r in valid.groupBy("date_id").count().collect()}
             with_rows = [d for d in run_days if counts.get(key_of(d), 0) > 0]
@@ -98,13 +98,14 @@ def _run(wh: Warehouse, landing: DataFrame, days: list[dt.date], *, replace: boo
                 add_missing_dates(wh, loaded)
                 stored = wh.read("daily_facts").where(F.col("date_id").isin(keys))
                 merged = upsert_facts(stored, valid, keep_unmatched=not replace)
-                wh.replace_partitions("daily_facts", merged, keys if replace else None)
+                empty = [key_of(d) for d in loaded if d not in with_rows] if replace else None
+                wh.replace_partitions("daily_facts", merged, empty)
                 facts_now = wh.read("daily_facts").where(F.col("date_id").isin(keys))
                 rollup = team_daily_rollup(facts_now)
                 stored_td = wh.read("team_daily").where(F.col("date_id").isin(keys))
                 wh.replace_partitions("team_daily",
                                       merge_rollup(stored_td, rollup, keep_unmatched=not replace),
-                                      keys if replace else None)
+                                      empty)
                 team_rows = {r[0]: r[1] for r in rollup.groupBy("date_id").count().collect()}
                 for d in with_rows:
                     statuses[d] = "Success"

@@ -20,11 +20,18 @@ from deskpulse.schemas import PARTITION_COLUMNS, TABLE_SCHEMAS
 
 
 class Warehouse:
-    """Tables under one root folder (local path or any Hadoop file system URI)."""
+    """Tables under one root folder (local path or any Hadoop file system URI).
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``base`` set, a table not yet present under ``root`` is read from
+    the ``base`` folder, and copied into ``root`` the first time a partial
+    write (append, partition replace) touches it.  That runs jobs against a
+    published snapshot without ever modifying it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = Warehouse(spark, base) if base else None
 
     # -- paths -----------------------------------------------------------
     def _fs_path(self, path: str):
@@ -37,16 +44,28 @@ class Warehouse:
         fs, p = self._fs_path(path)
         return bool(fs.exists(p))
 
-    def path(self, name: str) -> str:
-        """Location of a table: ``name/`` folder, or a single ``name.parquet`` file."""
+    def _own_path(self, name: str) -> str:
         single = f"{self.root}/{name}.parquet"
         if self._exists(single):
             return single
         return f"{self.root}/{name}"
 
+    def path(self, name: str) -> str:
+        """Location of a table: ``name/`` folder, or a single ``name.parquet`` file."""
+        own = self._own_path(name)
+        if self.base is not None and not self._exists(own) and self.base.exists(name):
+            return self.base.path(name)
+        return own
+
     def exists(self, name: str) -> bool:
         return self._exists(self.path(name))
 
+    def _ensure_own(self, name: str) -> None:
+        """Copy a table from ``base`` before its first partial write."""
+        if self.base is not None and not self._exists(self._own_path(name)) and self.base.exists(name):
+            self._writer(name, self._conform(name, self.base.read(name))) \
+                .mode("overwrite").parquet(f"{self.root}/{name}")
+
     # -- reads -----------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         """Read a table with its declared schema, columns in declared order."""
@@ -56,11 +75,14 @@ class Warehouse:
 
     # -- writes ----------------------------------------------------------
     def _writer(self, name: str, df: DataFrame):
-        w = df.write
+        """Writer for a table.  Day-partitioned tables are rebalanced on the
+        partition column first: adaptive execution then sizes the write
+        tasks (splitting a hot day, merging small ones), so each day gets a
+        few well-sized files instead of one file per upstream task."""
         part = PARTITION_COLUMNS.get(name)
         if part:
-            w = w.partitionBy(part)
-        return w
+            return df.hint("rebalance", part).write.partitionBy(part)
+        return df.write
 
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         schema = TABLE_SCHEMAS[name]
@@ -92,28 +114,37 @@ class Warehouse:
         self._drop_staging(staging)
 
     def append(self, name: str, df: DataFrame) -> None:
+        self._ensure_own(name)
         self._writer(name, self._conform(name, df)).mode("append").parquet(f"{self.root}/{name}")
 
-    def replace_partitions(self, name: str, df: DataFrame, keys: list[int] | None = None) -> None:
-        """Replace the day partitions present in ``df``; empty the ``keys`` it lacks.
+    def replace_partitions(self, name: str, df: DataFrame, empty_keys: list | None = None,
+                           reads_target: bool = True) -> None:
+        """Replace the day partitions present in ``df``; empty ``empty_keys``.
 
-        Days listed in ``keys`` but without rows in ``df`` are overwritten
-        with an empty file, so a day that lost all its rows reads as empty.
+        ``empty_keys`` are partition values the caller knows ``df`` has no
+        rows for; each is overwritten with an empty file, so a day that lost
+        all its rows reads as empty.  ``reads_target`` says whether ``df``
+        reads this table (then it is staged first, since Spark cannot
+        overwrite a path it is reading).
         """
         part = PARTITION_COLUMNS[name]
-        staged, staging = self._stage(name, self._conform(name, df))
-        (staged.write.partitionBy(part).mode("overwrite")
+        self._ensure_own(name)
+        conformed = self._conform(name, df)
+        staging = None
+        if reads_target:
+            conformed, staging = self._stage(name, conformed)
+        (self._writer(name, conformed).mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(f"{self.root}/{name}"))
-        if keys:
-            present = {r[0] for r in staged.select(part).distinct().collect()}
+        if empty_keys:
             schema = TABLE_SCHEMAS[name]
             columns = [f for f in schema.fields if f.name != part]
             empty = self.spark.createDataFrame([], type(schema)(columns))
-            for key in sorted(set(keys) - present):
+            for key in sorted(set(empty_keys)):
                 target = f"{self.root}/{name}/{part}={key}"
                 if self._exists(target):
                     empty.write.mode("overwrite").parquet(target)
-        self._drop_staging(staging)
+        if staging:
+            self._drop_staging(staging)
 
     # -- set-up ----------------------------------------------------------
     def import_tables(self, source: "Warehouse", names: list[str]) -> None:
