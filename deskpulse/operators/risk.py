@@ -92,6 +92,13 @@ def risk_features(facts: DataFrame) -> DataFrame:
     return standardize_global(impute_global_medians(labelled))
 
 
+def _model_input(df: DataFrame, features: list[str]) -> DataFrame:
+    """A feature with no value anywhere stays NULL after filling; for the
+    forest it is a constant (0.0), so it is never split on."""
+    others = [c for c in df.columns if c not in features]
+    return df.select(*others, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in features])
+
+
 class RiskModel:
     """A fitted risk forest, or a constant when every label is the same."""
 
@@ -116,8 +123,8 @@ class RiskModel:
         if self.model is None:
             scored = features.withColumn("probability", F.lit(float(self.constant)))
         else:
-            assembled = VectorAssembler(inputCols=self.features, outputCol="features",
-                                        handleInvalid="keep").transform(features)
+            assembled = VectorAssembler(inputCols=self.features, outputCol="features") \
+                .transform(_model_input(features, self.features))
             scored = (self.model.transform(assembled)
                       .withColumn("probability", vector_to_array("probability")[1])
                       .drop("features", "rawPrediction", "prediction"))
@@ -140,8 +147,8 @@ def fit_risk_forest(features: DataFrame, trees: int = 100, max_depth: int = 12,
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     train = (features.repartition(parts, "agent_id", "date_id")
              .sortWithinPartitions("agent_id", "date_id"))
-    assembled = VectorAssembler(inputCols=FACT_KPIS, outputCol="features",
-                                handleInvalid="keep").transform(train) \
+    assembled = VectorAssembler(inputCols=FACT_KPIS, outputCol="features") \
+        .transform(_model_input(train, FACT_KPIS)) \
         .select("features", F.col("risk_label").cast("double").alias("label"))
     assembled = assembled.persist()
     try:

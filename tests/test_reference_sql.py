@@ -60,10 +60,12 @@ def test_every_reference_has_a_run():
     assert set(reference_sql()) == set(RUNS)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(RUNS))
 def test_matches_reference(spark, data_dir, name, scale):
-    tables = f"{data_dir}/{scale}"
+    tables = f"{data_dir}/{scale}" if scale != "odd" else f"{data_dir}/../odd"
+    if scale == "odd" and not __import__("os").path.isdir(tables):
+        pytest.skip("no odd tables next to the test data")
     actual = rows_of_spark(RUNS[name](spark, tables))
     expected = rows_of_duck(duck(tables), reference_sql()[name])
     assert_same(actual, expected, ordered=name in ORDERED)
