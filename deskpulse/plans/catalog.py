@@ -24,7 +24,7 @@ from deskpulse.operators import quality as q
 from deskpulse.operators import reports as rp
 from deskpulse.operators import risk as rk
 from deskpulse.operators import runlog as rl
-from deskpulse.operators.merge import merge_rollup, upsert_facts
+from deskpulse.operators.merge import merge_rollup
 from deskpulse.operators.rollups import ROLLUP_COLUMNS, kpis_long, team_daily_rollup
 from deskpulse.plans import loads, models
 from deskpulse.schemas import FACT_COLUMNS, FACT_KPIS, TABLE_SCHEMAS
@@ -150,44 +150,14 @@ def roster_mismatch_facts(spark, tables_dir) -> DataFrame:
 
 def upsert_landing_into_facts(spark, tables_dir) -> DataFrame:
     """All valid landing lines upserted into the facts; only touched days rewritten."""
-    wh = scratch_warehouse(spark, tables_dir, ["dim_agents", "dim_teams", "dim_channels",
-                                               "daily_facts"])
-    assessed = q.assess_landing(_t(spark, tables_dir)["landing_rows"], wh.read("dim_agents"),
-                                wh.read("dim_teams"), wh.read("dim_channels"))
-    bad = q.landing_violations(assessed).withColumn(
-        "run_date", F.to_date(F.regexp_extract("file_path", r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", 1)))
-    wh.replace_partitions("landing_quarantine", bad, reads_target=False)
-    source = q.valid_landing_facts(assessed)
-    keys = sorted(r[0] for r in source.select("date_id").distinct().collect())
-    stored = wh.read("daily_facts").where(F.col("date_id").isin(keys))
-    wh.replace_partitions("daily_facts", upsert_facts(stored, source))
-    return wh.read("daily_facts")
-
-
-class ExistingKeyError(RuntimeError):
-    """A strict append found agent-days that are already loaded."""
+    wh = scratch_warehouse(spark, tables_dir)
+    return loads.run_upsert(wh, _t(spark, tables_dir)["landing_rows"])
 
 
 def append_facts_strict(spark, tables_dir) -> DataFrame:
     """Append one day's valid lines as new facts; fail, writing nothing, on an existing key."""
-    wh = scratch_warehouse(spark, tables_dir, ["dim_agents", "dim_teams", "dim_channels",
-                                               "daily_facts"])
-    lines = ld.lines_for_days(_t(spark, tables_dir)["landing_rows"], [APPEND_DAY])
-    assessed = q.assess_landing(lines, wh.read("dim_agents"), wh.read("dim_teams"),
-                                wh.read("dim_channels"))
-    source = q.valid_landing_facts(assessed)
-    keys = sorted(r[0] for r in source.select("date_id").distinct().collect())
-    clash = source.join(wh.read("daily_facts").where(F.col("date_id").isin(keys)),
-                        ["agent_id", "date_id"], "left_semi")
-    if not clash.isEmpty():
-        raise ExistingKeyError("agent-days already loaded; nothing was written")
-    from deskpulse.operators.merge import generated_id
-    rows = source.select(generated_id(F.col("agent_id"), F.col("date_id")).alias("metric_id"),
-                         *FACT_COLUMNS, F.lit(None).cast("bigint").alias("seq"))
-    wh.append("daily_facts", rows)
-    return wh.read("daily_facts").where(F.col("date_id").isin(keys)).join(
-        source.select("agent_id", "date_id"), ["agent_id", "date_id"], "left_semi") \
-        .select(*FACT_COLUMNS, "seq")
+    wh = scratch_warehouse(spark, tables_dir)
+    return loads.run_append_facts(wh, _t(spark, tables_dir)["landing_rows"], APPEND_DAY)
 
 
 def write_landing_files(spark, tables_dir) -> DataFrame:

@@ -170,3 +170,49 @@ def run_backfill(wh: Warehouse, landing: DataFrame, start, days: int, reset: boo
     keys = [key_of(d) for d in span]
     result.rollup = team_daily_rollup(wh.read("daily_facts").where(F.col("date_id").isin(keys)))
     return result
+
+
+class ExistingKeyError(RuntimeError):
+    """A strict append found agent-days that are already loaded."""
+
+
+def run_append_facts(wh: Warehouse, landing: DataFrame, day) -> DataFrame:
+    """Insert one day's valid lines as new facts (plain insert, no update).
+
+    Fails without writing anything when any source agent-day already exists.
+    Returns the appended rows.
+    """
+    from deskpulse.operators.merge import generated_id
+    d = to_date_value(day)
+    assessed = assess_landing(lines_for_days(landing, [d]), wh.read("dim_agents"),
+                              wh.read("dim_teams"), wh.read("dim_channels"))
+    source = valid_landing_facts(assessed)
+    key = key_of(d)
+    clash = source.join(wh.read("daily_facts").where(F.col("date_id") == key),
+                        ["agent_id", "date_id"], "left_semi")
+    if not clash.isEmpty():
+        raise ExistingKeyError("agent-days already loaded; nothing was written")
+    add_missing_dates(wh, [d])
+    rows = source.select(generated_id(F.col("agent_id"), F.col("date_id")).alias("metric_id"),
+                         *FACT_COLUMNS, F.lit(None).cast("bigint").alias("seq"))
+    wh.append("daily_facts", rows)
+    return (wh.read("daily_facts").where(F.col("date_id") == key)
+            .join(source.select("agent_id", "date_id"), ["agent_id", "date_id"], "left_semi")
+            .select(*FACT_COLUMNS, "seq"))
+
+
+def run_upsert(wh: Warehouse, landing: DataFrame) -> DataFrame:
+    """Update or insert every valid landing line into the facts.
+
+    Invalid lines go to the quarantine; only the days the valid lines touch
+    are read and rewritten.  Returns the fact table after the merge.
+    """
+    assessed = _stage_assessed(wh, landing)
+    bad = landing_violations(assessed).withColumn(
+        "run_date", F.to_date(F.regexp_extract("file_path", r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", 1)))
+    wh.replace_partitions("landing_quarantine", bad, reads_target=False)
+    source = valid_landing_facts(assessed)
+    keys = sorted(r[0] for r in source.select("date_id").distinct().collect())
+    stored = wh.read("daily_facts").where(F.col("date_id").isin(keys))
+    wh.replace_partitions("daily_facts", upsert_facts(stored, source))
+    return wh.read("daily_facts")

@@ -40,6 +40,42 @@ def create_tables(wh: Warehouse) -> DataFrame:
     return wh.spark.createDataFrame(created, "table_name string, created boolean")
 
 
+def seed_dimensions(wh: Warehouse, service_lines: DataFrame, channels: DataFrame) -> bool:
+    """Seed service lines, channels and the base teams, only into an empty
+    warehouse; once service lines exist their ids are kept.  Returns whether
+    it seeded."""
+    from deskpulse.operators.dimensions import base_team_dimension
+    wh.create("dim_service_lines")
+    if not wh.read("dim_service_lines").isEmpty():
+        return False
+    wh.overwrite("dim_service_lines", service_lines)
+    wh.overwrite("dim_channels", channels)
+    wh.overwrite("dim_teams", base_team_dimension(wh.read("dim_service_lines"), wh.read("dim_channels")))
+    return True
+
+
+def run_logged(wh: Warehouse, pipeline_name: str, run_date: dt.date, job, as_of=None):
+    """Run ``job()`` and append its run-log row: Success with the rows it
+    reports (``job`` returns an int or a JobResult), or Failed with the error
+    message, which is then re-raised."""
+    import time
+    from deskpulse.operators.runlog import log_rows, next_log_id
+    started = time.time()
+    try:
+        result = job()
+        rows = result if isinstance(result, int) else result.rows.count()
+        entry = {"status": "Success", "rows_loaded": rows, "error_message": None}
+    except Exception as exc:
+        entry = {"status": "Failed", "rows_loaded": 0, "error_message": str(exc)[:1000]}
+        result = exc
+    entry.update(run_date=run_date, pipeline_name=pipeline_name, duration_secs=int(time.time() - started),
+                 logged_at=as_of or now_ntz())
+    wh.append("run_log", log_rows(wh.spark, [entry], next_log_id(wh.read("run_log"))))
+    if isinstance(result, Exception):
+        raise result
+    return result
+
+
 def run_anomaly_job(wh: Warehouse, as_of: dt.datetime | None = None, trees: int = 100,
                     seed: int = 42) -> JobResult:
     rows = kpi_anomalies(wh.read("team_daily"), trees=trees, seed=seed)
@@ -91,10 +127,11 @@ def nightly_refresh(wh: Warehouse, landing: DataFrame, day, scored_date: dt.date
     """
     load: LoadResult = run_daily_load(wh, landing, day, as_of=as_of)
     status = next(iter(load.statuses.values()))
-    anomalies = run_anomaly_job(wh, as_of=as_of)
-    risk = run_risk_job(wh, scored_date or (dt.date.fromisoformat(str(day)) if isinstance(day, str) else day),
-                        as_of=as_of)
-    forecast = run_forecast_job(wh, as_of=as_of)
+    run_day = dt.date.fromisoformat(str(day)) if isinstance(day, str) else day
+    anomalies = run_logged(wh, "kpi_anomalies", run_day, lambda: run_anomaly_job(wh, as_of=as_of), as_of)
+    risk = run_logged(wh, "agent_risk", run_day,
+                      lambda: run_risk_job(wh, scored_date or run_day, as_of=as_of), as_of)
+    forecast = run_logged(wh, "team_forecast", run_day, lambda: run_forecast_job(wh, as_of=as_of), as_of)
     steps = [("daily_load", status, load.rollup.count()),
              ("kpi_anomalies", "Success", anomalies.rows.count()),
              ("agent_risk", "Success", risk.rows.count()),
