@@ -44,6 +44,12 @@ def calendar_columns(d: Column) -> list[Column]:
     ]
 
 
+def utc_date(ts: Column) -> Column:
+    """Calendar day of an instant in UTC, whatever the session time zone."""
+    days = F.floor(F.unix_seconds(ts) / 86400).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def shift_days(d: Column, n) -> Column:
     return F.date_add(d, n)
 

@@ -473,3 +473,70 @@ SELECT coalesce(f.metric_id, {_GEN} + s.agent_id * 100000000 + s.date_id) AS met
 FROM src s LEFT JOIN daily_facts f ON s.agent_id = f.agent_id AND s.date_id = f.date_id
 UNION ALL
 SELECT f.* FROM daily_facts f WHERE NOT EXISTS (SELECT 1 FROM src s WHERE s.agent_id = f.agent_id AND s.date_id = f.date_id)"""
+
+
+def _decoded_events() -> str:
+    """``decoded``: every message with typed fields and sorted reasons."""
+    fields = FACT_COLUMNS + ["seq"]
+    ints = dict(INTEGER_TYPES, seq="BIGINT")
+    texts = ",\n    ".join(f"json_extract_string(v, '$.{c}') AS t_{c}" for c in fields)
+    typed, bad, over = [], [], []
+    for c in fields:
+        t = f"t_{c}"
+        num = f"regexp_matches({t}, '{NUMERAL}')"
+        if c in ints:
+            zf = f"regexp_matches({t}, '{ZERO_FRACTION}')"
+            val = f"CASE WHEN {zf} THEN TRY_CAST(regexp_replace({t}, '\\.0+$', '') AS {ints[c]}) END"
+            bad.append(f"({t} IS NOT NULL AND NOT {zf})")
+            over.append(f"({t} IS NOT NULL AND {zf} AND ({val}) IS NULL)")
+        else:
+            digits = f"(CASE WHEN instr({t}, '.') > 0 THEN length({t}) - instr({t}, '.') ELSE 0 END)"
+            val = f"CASE WHEN {num} AND {digits} <= 2 THEN TRY_CAST({t} AS {DECIMAL_TYPES[c]}) END"
+            bad.append(f"({t} IS NOT NULL AND NOT {num})")
+            over.append(f"({t} IS NOT NULL AND {num} AND ({val}) IS NULL)")
+        typed.append(f"{val} AS {c}")
+    missing = " OR ".join(f"t_{c} IS NULL" for c in REQUIRED + ["seq"])
+    real_date = f"TRY_STRPTIME(CAST(date_id AS VARCHAR), '%Y%m%d') IS NOT NULL AND length(CAST(date_id AS VARCHAR)) = 8"
+    return f"""WITH src AS (
+    SELECT topic_partition, event_offset, received_at,
+      coalesce(json_valid(value) AND json_type(CASE WHEN json_valid(value) THEN value ELSE 'null' END) = 'OBJECT', FALSE) AS is_object,
+      CASE WHEN json_valid(value) THEN value ELSE '{{}}' END AS v
+    FROM metric_events),
+  texts AS (SELECT topic_partition, event_offset, received_at, is_object,
+    {texts}
+    FROM src),
+  typed AS (SELECT topic_partition, event_offset, received_at, is_object,
+      {(",\n      ").join(typed)},
+      ({missing}) AS f_missing, ({" OR ".join(bad)}) AS f_bad, ({" OR ".join(over)}) AS f_over
+    FROM texts),
+  decoded AS (
+    SELECT *,
+      CASE WHEN NOT is_object THEN ['malformed_json'] ELSE list_sort(list_filter([
+        CASE WHEN f_missing THEN 'missing_required' END,
+        CASE WHEN f_bad THEN 'bad_number' END,
+        CASE WHEN f_over THEN 'out_of_range' END,
+        CASE WHEN date_id IS NOT NULL AND NOT ({real_date}) THEN 'bad_date' END,
+        CASE WHEN agent_id IS NOT NULL AND agent_id NOT IN (SELECT agent_id FROM dim_agents) THEN 'unknown_agent' END,
+        CASE WHEN team_id IS NOT NULL AND team_id NOT IN (SELECT team_id FROM dim_teams) THEN 'unknown_team' END,
+        CASE WHEN channel_id IS NOT NULL AND channel_id NOT IN (SELECT channel_id FROM dim_channels) THEN 'unknown_channel' END
+      ], lambda x: x IS NOT NULL)) END AS reasons
+    FROM typed),
+  valid AS (SELECT * FROM decoded WHERE len(reasons) = 0)"""
+
+
+QUERIES["stream_quarantine_events"] = f"""{_decoded_events()}
+SELECT topic_partition, event_offset, reasons FROM decoded WHERE len(reasons) > 0"""
+
+QUERIES["latest_event_snapshots"] = f"""{_decoded_events()},
+  ranked AS (SELECT *, row_number() OVER (PARTITION BY agent_id, date_id
+      ORDER BY seq DESC, received_at DESC, topic_partition DESC, event_offset DESC) AS rn FROM valid)
+SELECT agent_id, date_id, team_id, channel_id, {', '.join(FACT_COLUMNS[4:])}, seq, received_at
+FROM ranked WHERE rn = 1"""
+
+QUERIES["late_event_report"] = f"""{_decoded_events()},
+  late AS (
+    SELECT date_id, agent_id,
+      date_diff('day', {_key_to_date('date_id')}, CAST(timezone('UTC', received_at) AS DATE)) AS days_late
+    FROM valid)
+SELECT date_id, count(*) AS late_events, count(DISTINCT agent_id) AS agents, CAST(max(days_late) AS INTEGER) AS max_days_late
+FROM late WHERE days_late > 0 GROUP BY date_id"""

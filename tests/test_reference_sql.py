@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from deskpulse.plans import catalog
@@ -52,6 +54,9 @@ RUNS = {
     "write_landing_files": catalog.write_landing_files,
     "merge_team_daily": catalog.merge_team_daily,
     "upsert_landing_into_facts": catalog.upsert_landing_into_facts,
+    "stream_quarantine_events": catalog.stream_quarantine_events,
+    "latest_event_snapshots": catalog.latest_event_snapshots,
+    "late_event_report": catalog.late_event_report,
 }
 ORDERED = {"agent_drilldown", "forecast_report", "recent_runs"}
 
@@ -63,9 +68,9 @@ def test_every_reference_has_a_run():
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(RUNS))
 def test_matches_reference(spark, data_dir, name, scale):
-    tables = f"{data_dir}/{scale}" if scale != "odd" else f"{data_dir}/../odd"
-    if scale == "odd" and not __import__("os").path.isdir(tables):
-        pytest.skip("no odd tables next to the test data")
+    tables = f"{data_dir}/{scale}"
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {scale} tables in the test data")
     actual = rows_of_spark(RUNS[name](spark, tables))
     expected = rows_of_duck(duck(tables), reference_sql()[name])
     assert_same(actual, expected, ordered=name in ORDERED)
