@@ -44,6 +44,16 @@ def upsert_facts(target: DataFrame, source: DataFrame, keep_unmatched: bool = Tr
     return kept.select(*cols).unionByName(updated.select(*cols))
 
 
+def winning_snapshots(target: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winners that would change ``target``: new keys, or a stored ``seq``
+    that is NULL or lower.  A replayed batch yields no rows."""
+    keys = ["agent_id", "date_id"]
+    stored = target.select(*keys, F.col("seq").alias("stored_seq"))
+    return (winners.join(stored, keys, "left")
+            .where(F.col("stored_seq").isNull() | (F.col("seq") > F.col("stored_seq")))
+            .drop("stored_seq"))
+
+
 def apply_snapshots(target: DataFrame, winners: DataFrame) -> DataFrame:
     """Apply stream winners: a winner replaces the stored row when the key is
     new or the stored ``seq`` is NULL or lower; otherwise the stored row stays.
