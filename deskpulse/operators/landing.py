@@ -67,3 +67,10 @@ def day_load_status(spark: SparkSession, assessed_days: DataFrame, start, days:
               .when(vr == 0, F.lit("Skipped")).otherwise(F.lit("Success")))
     return out.select("file_date", fp.alias("files_present"), vr.alias("valid_rows"),
                       status.alias("status"))
+
+
+def landing_reason_counts(assessed: DataFrame) -> DataFrame:
+    """Per landing day and reason: how many lines were set aside for it."""
+    bad = assessed.where(F.size("reasons") > 0).select(
+        path_date(F.col("file_path")).alias("file_date"), F.explode("reasons").alias("reason"))
+    return bad.groupBy("file_date", "reason").agg(F.count("*").cast("bigint").alias("lines"))

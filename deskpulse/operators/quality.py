@@ -231,3 +231,24 @@ def roster_mismatch_facts(facts: DataFrame, agents: DataFrame) -> DataFrame:
             .join(roster, "agent_id")
             .where(F.col("fact_team_id") != F.col("roster_team_id"))
             .select("metric_id", "agent_id", "date_id", "fact_team_id", "roster_team_id"))
+
+
+def facts_before_hire(facts: DataFrame, agents: DataFrame) -> DataFrame:
+    """Facts dated before the agent's hire date, with how many days before."""
+    day = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")
+    return (facts.select("metric_id", "agent_id", "date_id")
+            .join(agents.select("agent_id", "hire_date"), "agent_id")
+            .where(day < F.col("hire_date"))
+            .select("metric_id", "agent_id", "date_id", "hire_date",
+                    F.datediff(F.col("hire_date"), day).alias("days_before_hire")))
+
+
+def agent_team_spans(facts: DataFrame) -> DataFrame:
+    """Per agent with facts under more than one team: each team's first and
+    last fact day and number of fact days (the agent's transfer history)."""
+    spans = facts.groupBy("agent_id", "team_id").agg(
+        F.min("date_id").alias("first_date_id"), F.max("date_id").alias("last_date_id"),
+        F.count("*").alias("fact_days"))
+    movers = spans.groupBy("agent_id").agg(F.count("*").alias("teams")).where(F.col("teams") > 1)
+    return spans.join(movers.select("agent_id"), "agent_id", "left_semi") \
+        .select("agent_id", "team_id", "first_date_id", "last_date_id", "fact_days")

@@ -148,6 +148,19 @@ def roster_mismatch_facts(spark, tables_dir) -> DataFrame:
     return q.roster_mismatch_facts(t["daily_facts"], t["dim_agents"])
 
 
+def facts_before_hire(spark, tables_dir) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return q.facts_before_hire(t["daily_facts"], t["dim_agents"])
+
+
+def agent_team_spans(spark, tables_dir) -> DataFrame:
+    return q.agent_team_spans(_t(spark, tables_dir)["daily_facts"])
+
+
+def landing_reason_counts(spark, tables_dir) -> DataFrame:
+    return ld.landing_reason_counts(_assessed(spark, tables_dir))
+
+
 def upsert_landing_into_facts(spark, tables_dir) -> DataFrame:
     """All valid landing lines upserted into the facts; only touched days rewritten."""
     wh = scratch_warehouse(spark, tables_dir)

@@ -540,3 +540,18 @@ QUERIES["late_event_report"] = f"""{_decoded_events()},
     FROM valid)
 SELECT date_id, count(*) AS late_events, count(DISTINCT agent_id) AS agents, CAST(max(days_late) AS INTEGER) AS max_days_late
 FROM late WHERE days_late > 0 GROUP BY date_id"""
+
+QUERIES["facts_before_hire"] = """SELECT f.metric_id, f.agent_id, f.date_id, a.hire_date,
+  CAST(date_diff('day', strptime(CAST(f.date_id AS VARCHAR), '%Y%m%d')::DATE, a.hire_date) AS INTEGER) AS days_before_hire
+FROM daily_facts f JOIN dim_agents a ON f.agent_id = a.agent_id
+WHERE strptime(CAST(f.date_id AS VARCHAR), '%Y%m%d')::DATE < a.hire_date"""
+
+QUERIES["agent_team_spans"] = """WITH spans AS (
+    SELECT agent_id, team_id, min(date_id) AS first_date_id, max(date_id) AS last_date_id, count(*) AS fact_days
+    FROM daily_facts GROUP BY agent_id, team_id)
+SELECT * FROM spans WHERE agent_id IN (SELECT agent_id FROM spans GROUP BY agent_id HAVING count(*) > 1)"""
+
+QUERIES["landing_reason_counts"] = f"""{assessed_cte()}
+SELECT {_file_date()} AS file_date, reason, count(*) AS lines
+FROM (SELECT file_path, unnest(reasons) AS reason FROM assessed WHERE len(reasons) > 0)
+GROUP BY 1, 2"""

@@ -31,7 +31,7 @@ READ_ONLY = ["team_daily_rollup_query", "team_kpis_long", "build_date_dimension"
              "forecast_from_facts", "executive_overview", "channel_vs_target", "team_scorecard",
              "service_line_comparison", "agent_drilldown", "kpi_trends", "run_status_summary", "recent_runs",
              "run_health", "stream_quarantine_events", "latest_event_snapshots", "late_event_report",
-             "approx_active_agents_daily"]
+             "approx_active_agents_daily", "facts_before_hire", "agent_team_spans", "landing_reason_counts"]
 
 
 @pytest.mark.parametrize("name", READ_ONLY)

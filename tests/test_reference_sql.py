@@ -57,6 +57,9 @@ RUNS = {
     "stream_quarantine_events": catalog.stream_quarantine_events,
     "latest_event_snapshots": catalog.latest_event_snapshots,
     "late_event_report": catalog.late_event_report,
+    "facts_before_hire": catalog.facts_before_hire,
+    "agent_team_spans": catalog.agent_team_spans,
+    "landing_reason_counts": catalog.landing_reason_counts,
 }
 ORDERED = {"agent_drilldown", "forecast_report", "recent_runs"}
 
