@@ -91,8 +91,15 @@ def isolation_scores(features_long: DataFrame, trees: int = 100, max_samples: in
         return pd.DataFrame({"team_id": team, "date_id": wide.index.astype("int64"),
                              "score": scores})
 
-    return features_long.select("team_id", "date_id", "kpi_name", F.col("z").cast("double")) \
-        .groupBy("team_id").applyInPandas(score_team, "team_id long, date_id long, score double")
+    # The per-team work is CPU-bound while its input is small, so adaptive
+    # execution would merge all teams into one task.  An explicit partition
+    # count is kept as is, and the grouping reuses this partitioning.
+    spark = features_long.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return (features_long.select("team_id", "date_id", "kpi_name", F.col("z").cast("double"))
+            .repartition(parts, "team_id")
+            .groupBy("team_id").applyInPandas(score_team, "team_id long, date_id long, score double"))
 
 
 def flag_anomalies(scores: DataFrame, score: str = "score", by: str = "team_id",
