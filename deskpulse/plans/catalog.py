@@ -24,7 +24,6 @@ from deskpulse.operators import quality as q
 from deskpulse.operators import reports as rp
 from deskpulse.operators import risk as rk
 from deskpulse.operators import runlog as rl
-from deskpulse.operators.merge import merge_rollup
 from deskpulse.operators.rollups import ROLLUP_COLUMNS, kpis_long, team_daily_rollup
 from deskpulse.plans import loads, models
 from deskpulse.schemas import FACT_COLUMNS, FACT_KPIS, TABLE_SCHEMAS
@@ -65,11 +64,8 @@ def team_daily_rollup_query(spark, tables_dir) -> DataFrame:
 
 def merge_team_daily(spark, tables_dir) -> DataFrame:
     """Merge the rollup of all facts into ``team_daily`` over the touched days."""
-    wh = scratch_warehouse(spark, tables_dir, ["team_daily"])
-    source = team_daily_rollup(_t(spark, tables_dir)["daily_facts"])
-    keys = sorted(r[0] for r in source.select("date_id").distinct().collect())
-    target = wh.read("team_daily").where(F.col("date_id").isin(keys))
-    wh.replace_partitions("team_daily", merge_rollup(target, source))
+    wh = scratch_warehouse(spark, tables_dir)
+    models.run_merge_team_daily(wh, _t(spark, tables_dir)["daily_facts"])
     return wh.read("team_daily")
 
 

@@ -9,6 +9,7 @@ callers never recompute the model.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, functions as F
@@ -21,6 +22,8 @@ from deskpulse.plans.loads import LoadResult, run_daily_load
 from deskpulse.schemas import TABLE_SCHEMAS
 from deskpulse.sources.warehouse import Warehouse
 
+log = logging.getLogger("deskpulse.jobs")
+
 WAREHOUSE_TABLES = ["dim_service_lines", "dim_channels", "dim_teams", "dim_agents", "dim_date",
                     "daily_facts", "team_daily", "fact_kpi_anomalies", "fact_agent_risk",
                     "agg_team_predictions", "run_log", "landing_quarantine", "event_quarantine"]
@@ -31,6 +34,12 @@ class JobResult:
     rows: DataFrame
     summary: DataFrame
 
+    def report(self, job: str) -> dict:
+        """Collect the one-row summary and log it."""
+        values = self.summary.first().asDict()
+        log.info("%s: %s", job, ", ".join(f"{k}={v}" for k, v in values.items()))
+        return values
+
 
 def create_tables(wh: Warehouse) -> DataFrame:
     """Create every warehouse table that does not exist; existing tables (and
@@ -88,7 +97,9 @@ def run_anomaly_job(wh: Warehouse, as_of: dt.datetime | None = None, trees: int
     summary = written.agg(F.count("*").alias("row_count"),
                           F.count_distinct("team_id").alias("team_count"),
                           F.count_if("is_anomaly").alias("flagged_count"))
-    return JobResult(written, summary)
+    result = JobResult(written, summary)
+    result.report("kpi_anomalies")
+    return result
 
 
 def run_risk_job(wh: Warehouse, scored_date: dt.date, as_of: dt.datetime | None = None,
@@ -103,7 +114,9 @@ def run_risk_job(wh: Warehouse, scored_date: dt.date, as_of: dt.datetime | None
     summary = written.agg(F.count("*").alias("row_count"),
                           F.count_distinct("agent_id").alias("agent_count"),
                           F.count_if("risk_flag").alias("flagged_count"))
-    return JobResult(written, summary)
+    result = JobResult(written, summary)
+    result.report("agent_risk")
+    return result
 
 
 def run_forecast_job(wh: Warehouse, as_of: dt.datetime | None = None, days: int = 7) -> JobResult:
@@ -116,7 +129,32 @@ def run_forecast_job(wh: Warehouse, as_of: dt.datetime | None = None, days: int
         "team_id", "prediction_date", "predicted_kpi", "predicted_value", "lower_bound", "upper_bound")
     summary = written.agg(F.count("*").alias("row_count"),
                           F.count_distinct("team_id").alias("team_count"))
-    return JobResult(written, summary)
+    result = JobResult(written, summary)
+    result.report("team_forecast")
+    return result
+
+
+def run_merge_team_daily(wh: Warehouse, facts: DataFrame, as_of: dt.datetime | None = None) -> int:
+    """Merge the rollup of ``facts`` into ``team_daily`` over the days it
+    covers and log the run; returns the affected-row count (the number of
+    rollup rows, each of which updated or inserted one team-day)."""
+    from deskpulse.operators.merge import merge_rollup
+    from deskpulse.operators.rollups import team_daily_rollup
+
+    def merge() -> int:
+        source = team_daily_rollup(facts)
+        staged, staging = wh._stage("team_daily", source.select(
+            F.lit(None).cast("bigint").alias("agg_id"), *source.columns))
+        keys = sorted(r[0] for r in staged.select("date_id").distinct().collect())
+        target = wh.read("team_daily").where(F.col("date_id").isin(keys))
+        wh.replace_partitions("team_daily", merge_rollup(target, staged.drop("agg_id")))
+        affected = staged.count()
+        wh._drop_staging(staging)
+        log.info("team_daily merge: affected_rows=%d", affected)
+        return affected
+
+    run_day = (as_of or now_ntz()).date()
+    return run_logged(wh, "team_daily_merge", run_day, merge, as_of)
 
 
 def nightly_refresh(wh: Warehouse, landing: DataFrame, day, scored_date: dt.date | None = None,
