@@ -61,10 +61,22 @@ class Warehouse:
         return self._exists(self.path(name))
 
     def _ensure_own(self, name: str) -> None:
-        """Copy a table from ``base`` before its first partial write."""
+        """Copy a table from ``base`` before its first partial write.
+
+        The copy is hash-partitioned on the partition column over a fixed
+        number of tasks, so its day directories are written in parallel
+        (adaptive execution would fold a small table into a single writer).
+        """
         if self.base is not None and not self._exists(self._own_path(name)) and self.base.exists(name):
-            self._writer(name, self._conform(name, self.base.read(name))) \
-                .mode("overwrite").parquet(f"{self.root}/{name}")
+            df = self._conform(name, self.base.read(name))
+            part = PARTITION_COLUMNS.get(name)
+            if part:
+                sc = self.spark.sparkContext
+                tasks = max(sc.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+                df.repartition(tasks, part).write.partitionBy(part) \
+                    .mode("overwrite").parquet(f"{self.root}/{name}")
+            else:
+                df.write.mode("overwrite").parquet(f"{self.root}/{name}")
 
     # -- reads -----------------------------------------------------------
     def read(self, name: str) -> DataFrame:
