@@ -152,8 +152,12 @@ def fit_risk_forest(features: DataFrame, trees: int = 100, max_depth: int = 12,
         .select("features", F.col("risk_label").cast("double").alias("label"))
     assembled = assembled.persist()
     try:
+        # A larger node-statistics budget splits more nodes per pass over the
+        # data (same trees, fewer passes); cached node ids keep deep levels
+        # from re-walking every tree for every row.
         rf = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, maxBins=max_bins,
                                     featureSubsetStrategy="sqrt", seed=seed,
+                                    maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
                                     labelCol="label", featuresCol="features")
         model = rf.fit(assembled)
     finally:
