@@ -59,6 +59,7 @@ def scratch_warehouse(spark: SparkSession, tables_dir: str, names: list[str] | N
 
 # ---------------------------------------------------------------- rollups
 def team_daily_rollup_query(spark, tables_dir) -> DataFrame:
+    """One row per team and day of the fact table: total items and exact half-up means of nine KPIs."""
     return team_daily_rollup(_t(spark, tables_dir)["daily_facts"])
 
 
@@ -70,16 +71,19 @@ def merge_team_daily(spark, tables_dir) -> DataFrame:
 
 
 def team_kpis_long(spark, tables_dir) -> DataFrame:
+    """The stored rollup reshaped to one row per team, day and measure."""
     return kpis_long(_t(spark, tables_dir)["team_daily"])
 
 
 # ---------------------------------------------------------------- dimensions
 def build_date_dimension(spark, tables_dir) -> DataFrame:
+    """Calendar rows for every day between the first and last day used by facts and rollups."""
     t = _t(spark, tables_dir)
     return dims.covering_date_dimension(t["daily_facts"], t["team_daily"])
 
 
 def extend_date_dimension(spark, tables_dir) -> DataFrame:
+    """The date dimension plus the landing days it lacks, written back."""
     wh = scratch_warehouse(spark, tables_dir, ["dim_date"])
     needed = dims.landing_dates(_t(spark, tables_dir)["landing_rows"])
     wh.overwrite("dim_date", dims.extend_date_dimension(wh.read("dim_date"), needed))
@@ -87,16 +91,19 @@ def extend_date_dimension(spark, tables_dir) -> DataFrame:
 
 
 def build_team_dimension(spark, tables_dir) -> DataFrame:
+    """The base teams: every service line crossed with every channel and direction."""
     t = _t(spark, tables_dir)
     return dims.base_team_dimension(t["dim_service_lines"], t["dim_channels"])
 
 
 def agent_roster(spark, tables_dir) -> DataFrame:
+    """Each agent with current team and channel names."""
     t = _t(spark, tables_dir)
     return dims.agent_roster(t["dim_agents"], t["dim_teams"], t["dim_channels"])
 
 
 def resolve_target_channels(spark, tables_dir) -> DataFrame:
+    """Channel ids for the caller's KPI targets; unmatched names reported."""
     t = _t(spark, tables_dir)
     return dims.resolve_target_channels(t["kpi_targets"], t["dim_channels"])
 
@@ -109,30 +116,36 @@ def _assessed(spark, tables_dir, lines=None) -> DataFrame:
 
 
 def validate_landing(spark, tables_dir) -> DataFrame:
+    """Landing lines that break the fact schema, keys or file date, with their reasons."""
     return q.landing_violations(_assessed(spark, tables_dir))
 
 
 def conform_landing_rows(spark, tables_dir) -> DataFrame:
+    """Landing lines whose values parse and fit, typed as fact columns."""
     return q.conformed_lines(_t(spark, tables_dir)["landing_rows"])
 
 
 def landing_file_inventory(spark, tables_dir) -> DataFrame:
+    """Per channel folder and day of the landing range: file present and line count."""
     return ld.landing_file_inventory(spark, _t(spark, tables_dir)["landing_rows"],
                                      LANDING_START, LANDING_DAYS)
 
 
 def day_load_status(spark, tables_dir) -> DataFrame:
+    """Per landing day: files present, valid rows and the status a daily load would log."""
     lines = ld.lines_for_days(_t(spark, tables_dir)["landing_rows"],
                               day_range(LANDING_START, LANDING_DAYS))
     return ld.day_load_status(spark, _assessed(spark, tables_dir, lines), LANDING_START, LANDING_DAYS)
 
 
 def check_channel_kpis(spark, tables_dir) -> DataFrame:
+    """Facts whose optional KPIs do not match their channel (stray or missing)."""
     t = _t(spark, tables_dir)
     return q.check_channel_kpis(t["daily_facts"], t["dim_channels"])
 
 
 def check_references(spark, tables_dir) -> DataFrame:
+    """Foreign-key values with no dimension row, with the number of rows holding each."""
     t = _t(spark, tables_dir)
     names = ["dim_service_lines", "dim_channels", "dim_teams", "dim_agents", "dim_date",
              "daily_facts", "team_daily"]
@@ -140,20 +153,24 @@ def check_references(spark, tables_dir) -> DataFrame:
 
 
 def roster_mismatch_facts(spark, tables_dir) -> DataFrame:
+    """Facts whose team differs from the agent's current roster team."""
     t = _t(spark, tables_dir)
     return q.roster_mismatch_facts(t["daily_facts"], t["dim_agents"])
 
 
 def facts_before_hire(spark, tables_dir) -> DataFrame:
+    """Facts dated before the agent's hire date."""
     t = _t(spark, tables_dir)
     return q.facts_before_hire(t["daily_facts"], t["dim_agents"])
 
 
 def agent_team_spans(spark, tables_dir) -> DataFrame:
+    """Agents with facts under several teams: the span of each team."""
     return q.agent_team_spans(_t(spark, tables_dir)["daily_facts"])
 
 
 def landing_reason_counts(spark, tables_dir) -> DataFrame:
+    """Quarantined landing lines per day and reason."""
     return ld.landing_reason_counts(_assessed(spark, tables_dir))
 
 
@@ -170,6 +187,7 @@ def append_facts_strict(spark, tables_dir) -> DataFrame:
 
 
 def write_landing_files(spark, tables_dir) -> DataFrame:
+    """Export the facts as one headered CSV per channel and day; lists the files."""
     t = _t(spark, tables_dir)
     root = new_work_dir(spark, "landing")
     return _write_landing(t["daily_facts"], t["dim_channels"], root)
@@ -177,17 +195,20 @@ def write_landing_files(spark, tables_dir) -> DataFrame:
 
 # ---------------------------------------------------------------- load jobs
 def daily_load(spark, tables_dir) -> DataFrame:
+    """Load 2025-04-01's four channel files and return that day's team rollups."""
     wh = scratch_warehouse(spark, tables_dir, loads.LOAD_TABLES)
     return loads.run_daily_load(wh, _t(spark, tables_dir)["landing_rows"], DAILY_LOAD_DAY).rollup
 
 
 def replay_daily_loads(spark, tables_dir) -> DataFrame:
+    """Daily loads of 2025-03-18..2025-04-07; rollups of the days that loaded."""
     wh = scratch_warehouse(spark, tables_dir, loads.LOAD_TABLES)
     return loads.run_replay(wh, _t(spark, tables_dir)["landing_rows"], LANDING_START,
                             LANDING_DAYS).rollup
 
 
 def backfill_range(spark, tables_dir) -> DataFrame:
+    """Reload 2025-03-18..2025-04-07 from the landing lines; rollups of the range."""
     wh = scratch_warehouse(spark, tables_dir, loads.LOAD_TABLES)
     return loads.run_backfill(wh, _t(spark, tables_dir)["landing_rows"], LANDING_START,
                               LANDING_DAYS).rollup
@@ -200,6 +221,7 @@ def create_tables(spark, tables_dir) -> DataFrame:
 
 
 def nightly_refresh(spark, tables_dir) -> DataFrame:
+    """Daily load, then anomalies, risk and forecast; one row per step."""
     wh = scratch_warehouse(spark, tables_dir, loads.LOAD_TABLES)
     return models.nightly_refresh(wh, _t(spark, tables_dir)["landing_rows"], DAILY_LOAD_DAY,
                                   scored_date=SCORED_DATE)
@@ -207,22 +229,27 @@ def nightly_refresh(spark, tables_dir) -> DataFrame:
 
 # ---------------------------------------------------------------- anomalies
 def available_team_kpis(spark, tables_dir) -> DataFrame:
+    """Per team, the rollup measures with at least ten non-NULL days."""
     return an.available_kpis(_t(spark, tables_dir)["team_daily"])
 
 
 def impute_team_medians(spark, tables_dir) -> DataFrame:
+    """Available team KPIs in long form with gaps filled by the team median."""
     return an.impute_team_medians(_t(spark, tables_dir)["team_daily"])
 
 
 def standardize_team_kpis(spark, tables_dir) -> DataFrame:
+    """Gap-filled team KPIs z-scored within each team."""
     return an.standardize_team_kpis(_t(spark, tables_dir)["team_daily"])
 
 
 def team_isolation_scores(spark, tables_dir) -> DataFrame:
+    """Isolation-forest score of every team-day of the stored rollup."""
     return an.isolation_scores(an.standardize_team_kpis(_t(spark, tables_dir)["team_daily"]))
 
 
 def kpi_anomalies(spark, tables_dir) -> DataFrame:
+    """Anomaly scores and flags per team, day and KPI; replaces the anomaly table."""
     wh = scratch_warehouse(spark, tables_dir, ["team_daily"])
     return models.run_anomaly_job(wh).rows
 
@@ -237,19 +264,23 @@ def anomalies_from_facts(spark, tables_dir) -> DataFrame:
 
 # ---------------------------------------------------------------- risk
 def channel_risk_thresholds(spark, tables_dir) -> DataFrame:
+    """Per channel: exact 20th percentiles of resolution rate and CSAT."""
     return rk.channel_thresholds(_t(spark, tables_dir)["daily_facts"])
 
 
 def approx_channel_risk_thresholds(spark, tables_dir) -> DataFrame:
+    """The same percentiles from a quantile sketch with a rank guarantee."""
     return rk.approx_channel_thresholds(_t(spark, tables_dir)["daily_facts"])
 
 
 def agent_day_risk_labels(spark, tables_dir) -> DataFrame:
+    """Per fact: at risk when both KPIs are at or below the channel thresholds."""
     return rk.risk_labels(_t(spark, tables_dir)["daily_facts"]).select(
         "agent_id", "date_id", "channel_id", "risk_label")
 
 
 def impute_global_medians(spark, tables_dir) -> DataFrame:
+    """Fact KPIs as doubles with gaps filled by the table-wide median."""
     facts = _t(spark, tables_dir)["daily_facts"].select("agent_id", "date_id", *FACT_KPIS)
     return rk.impute_global_medians(facts)
 
@@ -268,21 +299,25 @@ def approx_global_kpi_medians(spark, tables_dir) -> DataFrame:
 
 
 def standardize_risk_features(spark, tables_dir) -> DataFrame:
+    """Median-filled fact KPIs z-scored over the whole table (model input)."""
     facts = _t(spark, tables_dir)["daily_facts"].select("agent_id", "date_id", *FACT_KPIS)
     return rk.standardize_global(rk.impute_global_medians(facts))
 
 
 def agent_risk(spark, tables_dir) -> DataFrame:
+    """Per agent: mean risk probability, vote flag and top factor; replaces the risk table."""
     wh = scratch_warehouse(spark, tables_dir, ["daily_facts"])
     return models.run_risk_job(wh, SCORED_DATE).rows
 
 
 def risk_feature_importance(spark, tables_dir) -> DataFrame:
+    """The risk forest's importance per feature and the top factor."""
     features = rk.risk_features(_t(spark, tables_dir)["daily_facts"])
     return rk.feature_importance_table(spark, rk.fit_risk_forest(features))
 
 
 def at_risk_agents_report(spark, tables_dir) -> DataFrame:
+    """Flagged agents with name, roster team and channel."""
     t = _t(spark, tables_dir)
     risk = agent_risk(spark, tables_dir)
     return rp.at_risk_agents_report(risk, t["dim_agents"], t["dim_teams"], t["dim_channels"])
@@ -290,79 +325,94 @@ def at_risk_agents_report(spark, tables_dir) -> DataFrame:
 
 # ---------------------------------------------------------------- forecast
 def team_kpi_history(spark, tables_dir) -> DataFrame:
+    """Forecastable KPI history per team and calendar date, in order."""
     t = _t(spark, tables_dir)
     return fc.team_history(t["team_daily"], t["dim_date"], t["dim_teams"]).orderBy("team_id", "full_date")
 
 
 def forecast_eligible_series(spark, tables_dir) -> DataFrame:
+    """Non-NULL points of series with at least 14 days, with their day index."""
     t = _t(spark, tables_dir)
     return fc.eligible_series(fc.team_history(t["team_daily"], t["dim_date"], t["dim_teams"])) \
         .drop("y100")
 
 
 def team_trend_fits(spark, tables_dir) -> DataFrame:
+    """Least-squares line and residual spread per team and forecast KPI."""
     t = _t(spark, tables_dir)
     return fc.team_trend_fits(fc.eligible_series(
         fc.team_history(t["team_daily"], t["dim_date"], t["dim_teams"])))
 
 
 def team_forecast(spark, tables_dir) -> DataFrame:
+    """Seven-day forecasts with bands; replaces the prediction table."""
     wh = scratch_warehouse(spark, tables_dir, ["team_daily", "dim_date", "dim_teams"])
     return models.run_forecast_job(wh).rows
 
 
 def forecast_from_facts(spark, tables_dir) -> DataFrame:
+    """Seven-day forecasts from a fresh rollup of the facts."""
     t = _t(spark, tables_dir)
     rollup = team_daily_rollup(t["daily_facts"])
     return fc.team_forecast(rollup, t["dim_date"], t["dim_teams"])
 
 
 def forecast_report(spark, tables_dir) -> DataFrame:
+    """Forecast rows with team names, ordered for the forecast page."""
     t = _t(spark, tables_dir)
     return rp.forecast_report(team_forecast(spark, tables_dir), t["dim_teams"])
 
 
 # ---------------------------------------------------------------- reports
 def executive_overview(spark, tables_dir) -> DataFrame:
+    """Headline KPIs per day plus an all-days total row."""
     return rp.executive_overview(_t(spark, tables_dir)["daily_facts"])
 
 
 def channel_vs_target(spark, tables_dir) -> DataFrame:
+    """Channel KPI means against the caller's targets, with the gap."""
     t = _t(spark, tables_dir)
     return rp.channel_vs_target(t["daily_facts"], t["dim_channels"], t["kpi_targets"])
 
 
 def team_scorecard(spark, tables_dir) -> DataFrame:
+    """Team KPI means with a Green/Amber/Red status from the caller's bands."""
     t = _t(spark, tables_dir)
     return rp.team_scorecard(t["team_daily"], t["dim_teams"], t["kpi_bands"])
 
 
 def service_line_comparison(spark, tables_dir) -> DataFrame:
+    """The two service lines side by side on volume and quality KPIs."""
     t = _t(spark, tables_dir)
     return rp.service_line_comparison(t["daily_facts"], t["dim_teams"], t["dim_service_lines"])
 
 
 def agent_drilldown(spark, tables_dir) -> DataFrame:
+    """Agent 42's daily history over the last 90 days."""
     t = _t(spark, tables_dir)
     return rp.agent_drilldown(t["daily_facts"], t["dim_teams"], t["dim_channels"], t["dim_date"],
                               DRILLDOWN_AGENT, REPORT_DAYS)
 
 
 def kpi_trends(spark, tables_dir) -> DataFrame:
+    """Volume and quality per day and channel over the last 90 days."""
     t = _t(spark, tables_dir)
     return rp.kpi_trends(t["daily_facts"], t["dim_channels"], REPORT_DAYS)
 
 
 # ---------------------------------------------------------------- run log
 def run_status_summary(spark, tables_dir) -> DataFrame:
+    """Runs per status with mean duration in whole seconds."""
     return rl.run_status_summary(_t(spark, tables_dir)["run_log"])
 
 
 def recent_runs(spark, tables_dir) -> DataFrame:
+    """The twenty newest run-log entries."""
     return rl.recent_runs(_t(spark, tables_dir)["run_log"])
 
 
 def run_health(spark, tables_dir) -> DataFrame:
+    """Runs per day by status, with the day's latest status."""
     return rl.run_health(_t(spark, tables_dir)["run_log"])
 
 
@@ -373,18 +423,22 @@ def _decoded(spark, tables_dir) -> DataFrame:
 
 
 def stream_quarantine_events(spark, tables_dir) -> DataFrame:
+    """Metric messages that cannot become fact rows, with reasons."""
     return ev.quarantined(_decoded(spark, tables_dir))
 
 
 def latest_event_snapshots(spark, tables_dir) -> DataFrame:
+    """The newest valid snapshot per agent and day from the stream."""
     return ev.latest_snapshots(ev.valid_events(_decoded(spark, tables_dir)))
 
 
 def late_event_report(spark, tables_dir) -> DataFrame:
+    """Per metric day: late corrections received, agents and maximum lateness."""
     return ev.late_event_report(ev.valid_events(_decoded(spark, tables_dir)))
 
 
 def approx_active_agents_daily(spark, tables_dir) -> DataFrame:
+    """Sketch estimate of distinct agents per day and channel on the stream."""
     return ev.approx_active_agents(ev.valid_events(_decoded(spark, tables_dir)))
 
 
@@ -398,10 +452,12 @@ def _run_stream(spark, tables_dir, rollups: bool) -> Warehouse:
 
 
 def stream_facts(spark, tables_dir) -> DataFrame:
+    """The fact table after reading the metric stream to its end."""
     return _run_stream(spark, tables_dir, rollups=False).read("daily_facts")
 
 
 def stream_team_daily(spark, tables_dir) -> DataFrame:
+    """Team rollups of the days the stream touched, after the stream."""
     wh = _run_stream(spark, tables_dir, rollups=True)
     touched = ev.valid_events(_decoded(spark, tables_dir)).select("date_id").distinct()
     facts = wh.read("daily_facts").join(F.broadcast(touched), "date_id", "left_semi")
