@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from deskpulse.schemas import FACT_KPIS
+from deskpulse.session import shared_dir
 
 
 def channel_thresholds(facts: DataFrame, q: float = 0.2, by: str = "channel_id") -> DataFrame:
@@ -144,6 +145,7 @@ def fit_risk_forest(features: DataFrame, trees: int = 100, max_depth: int = 12,
     if n == 0 or pos == 0 or pos == n:
         return RiskModel(None, 1.0 if n and pos == n else 0.0, FACT_KPIS)
     spark = features.sparkSession
+    shared_dir(spark)  # node-id caching checkpoints there; required on a cluster
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     train = (features.repartition(parts, "agent_id", "date_id")
              .sortWithinPartitions("agent_id", "date_id"))

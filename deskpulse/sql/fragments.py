@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-FACT_COLUMNS = ["agent_id", "team_id", "channel_id", "date_id", "items_handled",
-                "resolution_rate", "csat_score", "aht_seconds", "first_call_resolution",
-                "concurrent_chats_avg", "avg_response_hours", "sla_compliance",
-                "avg_days_to_close", "reopen_rate"]
+from deskpulse.schemas import FACT_COLUMNS, FACT_KPIS, FORECAST_KPIS, REQUIRED_FACT_COLUMNS
+
 INTEGER_TYPES = {"agent_id": "BIGINT", "team_id": "BIGINT", "channel_id": "BIGINT",
                  "date_id": "BIGINT", "items_handled": "INTEGER", "aht_seconds": "INTEGER"}
 DECIMAL_TYPES = {"resolution_rate": "DECIMAL(5,2)", "csat_score": "DECIMAL(3,2)",
                  "first_call_resolution": "DECIMAL(5,2)", "concurrent_chats_avg": "DECIMAL(4,2)",
                  "avg_response_hours": "DECIMAL(6,2)", "sla_compliance": "DECIMAL(5,2)",
                  "avg_days_to_close": "DECIMAL(6,2)", "reopen_rate": "DECIMAL(5,2)"}
-REQUIRED = FACT_COLUMNS[:7]
-FACT_KPIS = ["items_handled", "resolution_rate", "csat_score", "aht_seconds",
-             "first_call_resolution", "concurrent_chats_avg", "avg_response_hours",
-             "sla_compliance", "avg_days_to_close", "reopen_rate"]
+REQUIRED = REQUIRED_FACT_COLUMNS
 ROLLUP = [("avg_aht", "aht_seconds", "DECIMAL(8,2)"), ("avg_csat", "csat_score", "DECIMAL(3,2)"),
           ("avg_resolution_rate", "resolution_rate", "DECIMAL(5,2)"),
           ("avg_fcr", "first_call_resolution", "DECIMAL(5,2)"),
@@ -25,8 +20,6 @@ ROLLUP = [("avg_aht", "aht_seconds", "DECIMAL(8,2)"), ("avg_csat", "csat_score",
           ("avg_days_to_close", "avg_days_to_close", "DECIMAL(6,2)"),
           ("avg_reopen_rate", "reopen_rate", "DECIMAL(5,2)")]
 MEASURES = ["total_items_handled"] + [m for m, _, _ in ROLLUP]
-FORECAST_KPIS = ["total_items_handled", "avg_csat", "avg_resolution_rate", "avg_aht",
-                 "avg_sla_compliance"]
 NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 ZERO_FRACTION = r"^[+-]?[0-9]+(\.0+)?$"
 
