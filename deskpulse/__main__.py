@@ -45,6 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master")
     args = parser.parse_args(argv)
 
+    from pyspark.sql import SparkSession
+    owned = SparkSession.getActiveSession() is None
     spark = build_session(args.master)
     wh = Warehouse(spark, args.warehouse)
     if args.job == "create-tables":
@@ -73,7 +75,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "stream":
         from deskpulse.streaming.ingest import read_event_stream, start_fact_stream
         start_fact_stream(wh, read_event_stream(spark, args.events), args.checkpoint).awaitTermination()
-    spark.stop()
+    if owned:
+        spark.stop()
     return 0
 
 
