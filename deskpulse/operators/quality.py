@@ -123,13 +123,17 @@ def assess_landing(lines: DataFrame, agents: DataFrame, teams: DataFrame,
              "date_mismatch"),
         ]).alias("base_reasons"))
     clean = base.where(F.size("base_reasons") == 0)
-    # Two or more distinct line texts for a key <=> its smallest and largest
-    # text differ: a min/max aggregate, combined map-side with constant state
-    # per key, however many lines one key has.
-    line_text = F.struct(*[F.coalesce(F.col("t_" + c), F.lit("")) for c in FACT_COLUMNS])
+    # Two or more distinct line texts for a key <=> the smallest and largest
+    # hash of its texts differ.  Two independent hashes (64 + 32 bits) keep a
+    # false "identical" below 1e-28 per pair, and min/max over numbers stays a
+    # hash aggregate with constant state per key, combined map-side however
+    # many lines one key has.
+    texts = [F.coalesce(F.col("t_" + c), F.lit("")) for c in FACT_COLUMNS]
+    h1, h2 = F.xxhash64(*texts), F.hash(*texts)
     clashes = (clean.groupBy("agent_id", "date_id")
-               .agg(F.min(line_text).alias("lo"), F.max(line_text).alias("hi"))
-               .where(F.col("lo") != F.col("hi"))
+               .agg(F.min(h1).alias("lo1"), F.max(h1).alias("hi1"),
+                    F.min(h2).alias("lo2"), F.max(h2).alias("hi2"))
+               .where((F.col("lo1") != F.col("hi1")) | (F.col("lo2") != F.col("hi2")))
                .select("agent_id", "date_id", F.lit(True).alias("clash")))
     flagged = base.join(clashes, ["agent_id", "date_id"], "left")
     reasons = F.when(F.size("base_reasons") == 0,
