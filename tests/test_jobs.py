@@ -211,3 +211,16 @@ def test_synthetic_sketch_exact_up_to_100(spark):
     many = spark.range(0, 100).select(F.lit(1).alias("channel_id"), F.col("id").alias("agent_id"),
                                       F.lit(20250101).alias("date_id"))
     assert ev.approx_active_agents(many).first().agents == 100
+
+
+def test_layered_warehouse_leaves_its_base_untouched(spark, sf0001, scratch):
+    def listing(folder):
+        return sorted((n, os.path.getsize(os.path.join(folder, n)), os.path.getmtime(os.path.join(folder, n)))
+                      for n in os.listdir(folder))
+    before = listing(sf0001)
+    wh = Warehouse(spark, os.path.join(scratch, "wh"), base=sf0001)
+    lines = spark.read.parquet(f"{sf0001}/landing_rows.parquet")
+    loads.run_daily_load(wh, lines, dt.date(2025, 4, 1), as_of=AS_OF)
+    assert listing(sf0001) == before
+    assert os.path.isdir(os.path.join(scratch, "wh", "daily_facts"))
+    assert wh.read("daily_facts").count() >= spark.read.parquet(f"{sf0001}/daily_facts.parquet").count()
