@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from deskpulse.llm.decontamination import find_leaks
 from deskpulse.llm.html_text import extract_main_text
+from deskpulse.llm.licenses import find_licenses
 from deskpulse.llm.near_duplicates import near_duplicate_groups
+from deskpulse.llm.quality_model import learn_quality, score_quality
+from deskpulse.llm.quality_rules import judge_quality
+from deskpulse.llm.sentence_pieces import check_round_trip
 from deskpulse.llm.sharding import shard_rows
+from deskpulse.llm.toxicity import learn_toxicity, score_toxicity
 from deskpulse.llm.url_rules import Rule, judge_urls
 
 URL_RULES = (Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
@@ -44,3 +52,38 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is allowed by the crawl's rules, and by which one."""
     return judge_urls(table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of each document and whether it is usual for its language and source."""
+    return judge_quality(table(spark, tables_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that documents name, for those who may use only some of them."""
+    return find_licenses(table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for each document; one labelled document in five is held out to measure it."""
+    docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scores = score_toxicity(docs, learn_toxicity(docs, labels.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each document is written, and whether it is good enough to train on."""
+    docs = table(spark, tables_dir, "documents")
+    return score_quality(docs, learn_quality(docs)).withColumn("kept", F.col("quality") >= 0.5)
+
+
+def piece_model(folder: str | None = None) -> bytes:
+    """The 32,000-piece model in a folder of tokenizers, by default the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's token ids, and whether they decode to its text again."""
+    docs, model = table(spark, tables_dir, "documents").select("doc_id", "text"), piece_model()
+    return check_round_trip(docs, model).select("doc_id", F.size("ids").alias("n_tokens"), "ids", "same_text")
