@@ -100,7 +100,9 @@ def learn_quality(docs: DataFrame, sample_rows: int = 8000) -> LinearModel:
 
 
 def badness(texts: list[str | None], model: LinearModel, shapes: Shapes) -> np.ndarray:
-    return np.array([model.score(*features(*shapes.of(text))) for text in texts], float)
+    """From 0 to 1; a text without words is as bad as can be."""
+    seen = map(shapes.of, texts)
+    return np.array([model.score(*features(n, counts)) if n else 1.0 for n, counts in seen], float)
 
 
 def score_quality(docs: DataFrame, model: LinearModel) -> DataFrame:

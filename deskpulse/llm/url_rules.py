@@ -69,7 +69,7 @@ class Automaton:
         for at, column in enumerate(letters.T):
             moved = state << one
             moved[:, 1:] |= state[:, :-1] >> top
-            moved = (moved & ~self.first) | (self.anywhere if at else self.first & ~self.anywhere)
+            moved = (moved & ~self.first) | (self.anywhere if at else self.first)
             state = moved & self.accepts[column]
             seen |= state
         fits = np.zeros((n, self.n_rules), bool)
