@@ -16,7 +16,7 @@ NUMERAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 def hundredths(c: Column) -> Column:
     """A two-place decimal (or an integer) as an exact bigint count of 0.01."""
-    return (c * 100).cast("bigint")
+    return (c * F.lit(100).cast("bigint")).cast("bigint")
 
 
 def integer_divide(a: Column, b: Column) -> Column:

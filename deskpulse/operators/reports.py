@@ -72,13 +72,14 @@ def team_scorecard(team_daily: DataFrame, teams: DataFrame, bands: DataFrame) ->
         aggs += [F.sum(F.col(m).cast("decimal(38,2)")).alias(f"s__{m}"), F.count(m).alias(f"n__{m}")]
     wide = team_daily.groupBy("team_id").agg(*aggs)
     pairs = [F.struct(F.lit(m).alias("kpi_name"),
-                      (F.col(f"s__{m}").cast("double") / F.col(f"n__{m}")).alias("value"))
+                      (F.col(f"s__{m}").cast("double") / F.col(f"n__{m}")).alias("value"),
+                      F.col(f"s__{m}").alias("total"), F.col(f"n__{m}").alias("n"))
              for m in ROLLUP_MEASURES]
     means = wide.select("team_id", F.explode(F.array(*pairs)).alias("p")) \
-        .select("team_id", "p.kpi_name", "p.value")
+        .select("team_id", "p.*")
     b = bands.where(F.col("kpi_name").isin(ROLLUP_MEASURES))
-    v = F.col("value")
-    green, amber = F.col("green").cast("double"), F.col("amber").cast("double")
+    # The mean against a limit, as total against limit times count: exact in decimals, so limits are inclusive.
+    v, green, amber = F.col("total"), F.col("green") * F.col("n"), F.col("amber") * F.col("n")
     higher = (F.when(v >= green, "Green").when(v >= amber, "Amber").otherwise("Red"))
     lower = (F.when(v <= green, "Green").when(v <= amber, "Amber").otherwise("Red"))
     status = (F.when(v.isNull() | green.isNull() | amber.isNull() | F.col("higher_is_better").isNull(),
@@ -116,9 +117,7 @@ def agent_drilldown(facts: DataFrame, teams: DataFrame, channels: DataFrame, dim
                     agent_id: int = 42, days: int = 90) -> DataFrame:
     """One agent's daily history over the last ``days`` days of the fact table."""
     bounds = _latest_window_keys(facts, days)
-    if bounds is None:
-        return facts.limit(0).select("date_id")
-    lo, hi = bounds
+    lo, hi = bounds or (1, 0)  # no facts: an empty window
     f = facts.where((F.col("agent_id") == agent_id) & F.col("date_id").between(lo, hi))
     return (f.join(F.broadcast(dim_date.select("date_id", "full_date")), "date_id", "left")
             .join(teams.select("team_id", "team_name"), "team_id", "left")

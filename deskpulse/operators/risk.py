@@ -132,7 +132,7 @@ class RiskModel:
         return scored.withColumn("flag", F.col("probability") >= 0.5)
 
 
-def fit_risk_forest(features: DataFrame, trees: int = 100, max_depth: int = 12,
+def fit_risk_forest(features: DataFrame, trees: int = 100, max_depth: int = 30,
                     max_bins: int = 128, seed: int = 42, partitions: int | None = None) -> RiskModel:
     """Train the forest on every labelled row.
 
@@ -194,7 +194,7 @@ def agent_risk_rollup(daily: DataFrame, scored_date: dt.date | None = None,
 
 
 def agent_risk(facts: DataFrame, scored_date: dt.date, trees: int = 100, seed: int = 42,
-               max_depth: int = 12) -> tuple[DataFrame, RiskModel]:
+               max_depth: int = 30) -> tuple[DataFrame, RiskModel]:
     """Agent risk rows ``(agent_id, scored_date, risk_score, risk_flag,
     top_risk_factor)`` and the fitted model."""
     features = risk_features(facts)

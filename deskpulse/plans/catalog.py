@@ -32,7 +32,7 @@ from deskpulse.sources.landing import write_landing_files as _write_landing
 from deskpulse.sources.tables import Tables
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.streaming import events as ev
-from deskpulse.streaming.ingest import read_event_stream, start_fact_stream
+from deskpulse.streaming.ingest import read_event_table, start_fact_stream
 
 # Parameters of the standard runs.
 LANDING_START = dt.date(2025, 3, 18)
@@ -51,8 +51,7 @@ def _t(spark, tables_dir) -> Tables:
 def scratch_warehouse(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> Warehouse:
     """A new warehouse under the shared folder layered over ``tables_dir``.
 
-    Tables are read from ``tables_dir`` until a job first writes them; only
-    then is a table copied, so the source folder is never changed.
+    Jobs write to the new folder only, so the source folder is never changed.
     """
     return Warehouse(spark, new_work_dir(spark, "warehouse"), base=tables_dir)
 
@@ -117,7 +116,9 @@ def _assessed(spark, tables_dir, lines=None) -> DataFrame:
 
 def validate_landing(spark, tables_dir) -> DataFrame:
     """Landing lines that break the fact schema, keys or file date, with their reasons."""
-    return q.landing_violations(_assessed(spark, tables_dir))
+    wh = scratch_warehouse(spark, tables_dir, ["landing_quarantine"])
+    loads.quarantine_lines(wh, _assessed(spark, tables_dir), [])
+    return wh.read("landing_quarantine").select("file_path", "line_no", "reasons")
 
 
 def conform_landing_rows(spark, tables_dir) -> DataFrame:
@@ -424,12 +425,18 @@ def _decoded(spark, tables_dir) -> DataFrame:
 
 def stream_quarantine_events(spark, tables_dir) -> DataFrame:
     """Metric messages that cannot become fact rows, with reasons."""
-    return ev.quarantined(_decoded(spark, tables_dir))
+    wh = scratch_warehouse(spark, tables_dir, ["event_quarantine"])
+    rejected = ev.quarantined(_decoded(spark, tables_dir)).withColumn("batch_id", F.lit(0).cast("bigint"))
+    wh.replace_partitions("event_quarantine", rejected, reads_target=False)
+    return wh.read("event_quarantine").select("topic_partition", "event_offset", "reasons")
 
 
 def latest_event_snapshots(spark, tables_dir) -> DataFrame:
     """The newest valid snapshot per agent and day from the stream."""
-    return ev.latest_snapshots(ev.valid_events(_decoded(spark, tables_dir)))
+    t = _t(spark, tables_dir)
+    decoded = ev.decode_events(t["metric_events"], None, t["dim_teams"], t["dim_channels"])
+    # Agents are looked up last: by then an agent with very many messages has one row a day.
+    return ev.latest_snapshots(ev.valid_events(decoded)).join(t["dim_agents"].select("agent_id"), "agent_id", "left_semi")
 
 
 def late_event_report(spark, tables_dir) -> DataFrame:
@@ -445,7 +452,7 @@ def approx_active_agents_daily(spark, tables_dir) -> DataFrame:
 def _run_stream(spark, tables_dir, rollups: bool) -> Warehouse:
     wh = scratch_warehouse(spark, tables_dir, ["dim_agents", "dim_teams", "dim_channels",
                                                "dim_date", "daily_facts", "team_daily"])
-    stream = read_event_stream(spark, tables_dir, glob="metric_events.parquet")
+    stream = read_event_table(spark, f"{tables_dir}/metric_events.parquet")
     query = start_fact_stream(wh, stream, f"{wh.root}/_checkpoints/metric_events", rollups=rollups)
     query.awaitTermination()
     return wh

@@ -15,11 +15,14 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, functions as F
 
 from deskpulse.functions.dates import day_range, key_of, to_date_value
+from deskpulse.functions.names import path_date
 from deskpulse.operators.dimensions import extend_date_dimension, missing_dates
 from deskpulse.operators.landing import landing_paths, lines_for_days
 from deskpulse.operators.merge import merge_rollup, upsert_facts
@@ -54,14 +57,25 @@ def add_missing_dates(wh: Warehouse, days: list[dt.date]) -> int:
     return len(days)
 
 
-def _stage_assessed(wh: Warehouse, lines: DataFrame) -> DataFrame:
-    """Validate once and keep the result, so quarantine, merge and counts all
-    read the same materialised rows (and lineage stops here)."""
+@contextmanager
+def _assessed_once(wh: Warehouse, lines: DataFrame) -> Iterator[DataFrame]:
+    """Validate once and keep the result for the block, so quarantine, merge
+    and counts all read the same materialised rows (and lineage stops here)."""
     assessed = assess_landing(lines, wh.read("dim_agents"), wh.read("dim_teams"),
                               wh.read("dim_channels"))
     path = f"{wh.root}/_staging/assessed-{uuid.uuid4().hex[:12]}"
-    assessed.write.mode("overwrite").parquet(path)
-    return wh.spark.read.parquet(path)
+    assessed.write.parquet(path)
+    try:
+        yield wh.spark.read.parquet(path)
+    finally:
+        wh._drop_staging(path)
+
+
+def quarantine_lines(wh: Warehouse, assessed: DataFrame, days: list[dt.date]) -> None:
+    """Replace the quarantined lines of the given days and of any others that ``assessed`` has rejects of."""
+    bad = landing_violations(assessed).withColumn("run_date", path_date(F.col("file_path")))
+    rejected = {r[0] for r in bad.select("run_date").distinct().collect()}
+    wh.replace_partitions("landing_quarantine", bad, [d for d in days if d not in rejected], reads_target=False)
 
 
 def _run(wh: Warehouse, landing: DataFrame, days: list[dt.date], *, replace: bool,
@@ -82,38 +96,36 @@ def _run(wh: Warehouse, landing: DataFrame, days: list[dt.date], *, replace: boo
     loaded: list[dt.date] = []
     try:
         if run_days:
-            assessed = _stage_assessed(wh, lines_for_days(landing, run_days))
-            bad = landing_violations(assessed).withColumn(
-                "run_date", F.to_date(F.regexp_extract("file_path", r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", 1)))
-            wh.replace_partitions("landing_quarantine", bad, reads_target=False)
-            valid = valid_landing_facts(assessed)
-            counts = {r[0]: r[1] for r in valid.groupBy("date_id").count().collect()}
-            with_rows = [d for d in run_days if counts.get(key_of(d), 0) > 0]
-            for d in run_days:
-                if d not in with_rows:
-                    statuses[d] = "Skipped"
-            loaded = run_days if replace else with_rows
-            if loaded:
-                keys = [key_of(d) for d in loaded]
-                add_missing_dates(wh, loaded)
-                stored = wh.read("daily_facts").where(F.col("date_id").isin(keys))
-                merged = upsert_facts(stored, valid, keep_unmatched=not replace)
-                empty = [key_of(d) for d in loaded if d not in with_rows] if replace else None
-                wh.replace_partitions("daily_facts", merged, empty)
-                facts_now = wh.read("daily_facts").where(F.col("date_id").isin(keys))
-                rollup = team_daily_rollup(facts_now)
-                stored_td = wh.read("team_daily").where(F.col("date_id").isin(keys))
-                wh.replace_partitions("team_daily",
-                                      merge_rollup(stored_td, rollup, keep_unmatched=not replace),
-                                      empty)
-                team_rows = {r[0]: r[1] for r in rollup.groupBy("date_id").count().collect()}
-                for d in with_rows:
-                    statuses[d] = "Success"
+            with _assessed_once(wh, lines_for_days(landing, run_days)) as assessed:
+                quarantine_lines(wh, assessed, run_days)
+                valid = valid_landing_facts(assessed)
+                counts = {r[0]: r[1] for r in valid.groupBy("date_id").count().collect()}
+                with_rows = [d for d in run_days if counts.get(key_of(d), 0) > 0]
+                for d in run_days:
+                    if d not in with_rows:
+                        statuses[d] = "Skipped"
+                loaded = run_days if replace else with_rows
+                if loaded:
+                    keys = [key_of(d) for d in loaded]
+                    add_missing_dates(wh, loaded)
+                    stored = wh.read("daily_facts").where(F.col("date_id").isin(keys))
+                    merged = upsert_facts(stored, valid, keep_unmatched=not replace)
+                    empty = [key_of(d) for d in loaded if d not in with_rows] if replace else None
+                    wh.replace_partitions("daily_facts", merged, empty)
+                    facts_now = wh.read("daily_facts").where(F.col("date_id").isin(keys))
+                    rollup = team_daily_rollup(facts_now)
+                    stored_td = wh.read("team_daily").where(F.col("date_id").isin(keys))
+                    wh.replace_partitions("team_daily",
+                                          merge_rollup(stored_td, rollup, keep_unmatched=not replace),
+                                          empty)
+                    team_rows = {r[0]: r[1] for r in rollup.groupBy("date_id").count().collect()}
+                    for d in with_rows:
+                        statuses[d] = "Success"
     except Exception as exc:
         for d in run_days:
             if statuses.get(d) != "Failed":
                 statuses[d] = "Failed"
-                messages[d] = str(exc)[:1000]
+                messages[d] = str(exc)
         _log(wh, days, statuses, messages, team_rows, pipeline_name, logged_at, started)
         raise
     _log(wh, days, statuses, messages, team_rows, pipeline_name, logged_at, started)
@@ -137,14 +149,21 @@ def _log(wh, days, statuses, messages, team_rows, pipeline_name, logged_at, star
     wh.append("run_log", log_rows(wh.spark, entries, first))
 
 
+class MissingFileError(RuntimeError):
+    """A channel's landing file of the day has not arrived."""
+
+
 def run_daily_load(wh: Warehouse, landing: DataFrame, day, as_of: dt.datetime | None = None) -> LoadResult:
     """Load one day's four channel files, upsert the facts, merge the day's rollup.
 
-    Fails (and writes nothing but its log row) when a channel file is missing;
+    Raises ``MissingFileError`` (and writes nothing but its log row) when a channel file is missing;
     logs Skipped when the files hold no valid row.  Safe to rerun.
     """
-    return _run(wh, landing, [to_date_value(day)], replace=False, skip_missing=False,
-                pipeline_name="daily_load", as_of=as_of)
+    day = to_date_value(day)
+    result = _run(wh, landing, [day], replace=False, skip_missing=False, pipeline_name="daily_load", as_of=as_of)
+    if result.statuses[day] == "Failed":
+        raise MissingFileError(f"a landing file of {day} is missing; see the run log")
+    return result
 
 
 def run_replay(wh: Warehouse, landing: DataFrame, start, days: int,
@@ -207,12 +226,11 @@ def run_upsert(wh: Warehouse, landing: DataFrame) -> DataFrame:
     Invalid lines go to the quarantine; only the days the valid lines touch
     are read and rewritten.  Returns the fact table after the merge.
     """
-    assessed = _stage_assessed(wh, landing)
-    bad = landing_violations(assessed).withColumn(
-        "run_date", F.to_date(F.regexp_extract("file_path", r"([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", 1)))
-    wh.replace_partitions("landing_quarantine", bad, reads_target=False)
-    source = valid_landing_facts(assessed)
-    keys = sorted(r[0] for r in source.select("date_id").distinct().collect())
-    stored = wh.read("daily_facts").where(F.col("date_id").isin(keys))
-    wh.replace_partitions("daily_facts", upsert_facts(stored, source))
+    with _assessed_once(wh, landing) as assessed:
+        days = [r[0] for r in landing.select(path_date(F.col("file_path"))).distinct().collect() if r[0] is not None]
+        quarantine_lines(wh, assessed, days)
+        source = valid_landing_facts(assessed)
+        keys = sorted(r[0] for r in source.select("date_id").distinct().collect())
+        stored = wh.read("daily_facts").where(F.col("date_id").isin(keys))
+        wh.replace_partitions("daily_facts", upsert_facts(stored, source))
     return wh.read("daily_facts")

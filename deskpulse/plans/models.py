@@ -75,7 +75,7 @@ def run_logged(wh: Warehouse, pipeline_name: str, run_date: dt.date, job, as_of=
         rows = result if isinstance(result, int) else result.rows.count()
         entry = {"status": "Success", "rows_loaded": rows, "error_message": None}
     except Exception as exc:
-        entry = {"status": "Failed", "rows_loaded": 0, "error_message": str(exc)[:1000]}
+        entry = {"status": "Failed", "rows_loaded": 0, "error_message": str(exc)}
         result = exc
     entry.update(run_date=run_date, pipeline_name=pipeline_name, duration_secs=int(time.time() - started),
                  logged_at=as_of or now_ntz())

@@ -23,8 +23,8 @@ class Warehouse:
     """Tables under one root folder (local path or any Hadoop file system URI).
 
     With ``base`` set, a table not yet present under ``root`` is read from
-    the ``base`` folder, and copied into ``root`` the first time a partial
-    write (append, partition replace) touches it.  That runs jobs against a
+    the ``base`` folder.  Of a day-partitioned table, ``root`` only ever holds
+    the days that were written; the others are still read from ``base``.  That runs jobs against a
     published snapshot without ever modifying it.
     """
 
@@ -60,30 +60,45 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self._exists(self.path(name))
 
-    def _ensure_own(self, name: str) -> None:
-        """Copy a table from ``base`` before its first partial write.
+    def _target(self, name: str) -> str:
+        """Where writes go: the folder that reads use."""
+        own = self._own_path(name)
+        fs, p = self._fs_path(own)
+        if fs.exists(p) and fs.getFileStatus(p).isFile():
+            raise ValueError(f"{own} is a single file and cannot be written to; import it into a warehouse first")
+        return own
 
-        The copy is hash-partitioned on the partition column over a fixed
-        number of tasks, so its day directories are written in parallel
-        (adaptive execution would fold a small table into a single writer).
-        """
+    def _own_keys(self, name: str) -> list[str]:
+        """The partition values of a table that lie in this warehouse's own folder."""
+        fs, p = self._fs_path(self._own_path(name))
+        prefix = PARTITION_COLUMNS[name] + "="
+        names = [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+        return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+
+    def _layered(self, name: str) -> bool:
+        """Whether days of a partitioned table that aren't in the own folder still come from ``base``."""
+        return (self.base is not None and name in PARTITION_COLUMNS and self.base.exists(name)
+                and not self._exists(f"{self._own_path(name)}/_whole"))
+
+    def _own_whole(self, name: str) -> None:
+        """Copy an unpartitioned table from ``base`` before its first append."""
         if self.base is not None and not self._exists(self._own_path(name)) and self.base.exists(name):
-            df = self._conform(name, self.base.read(name))
-            part = PARTITION_COLUMNS.get(name)
-            if part:
-                sc = self.spark.sparkContext
-                tasks = max(sc.defaultParallelism, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-                df.repartition(tasks, part).write.partitionBy(part) \
-                    .mode("overwrite").parquet(f"{self.root}/{name}")
-            else:
-                df.write.mode("overwrite").parquet(f"{self.root}/{name}")
+            self._conform(name, self.base.read(name)).write.mode("overwrite").parquet(self._target(name))
 
     # -- reads -----------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         """Read a table with its declared schema, columns in declared order."""
         schema = TABLE_SCHEMAS[name]
-        df = self.spark.read.schema(schema).parquet(self.path(name))
-        return df.select(*schema.fieldNames())
+        layered = self._layered(name)
+        keys = self._own_keys(name) if layered else []
+        if layered and not keys:
+            return self.base.read(name)
+        df = self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
+        if layered:
+            part = PARTITION_COLUMNS[name]
+            kept = self.base.read(name)
+            df = df.unionByName(kept.where(kept[part].isNull() | ~kept[part].isin([F.lit(k).cast(schema[part].dataType) for k in keys])))
+        return df
 
     # -- writes ----------------------------------------------------------
     def _writer(self, name: str, df: DataFrame):
@@ -122,12 +137,21 @@ class Warehouse:
         """Replace the whole table with ``df`` (static overwrite)."""
         staged, staging = self._stage(name, self._conform(name, df))
         (self._writer(name, staged).mode("overwrite")
-         .option("partitionOverwriteMode", "static").parquet(f"{self.root}/{name}"))
+         .option("partitionOverwriteMode", "static").parquet(self._target(name)))
+        fs, p = self._fs_path(f"{self._own_path(name)}/_whole")
+        fs.create(p, True).close()  # nothing of the base shows through any more
         self._drop_staging(staging)
 
     def append(self, name: str, df: DataFrame) -> None:
-        self._ensure_own(name)
-        self._writer(name, self._conform(name, df)).mode("append").parquet(f"{self.root}/{name}")
+        if self._layered(name):
+            part = PARTITION_COLUMNS[name]
+            own = set(self._own_keys(name))
+            days = [r[0] for r in df.select(part).distinct().collect() if str(r[0]) not in own]
+            kept = self.base.read(name).where(F.col(part).isin(days))
+            self._writer(name, self._conform(name, kept)).mode("append").parquet(self._target(name))
+        else:
+            self._own_whole(name)
+        self._writer(name, self._conform(name, df)).mode("append").parquet(self._target(name))
 
     def replace_partitions(self, name: str, df: DataFrame, empty_keys: list | None = None,
                            reads_target: bool = True) -> None:
@@ -140,20 +164,20 @@ class Warehouse:
         overwrite a path it is reading).
         """
         part = PARTITION_COLUMNS[name]
-        self._ensure_own(name)
+        layered = self._layered(name)
         conformed = self._conform(name, df)
         staging = None
         if reads_target:
             conformed, staging = self._stage(name, conformed)
         (self._writer(name, conformed).mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(f"{self.root}/{name}"))
+         .option("partitionOverwriteMode", "dynamic").parquet(self._target(name)))
         if empty_keys:
             schema = TABLE_SCHEMAS[name]
             columns = [f for f in schema.fields if f.name != part]
             empty = self.spark.createDataFrame([], type(schema)(columns))
             for key in sorted(set(empty_keys)):
-                target = f"{self.root}/{name}/{part}={key}"
-                if self._exists(target):
+                target = f"{self._own_path(name)}/{part}={key}"
+                if layered or self._exists(target):
                     empty.write.mode("overwrite").parquet(target)
         if staging:
             self._drop_staging(staging)

@@ -80,8 +80,8 @@ def test_daily_load_fails_on_missing_file_and_reruns_cleanly(spark, wh):
     day = dt.date(2025, 4, 1)
     rows = filler(day)[:3]                                       # no issue_resolution file
     before = wh.read("daily_facts").count()
-    result = loads.run_daily_load(wh, landing(spark, rows), day, as_of=AS_OF)
-    assert result.statuses[day] == "Failed" and result.rollup.count() == 0
+    with pytest.raises(loads.MissingFileError):
+        loads.run_daily_load(wh, landing(spark, rows), day, as_of=AS_OF)
     assert wh.read("daily_facts").count() == before
     log = wh.read("run_log").where(F.col("run_date") == day).collect()
     assert [r.status for r in log] == ["Failed"] and "issue_resolution" in log[0].error_message
