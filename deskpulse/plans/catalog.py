@@ -24,6 +24,8 @@ from deskpulse.operators import quality as q
 from deskpulse.operators import reports as rp
 from deskpulse.operators import risk as rk
 from deskpulse.operators import runlog as rl
+from deskpulse.operators.constraints import check_constraints
+from deskpulse.operators.reconcile import reconcile_facts
 from deskpulse.operators.rollups import ROLLUP_COLUMNS, kpis_long, team_daily_rollup
 from deskpulse.plans import loads, models
 from deskpulse.schemas import FACT_COLUMNS, FACT_KPIS, TABLE_SCHEMAS
@@ -215,6 +217,17 @@ def backfill_range(spark, tables_dir) -> DataFrame:
                               LANDING_DAYS).rollup
 
 
+def check_table_constraints(spark, tables_dir) -> DataFrame:
+    """Violations of each key, required column and text length in the stored tables."""
+    return check_constraints(_t(spark, tables_dir))
+
+
+def reconcile_stream_with_landing(spark, tables_dir) -> DataFrame:
+    """Per day, how far the facts of the stream and of the landing files agree."""
+    landed = q.valid_landing_facts(_assessed(spark, tables_dir))
+    return reconcile_facts(landed, latest_event_snapshots(spark, tables_dir))
+
+
 def create_tables(spark, tables_dir) -> DataFrame:
     """Create the warehouse over a copy of the seeded dimensions; lists each table."""
     wh = scratch_warehouse(spark, tables_dir)

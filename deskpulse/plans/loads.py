@@ -30,6 +30,7 @@ from deskpulse.operators.quality import assess_landing, landing_violations, vali
 from deskpulse.operators.rollups import team_daily_rollup
 from deskpulse.operators.runlog import log_rows, next_log_id, now_ntz
 from deskpulse.schemas import CHANNEL_FOLDERS, FACT_COLUMNS, TABLE_SCHEMAS
+from deskpulse.sources.landing import read_landing_by_name
 from deskpulse.sources.warehouse import Warehouse
 
 LOAD_TABLES = ["dim_service_lines", "dim_channels", "dim_teams", "dim_agents", "dim_date",
@@ -79,19 +80,23 @@ def quarantine_lines(wh: Warehouse, assessed: DataFrame, days: list[dt.date]) ->
 
 
 def _run(wh: Warehouse, landing: DataFrame, days: list[dt.date], *, replace: bool,
-         skip_missing: bool, pipeline_name: str, as_of: dt.datetime | None) -> LoadResult:
+         skip_missing: bool, pipeline_name: str, as_of: dt.datetime | None,
+         faults: dict[str, str] | None = None) -> LoadResult:
+    """``faults`` says which landing files can't be loaded and why; without it, files without lines are missing."""
     spark = wh.spark
     started = time.time()
     logged_at = as_of or now_ntz()
-    present = {r[0] for r in lines_for_days(landing, days).select("file_path").distinct().collect()}
-    missing = {d: [p for p in landing_paths([d]) if p not in present] for d in days}
+    if faults is None:
+        present = {r[0] for r in lines_for_days(landing, days).select("file_path").distinct().collect()}
+        faults = {p: "missing landing file" for p in landing_paths(days) if p not in present}
+    missing = {d: [f"{faults[p]}: {p}" for p in landing_paths([d]) if p in faults] for d in days}
     run_days = days if skip_missing else [d for d in days if not missing[d]]
     statuses: dict[dt.date, str] = {}
     messages: dict[dt.date, str] = {}
     for d in days:
         if d not in run_days:
             statuses[d] = "Failed"
-            messages[d] = "missing landing file: " + ", ".join(missing[d])
+            messages[d] = ", ".join(missing[d])
     team_rows: dict[dt.date, int] = {}
     loaded: list[dt.date] = []
     try:
@@ -173,6 +178,17 @@ def run_replay(wh: Warehouse, landing: DataFrame, start, days: int,
                 pipeline_name="daily_load", as_of=as_of)
 
 
+def run_file_loads(wh: Warehouse, root: str, start, days: int, as_of: dt.datetime | None = None) -> LoadResult:
+    """The daily load of every day of a range from its CSV files under ``root``.
+
+    A day with a missing file, or one whose header lacks a fact column, is
+    logged as failed and changes no table; other days still load.
+    """
+    span = day_range(start, days)
+    lines, faults = read_landing_by_name(wh.spark, root, span)
+    return _run(wh, lines, span, replace=False, skip_missing=False, pipeline_name="daily_load", as_of=as_of, faults=faults)
+
+
 def run_backfill(wh: Warehouse, landing: DataFrame, start, days: int, reset: bool = False,
                  as_of: dt.datetime | None = None) -> LoadResult:
     """Reload a range: each day's facts and rollups become exactly its valid lines.

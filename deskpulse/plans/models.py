@@ -9,6 +9,7 @@ callers never recompute the model.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 import logging
 from dataclasses import dataclass
 
@@ -44,9 +45,13 @@ class JobResult:
 def create_tables(wh: Warehouse) -> DataFrame:
     """Create every warehouse table that does not exist; existing tables (and
     the dimensions seeded in them) are left untouched.  Any error other than
-    "already exists" propagates."""
+    "already exists" propagates.  Lists each table with its rows and whether
+    its stored columns are the declared ones."""
     created = [(name, wh.create(name)) for name in WAREHOUSE_TABLES]
-    return wh.spark.createDataFrame(created, "table_name string, created boolean")
+    listed = wh.spark.createDataFrame(created, "table_name string, created boolean")
+    stored = [wh.read(name).agg(F.count("*").alias("row_count")).select(
+        F.lit(name).alias("table_name"), "row_count", F.lit(wh.matches_schema(name)).alias("columns_match")) for name in WAREHOUSE_TABLES]
+    return listed.join(reduce(DataFrame.unionByName, stored), "table_name")
 
 
 def seed_dimensions(wh: Warehouse, service_lines: DataFrame, channels: DataFrame) -> bool:

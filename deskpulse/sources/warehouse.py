@@ -100,6 +100,15 @@ class Warehouse:
             df = df.unionByName(kept.where(kept[part].isNull() | ~kept[part].isin([F.lit(k).cast(schema[part].dataType) for k in keys])))
         return df
 
+    def matches_schema(self, name: str) -> bool:
+        """Whether the stored files have the declared columns and types, in any order; a table without files has none that differ."""
+        if not self.read(name).inputFiles():
+            return True
+        stored = self.spark.read.parquet(self.path(name)).schema
+        part = PARTITION_COLUMNS.get(name)  # its type comes from folder names
+        return ({(f.name, f.dataType.simpleString()) for f in stored if f.name != part}
+                == {(f.name, f.dataType.simpleString()) for f in TABLE_SCHEMAS[name] if f.name != part})
+
     # -- writes ----------------------------------------------------------
     def _writer(self, name: str, df: DataFrame):
         """Writer for a table.  Day-partitioned tables are rebalanced on the
