@@ -27,15 +27,38 @@ def _latest_window_keys(facts: DataFrame, days: int) -> tuple[int, int] | None:
     return first.year * 10000 + first.month * 100 + first.day, latest
 
 
+def _agent_bitmaps(facts: DataFrame, *keys: str) -> DataFrame:
+    """The agents of each group as bitmaps, one per range of ids.
+
+    A fact is one agent's day, so counting distinct agents would shuffle a row
+    per fact; bitmaps are merged before the shuffle and stay exact.
+    """
+    return (facts.where(F.col("agent_id").isNotNull())
+            .groupBy(*keys, F.bitmap_bucket_number("agent_id").alias("id_range"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("agent_id")).alias("agents")))
+
+
+def _count_agents(bitmaps: DataFrame, *keys: str) -> DataFrame:
+    return bitmaps.groupBy(*keys).agg(F.sum(F.bitmap_count("agents")).alias("agents"))
+
+
 def executive_overview(facts: DataFrame) -> DataFrame:
     """Headline KPIs per day plus a total row (``date_id`` NULL) over all days."""
-    return (facts.rollup("date_id").agg(
+    bitmaps = _agent_bitmaps(facts, "date_id")
+    overall = bitmaps.groupBy("id_range").agg(F.bitmap_or_agg("agents").alias("agents"))
+    agents = (_count_agents(bitmaps, "date_id").withColumn("total", F.lit(0))
+              .unionByName(_count_agents(overall).select(F.lit(None).cast("bigint").alias("date_id"), "agents", F.lit(1).alias("total"))))
+    agents = agents.withColumnsRenamed({"date_id": "day", "total": "is_total"})
+    kpis = (facts.rollup("date_id").agg(
+        F.grouping("date_id").cast("int").alias("total"),
         F.count("*").cast("bigint").alias("fact_rows"),
-        F.count_distinct("agent_id").cast("bigint").alias("agents"),
         F.sum("items_handled").cast("bigint").alias("total_items"),
         exact_mean(F.col("csat_score"), FACT_TYPES["csat_score"]).alias("avg_csat"),
         exact_mean(F.col("resolution_rate"), FACT_TYPES["resolution_rate"]).alias("avg_resolution_rate"),
         exact_mean(F.col("aht_seconds"), ROLLUP_TYPES["avg_aht"]).alias("avg_aht")))
+    return (kpis.join(agents, F.col("date_id").eqNullSafe(F.col("day")) & (F.col("total") == F.col("is_total")), "left")
+            .select("date_id", "fact_rows", F.coalesce("agents", F.lit(0).cast("bigint")).alias("agents"),
+                    "total_items", "avg_csat", "avg_resolution_rate", "avg_aht"))
 
 
 def channel_kpi_means(facts: DataFrame, channels: DataFrame) -> DataFrame:
@@ -133,11 +156,14 @@ def kpi_trends(facts: DataFrame, channels: DataFrame, days: int = 90) -> DataFra
     lo, hi = bounds if bounds else (0, -1)
     f = facts.where(F.col("date_id").between(lo, hi)).join(
         F.broadcast(channels.select("channel_id", "channel_name")), "channel_id")
-    return f.groupBy("date_id", "channel_name").agg(
+    kpis = f.groupBy("date_id", "channel_name").agg(
         F.sum("items_handled").cast("bigint").alias("total_items"),
-        F.count_distinct("agent_id").cast("bigint").alias("agents"),
         exact_mean(F.col("csat_score"), FACT_TYPES["csat_score"]).alias("avg_csat"),
         exact_mean(F.col("resolution_rate"), FACT_TYPES["resolution_rate"]).alias("avg_resolution_rate"))
+    agents = _count_agents(_agent_bitmaps(f, "date_id", "channel_name"), "date_id", "channel_name")
+    return kpis.join(agents, ["date_id", "channel_name"], "left").select(
+        "date_id", "channel_name", "total_items", F.coalesce("agents", F.lit(0).cast("bigint")).alias("agents"),
+        "avg_csat", "avg_resolution_rate")
 
 
 def kpi_alerts(flags: DataFrame, teams: DataFrame, lines: DataFrame, channels: DataFrame,

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, functions as F
 from deskpulse.schemas import FACT_KPIS
 from deskpulse.session import shared_dir
 
+ROWS_PER_PARTITION = 1_000_000
+
 
 def channel_thresholds(facts: DataFrame, q: float = 0.2, by: str = "channel_id") -> DataFrame:
     """Per channel: interpolated ``q`` percentiles of resolution rate and CSAT."""
@@ -88,8 +90,13 @@ def standardize_global(df: DataFrame, columns: list[str] = FACT_KPIS) -> DataFra
 
 
 def risk_features(facts: DataFrame) -> DataFrame:
-    """Labelled, median-filled and standardised feature rows, one per fact."""
-    labelled = risk_labels(facts).select("agent_id", "date_id", "risk_label", *FACT_KPIS)
+    """Labelled, median-filled and standardised feature rows, one per fact.
+
+    The labelled rows are stored once; medians, deviations, the fit and the
+    scores all start from them.
+    """
+    shared_dir(facts.sparkSession)
+    labelled = risk_labels(facts).select("agent_id", "date_id", "risk_label", *FACT_KPIS).checkpoint()
     return standardize_global(impute_global_medians(labelled))
 
 
@@ -146,7 +153,7 @@ def fit_risk_forest(features: DataFrame, trees: int = 100, max_depth: int = 30,
         return RiskModel(None, 1.0 if n and pos == n else 0.0, FACT_KPIS)
     spark = features.sparkSession
     shared_dir(spark)  # node-id caching checkpoints there; required on a cluster
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // ROWS_PER_PARTITION))
     train = (features.repartition(parts, "agent_id", "date_id")
              .sortWithinPartitions("agent_id", "date_id"))
     assembled = VectorAssembler(inputCols=FACT_KPIS, outputCol="features") \

@@ -29,7 +29,7 @@ from deskpulse.operators.reconcile import reconcile_facts
 from deskpulse.operators.rollups import ROLLUP_COLUMNS, kpis_long, team_daily_rollup
 from deskpulse.plans import loads, models
 from deskpulse.schemas import FACT_COLUMNS, FACT_KPIS, TABLE_SCHEMAS
-from deskpulse.session import new_work_dir
+from deskpulse.session import new_work_dir, shared_dir
 from deskpulse.sources.landing import write_landing_files as _write_landing
 from deskpulse.sources.tables import Tables
 from deskpulse.sources.warehouse import Warehouse
@@ -367,7 +367,8 @@ def team_forecast(spark, tables_dir) -> DataFrame:
 def forecast_from_facts(spark, tables_dir) -> DataFrame:
     """Seven-day forecasts from a fresh rollup of the facts."""
     t = _t(spark, tables_dir)
-    rollup = team_daily_rollup(t["daily_facts"])
+    shared_dir(spark)
+    rollup = team_daily_rollup(t["daily_facts"]).checkpoint()  # read for the latest date, then for the fits
     return fc.team_forecast(rollup, t["dim_date"], t["dim_teams"])
 
 

@@ -30,6 +30,7 @@ from deskpulse.operators.quality import assess_landing, landing_violations, vali
 from deskpulse.operators.rollups import team_daily_rollup
 from deskpulse.operators.runlog import log_rows, next_log_id, now_ntz
 from deskpulse.schemas import CHANNEL_FOLDERS, FACT_COLUMNS, TABLE_SCHEMAS
+from deskpulse.session import shared_dir
 from deskpulse.sources.landing import read_landing_by_name
 from deskpulse.sources.warehouse import Warehouse
 
@@ -221,7 +222,8 @@ def run_append_facts(wh: Warehouse, landing: DataFrame, day) -> DataFrame:
     d = to_date_value(day)
     assessed = assess_landing(lines_for_days(landing, [d]), wh.read("dim_agents"),
                               wh.read("dim_teams"), wh.read("dim_channels"))
-    source = valid_landing_facts(assessed)
+    shared_dir(wh.spark)
+    source = valid_landing_facts(assessed).checkpoint()  # checked, written and returned from one validation
     key = key_of(d)
     clash = source.join(wh.read("daily_facts").where(F.col("date_id") == key),
                         ["agent_id", "date_id"], "left_semi")

@@ -9,9 +9,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from deskpulse.operators import reports
 from deskpulse.operators.reports import agent_drilldown, team_scorecard
 from deskpulse.operators.rollups import team_daily_rollup
-from deskpulse.plans import catalog, loads
+from deskpulse.plans import catalog, loads, models
 from deskpulse.schemas import TABLE_SCHEMAS
 from deskpulse.sources.landing import write_landing_files
 from deskpulse.sources.warehouse import Warehouse
@@ -118,3 +119,46 @@ def test_drilldown_of_no_facts_keeps_its_columns(spark, sf0001):
     facts, teams, channels, dates = (spark.read.parquet(f"{sf0001}/{n}.parquet") for n in ("daily_facts", "dim_teams", "dim_channels", "dim_date"))
     empty = agent_drilldown(facts.where("false"), teams, channels, dates)
     assert empty.count() == 0 and len(empty.columns) == 8
+
+
+def test_strict_append_refuses_loaded_agent_days(spark, wh, sf0001):
+    landing = spark.read.parquet(f"{sf0001}/landing_rows.parquet")
+    added = loads.run_append_facts(wh, landing, "2025-04-02").count()
+    stored = wh.read("daily_facts").count()
+    assert added > 0
+    with pytest.raises(loads.ExistingKeyError):
+        loads.run_append_facts(wh, landing, "2025-04-02")
+    assert wh.read("daily_facts").count() == stored
+
+
+def test_scoring_jobs_without_an_eligible_team_write_empty_tables(spark, wh):
+    wh.overwrite("team_daily", spark.createDataFrame([], TABLE_SCHEMAS["team_daily"]))
+    assert models.run_anomaly_job(wh).rows.count() == 0
+    assert models.run_forecast_job(wh).rows.count() == 0
+
+
+def test_at_risk_report_names_flagged_agents_on_the_roster(spark):
+    risk = spark.createDataFrame([(1, 0.9, True, "csat_score"), (2, 0.1, False, "csat_score"), (3, 0.8, True, "csat_score")],
+                                 "agent_id bigint, risk_score double, risk_flag boolean, top_risk_factor string")
+    agents = spark.createDataFrame([(1, 7, "Ana"), (2, 7, "Ben")], "agent_id bigint, team_id bigint, agent_name string")
+    teams = spark.createDataFrame([(7, 3, "Chat")], "team_id bigint, channel_id bigint, team_name string")
+    channels = spark.createDataFrame([(3, "Chat")], "channel_id bigint, channel_name string")
+    got = reports.at_risk_agents_report(risk, agents, teams, channels).collect()
+    assert [tuple(r) for r in got] == [(1, "Ana", "Chat", "Chat", 0.9, "csat_score")]
+
+
+def test_approximate_thresholds_keep_their_rank(spark, sf001):
+    facts = spark.read.parquet(f"{sf001}/daily_facts.parquet")
+    estimates = catalog.approx_channel_risk_thresholds(spark, sf001)
+    ranks = facts.join(estimates, "channel_id").groupBy("channel_id").agg(
+        F.avg((F.col("csat_score").cast("double") < F.col("csat_p20")).cast("int")).alias("below"),
+        F.avg((F.col("csat_score").cast("double") <= F.col("csat_p20")).cast("int")).alias("up_to")).collect()
+    assert ranks and all(r.below <= 0.202 and r.up_to >= 0.198 for r in ranks)
+
+
+def test_agents_are_counted_once_across_days_and_id_ranges(spark):
+    facts = spark.createDataFrame([(agent, day) for agent in (1, 40_000, 3_000_000_000) for day in (20250101, 20250102)] + [(5, 20250102)],
+                                  "agent_id bigint, date_id bigint").selectExpr(
+        "*", "1 AS items_handled", "CAST(4 AS decimal(3,2)) AS csat_score", "CAST(1 AS decimal(5,2)) AS resolution_rate", "60 AS aht_seconds")
+    assert {r.date_id: r.agents for r in reports.executive_overview(facts).collect()} == {20250101: 3, 20250102: 4, None: 4}
+    assert "distinct" not in reports.executive_overview(facts)._jdf.queryExecution().optimizedPlan().toString()
