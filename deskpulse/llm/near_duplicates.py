@@ -32,6 +32,7 @@ from deskpulse.session import shared_dir
 
 SHARD_ITEMS = 150_000
 SAMPLE_ITEMS = 20_000
+PARTS = 32
 _BLOCK = 1 << 16
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8).reshape(-1, 1), axis=1, bitorder="little").astype(np.int64)
 
@@ -76,10 +77,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     shared_dir(docs.sparkSession)
     hashed = fingerprints(docs, shingle_words).checkpoint()
     items = hashed.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    roots = connected_components(_links(items.select("fp"), max_bits))
-    placed = items.join(roots, items.fp == roots.node, "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return hashed.join(placed.join(smallest, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    roots = connected_components(_links(items.select("fp"), max_bits)).withColumnRenamed("node", "fp")
+    # A component may hold a large share of all fingerprints, so its id reaches them in equal parts.
+    linked = items.join(roots, "fp").withColumn("part", F.pmod(F.xxhash64("fp"), F.lit(PARTS)))
+    smallest = (linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
+                .withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(PARTS - 1).cast("bigint")))))
+    named = (linked.join(smallest, ["root", "part"]).select("fp", "component_id")
+             .unionByName(items.join(roots, "fp", "left_anti").withColumnRenamed("first_id", "component_id")))
+    return hashed.join(named, "fp").select("doc_id", "fp", "component_id")
 
 
 # -- shards ---------------------------------------------------------------
