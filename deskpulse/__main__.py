@@ -49,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     owned = SparkSession.getActiveSession() is None
     spark = build_session(args.master)
     wh = Warehouse(spark, args.warehouse)
+    failed = False
     if args.job == "create-tables":
         if args.seed_from:
             wh.import_tables(Warehouse(spark, args.seed_from),
@@ -71,13 +72,16 @@ def main(argv: list[str] | None = None) -> int:
         print(models.run_forecast_job(wh).report("team_forecast"))
     elif args.job == "nightly":
         landing = _landing(spark, args.landing, args.day, 1, skip_missing=True)
-        models.nightly_refresh(wh, landing, args.day).show(truncate=False)
+        steps = models.nightly_refresh(wh, landing, args.day).collect()
+        for s in steps:
+            print(s.step, s.job, s.status, s.rows)
+        failed = any(s.status == "Failed" for s in steps)
     elif args.job == "stream":
         from deskpulse.streaming.ingest import read_event_stream, start_fact_stream
         start_fact_stream(wh, read_event_stream(spark, args.events), args.checkpoint).awaitTermination()
     if owned:
         spark.stop()
-    return 0
+    return int(failed)
 
 
 if __name__ == "__main__":

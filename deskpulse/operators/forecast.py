@@ -114,6 +114,28 @@ def forecast_from_history(history: DataFrame, days: int = 7) -> DataFrame:
     return project_trend(trend_fits(eligible_series(history)), anchor, days)
 
 
+def backtest(history: DataFrame, days: int = 7) -> DataFrame:
+    """Per KPI, how close forecasts of the last ``days`` days came to what happened.
+
+    The forecasts are made from the days before alone.  A KPI without any
+    forecast value to compare has no row.
+    """
+    last = history.agg(F.max("full_date")).first()[0]
+    start = F.date_sub(F.lit(last).cast("date"), days - 1)
+    actual = (history.where(F.col("full_date") >= start)
+              .select("team_id", F.col("full_date").alias("prediction_date"),
+                      *[F.col(k).cast("decimal(20,2)").cast("double").alias(k) for k in FORECAST_KPIS])
+              .unpivot(["team_id", "prediction_date"], FORECAST_KPIS, "predicted_kpi", "actual")
+              .where(F.col("actual").isNotNull()))
+    forecast = forecast_from_history(history.where(F.col("full_date") < start), days)
+    inside = F.col("actual").between(F.col("lower_bound"), F.col("upper_bound"))
+    return (forecast.join(actual, ["team_id", "prediction_date", "predicted_kpi"])
+            .groupBy("predicted_kpi").agg(
+                F.count_distinct("team_id").alias("teams"), F.count("*").alias("points"),
+                F.avg(F.abs(F.col("predicted_value") - F.col("actual"))).alias("mean_abs_error"),
+                F.avg(inside.cast("double")).alias("coverage")))
+
+
 def team_forecast(team_daily: DataFrame, dim_date: DataFrame, dim_teams: DataFrame,
                   days: int = 7) -> DataFrame:
     return forecast_from_history(team_history(team_daily, dim_date, dim_teams), days)

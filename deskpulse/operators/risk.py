@@ -21,6 +21,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
+from deskpulse.functions.dates import key_to_date
 from deskpulse.schemas import FACT_KPIS
 from deskpulse.session import shared_dir
 
@@ -72,12 +73,15 @@ def impute_global_medians(facts: DataFrame, columns: list[str] = FACT_KPIS,
     return facts.select(*others, *filled)
 
 
-def standardize_global(df: DataFrame, columns: list[str] = FACT_KPIS) -> DataFrame:
-    """Z-score each column over the whole table (population deviation; constant -> 0)."""
+def standardize_global(df: DataFrame, columns: list[str] = FACT_KPIS, like: DataFrame | None = None) -> DataFrame:
+    """Z-score each column over the whole table (population deviation; constant -> 0).
+
+    With ``like``, means and deviations are those of that table.
+    """
     aggs = []
     for c in columns:
         aggs += [F.avg(c).alias(f"m__{c}"), F.stddev_pop(c).alias(f"s__{c}")]
-    stats = df.agg(*aggs).first()
+    stats = (df if like is None else like).agg(*aggs).first()
     out = []
     for c in columns:
         m, s = stats[f"m__{c}"], stats[f"s__{c}"]
@@ -212,6 +216,30 @@ def agent_risk(facts: DataFrame, scored_date: dt.date, trees: int = 100, seed: i
     return rows, model
 
 
+def model_quality(facts: DataFrame, days: int = 7, trees: int = 100, max_depth: int = 30, seed: int = 42) -> DataFrame:
+    """Per channel, how well the forest recognises at-risk days among the last ``days`` days.
+
+    It learns from the days before alone: their medians, means and deviations
+    also prepare the held-out rows.  Without earlier days there is no row.
+    """
+    shared_dir(facts.sparkSession)
+    labelled = risk_labels(facts).select("agent_id", "date_id", "channel_id", "risk_label", *FACT_KPIS).checkpoint()
+    day = key_to_date(F.col("date_id"))
+    last = labelled.agg(F.max(day)).first()[0]
+    start = F.date_sub(F.lit(last).cast("date"), days - 1)
+    earlier, held_out = labelled.where(day < start), labelled.where(day >= start)
+    if earlier.isEmpty():
+        held_out = held_out.limit(0)
+    medians = global_medians(earlier)
+    filled = impute_global_medians(earlier, medians=medians)
+    model = fit_risk_forest(standardize_global(filled), trees=trees, max_depth=max_depth, seed=seed)
+    scored = model.score(standardize_global(impute_global_medians(held_out, medians=medians), like=filled))
+    at_risk = F.col("risk_label") == 1
+    return scored.groupBy("channel_id").agg(
+        F.count("*").alias("facts"), F.count_if(at_risk).alias("labelled"), F.count_if("flag").alias("flagged"),
+        F.count_if(at_risk & F.col("flag")).alias("hits"), F.avg((at_risk == F.col("flag")).cast("double")).alias("agreement"))
+
+
 def feature_importance_table(spark, model: RiskModel) -> DataFrame:
     """One row per feature in model order: importance and whether it is the top one."""
     imp = model.importances()

@@ -241,6 +241,12 @@ def nightly_refresh(spark, tables_dir) -> DataFrame:
                                   scored_date=SCORED_DATE)
 
 
+def build_warehouse(spark, tables_dir) -> DataFrame:
+    """A new warehouse from seeds and landing lines alone: loads, rollups and model results; rows per table."""
+    t = _t(spark, tables_dir)
+    return models.build_warehouse(Warehouse(spark, new_work_dir(spark, "warehouse")), t, t["landing_rows"], LANDING_START, LANDING_DAYS)
+
+
 # ---------------------------------------------------------------- anomalies
 def available_team_kpis(spark, tables_dir) -> DataFrame:
     """Per team, the rollup measures with at least ten non-NULL days."""
@@ -330,6 +336,11 @@ def risk_feature_importance(spark, tables_dir) -> DataFrame:
     return rk.feature_importance_table(spark, rk.fit_risk_forest(features))
 
 
+def agent_risk_model_quality(spark, tables_dir) -> DataFrame:
+    """How well the risk forest recognises at-risk days of a week that it was not trained on."""
+    return rk.model_quality(_t(spark, tables_dir)["daily_facts"])
+
+
 def at_risk_agents_report(spark, tables_dir) -> DataFrame:
     """Flagged agents with name, roster team and channel."""
     t = _t(spark, tables_dir)
@@ -364,6 +375,12 @@ def team_forecast(spark, tables_dir) -> DataFrame:
     return models.run_forecast_job(wh).rows
 
 
+def forecast_backtest(spark, tables_dir) -> DataFrame:
+    """Forecasts of the last week, made from the days before, against what happened."""
+    t = _t(spark, tables_dir)
+    return fc.backtest(fc.team_history(t["team_daily"], t["dim_date"], t["dim_teams"]))
+
+
 def forecast_from_facts(spark, tables_dir) -> DataFrame:
     """Seven-day forecasts from a fresh rollup of the facts."""
     t = _t(spark, tables_dir)

@@ -9,18 +9,20 @@ callers never recompute the model.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
+from deskpulse.functions.dates import day_range, to_date_value
 from deskpulse.operators.anomalies import kpi_anomalies
+from deskpulse.operators.dimensions import base_team_dimension
 from deskpulse.operators.forecast import team_forecast
 from deskpulse.operators.risk import agent_risk
 from deskpulse.operators.runlog import now_ntz
-from deskpulse.plans.loads import LoadResult, run_daily_load
-from deskpulse.schemas import TABLE_SCHEMAS
+from deskpulse.plans.loads import MissingFileError, run_backfill, run_daily_load
 from deskpulse.sources.warehouse import Warehouse
 
 log = logging.getLogger("deskpulse.jobs")
@@ -54,20 +56,40 @@ def create_tables(wh: Warehouse) -> DataFrame:
     return listed.join(reduce(DataFrame.unionByName, stored), "table_name")
 
 
-def seed_dimensions(wh: Warehouse, service_lines: DataFrame, channels: DataFrame) -> bool:
-    """Seed service lines, channels and the base teams, only into an empty
-    warehouse; once service lines exist their ids are kept.  Returns whether
-    it seeded."""
-    from deskpulse.operators.dimensions import base_team_dimension
+def seed_dimensions(wh: Warehouse, service_lines: DataFrame, channels: DataFrame, teams: DataFrame | None = None,
+                    agents: DataFrame | None = None) -> bool:
+    """Seed service lines, channels, teams (the base teams if none are given)
+    and agents, only into an empty warehouse; once service lines exist their
+    ids are kept.  Returns whether it seeded."""
     wh.create("dim_service_lines")
     if not wh.read("dim_service_lines").isEmpty():
         return False
-    wh.overwrite("dim_service_lines", service_lines)
     wh.overwrite("dim_channels", channels)
-    wh.overwrite("dim_teams", base_team_dimension(wh.read("dim_service_lines"), wh.read("dim_channels")))
+    wh.overwrite("dim_teams", base_team_dimension(service_lines, channels) if teams is None else teams)
+    if agents is not None:
+        wh.overwrite("dim_agents", agents)
+    wh.overwrite("dim_service_lines", service_lines)  # last, so that a seeding that broke off is done again
     return True
 
 
+def build_warehouse(wh: Warehouse, dimensions: Mapping[str, DataFrame], landing: DataFrame, start, days: int,
+                    as_of: dt.datetime | None = None) -> DataFrame:
+    """Creates and seeds all tables, loads a range of landing days and scores the result.
+
+    Returns each table's number of rows, quarantines left out.  Running it
+    again adds rows to the run log only.
+    """
+    for name in WAREHOUSE_TABLES:
+        wh.create(name)
+    seed_dimensions(wh, *[dimensions[name] for name in ("dim_service_lines", "dim_channels", "dim_teams", "dim_agents")])
+    run_backfill(wh, landing, start, days, as_of=as_of)
+    run_anomaly_job(wh, as_of)
+    run_risk_job(wh, day_range(start, days)[-1], as_of)
+    run_forecast_job(wh, as_of)
+    return reduce(DataFrame.unionByName, [wh.read(name).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+                                          for name in WAREHOUSE_TABLES if not name.endswith("_quarantine")])
+
+
 def run_logged(wh: Warehouse, pipeline_name: str, run_date: dt.date, job, as_of=None):
     """Run ``job()`` and append its run-log row: Success with the rows it
     reports (``job`` returns an int or a JobResult), or Failed with the error
@@ -166,22 +188,21 @@ def nightly_refresh(wh: Warehouse, landing: DataFrame, day, scored_date: dt.date
                     as_of: dt.datetime | None = None) -> DataFrame:
     """Daily load, then anomalies, risk and forecast on the refreshed tables.
 
-    Returns one row per step with the rows it produced.
+    Returns one row per step that ran: its status and the team-days it merged
+    or the rows it produced.  After a load that lacks a file or has no valid
+    line, the chain stops and the model tables stay as they are.
     """
-    load: LoadResult = run_daily_load(wh, landing, day, as_of=as_of)
-    status = next(iter(load.statuses.values()))
-    run_day = dt.date.fromisoformat(str(day)) if isinstance(day, str) else day
-    anomalies = run_logged(wh, "kpi_anomalies", run_day, lambda: run_anomaly_job(wh, as_of=as_of), as_of)
-    risk = run_logged(wh, "agent_risk", run_day,
-                      lambda: run_risk_job(wh, scored_date or run_day, as_of=as_of), as_of)
-    forecast = run_logged(wh, "team_forecast", run_day, lambda: run_forecast_job(wh, as_of=as_of), as_of)
-    steps = [("daily_load", status, load.rollup.count()),
-             ("kpi_anomalies", "Success", anomalies.rows.count()),
-             ("agent_risk", "Success", risk.rows.count()),
-             ("team_forecast", "Success", forecast.rows.count())]
+    run_day = to_date_value(day)
+    try:
+        load = run_daily_load(wh, landing, run_day, as_of=as_of)
+        steps = [("daily_load", load.statuses[run_day], load.team_rows[run_day])]
+    except MissingFileError as missing:
+        log.error("nightly refresh stopped: %s", missing)
+        steps = [("daily_load", "Failed", 0)]
+    if steps[0][1] == "Success":
+        for name, job in (("kpi_anomalies", lambda: run_anomaly_job(wh, as_of=as_of)),
+                          ("agent_risk", lambda: run_risk_job(wh, scored_date or run_day, as_of=as_of)),
+                          ("team_forecast", lambda: run_forecast_job(wh, as_of=as_of))):
+            steps.append((name, "Success", run_logged(wh, name, run_day, job, as_of).rows.count()))
     return wh.spark.createDataFrame([(i + 1, n, s, r) for i, (n, s, r) in enumerate(steps)],
                                     "step int, job string, status string, rows bigint")
-
-
-def empty(spark, name: str) -> DataFrame:
-    return spark.createDataFrame([], TABLE_SCHEMAS[name])

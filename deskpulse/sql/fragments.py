@@ -355,6 +355,13 @@ FROM fits"""
 
 QUERIES["team_forecast"] = _forecast(_HISTORY)
 
+QUERIES["forecast_backtest"] = f"""WITH all_days AS ({_HISTORY}), last AS (SELECT max(full_date) AS d FROM all_days),
+  forecast AS ({_forecast("SELECT * FROM all_days WHERE full_date < (SELECT d FROM last) - 6")}),
+  actual AS ({" UNION ALL ".join(f"SELECT team_id, full_date, '{k}' AS kpi, CAST({k} AS DOUBLE) AS v FROM all_days WHERE {k} IS NOT NULL" for k in FORECAST_KPIS)})
+SELECT predicted_kpi, count(DISTINCT f.team_id) AS teams, count(*) AS points, avg(abs(predicted_value - v)) AS mean_abs_error,
+  avg(CASE WHEN v BETWEEN lower_bound AND upper_bound THEN 1.0 ELSE 0.0 END) AS coverage
+FROM forecast f JOIN actual a ON f.team_id = a.team_id AND prediction_date = full_date AND predicted_kpi = kpi GROUP BY predicted_kpi"""
+
 QUERIES["forecast_from_facts"] = _forecast(
     f"""SELECT r.team_id, t.team_name, d.full_date, r.total_items_handled, r.avg_csat, r.avg_resolution_rate,
     r.avg_aht, r.avg_sla_compliance

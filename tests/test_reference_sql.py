@@ -38,6 +38,7 @@ RUNS = {
     "team_forecast": catalog.team_forecast,
     "forecast_from_facts": catalog.forecast_from_facts,
     "forecast_report": catalog.forecast_report,
+    "forecast_backtest": catalog.forecast_backtest,
     "executive_overview": catalog.executive_overview,
     "channel_vs_target": catalog.channel_vs_target,
     "team_scorecard": catalog.team_scorecard,
