@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators.forecast import backtest
 from deskpulse.operators.risk import model_quality
-from deskpulse.plans import models
+from deskpulse.plans import catalog, models
 from deskpulse.sources.tables import Tables
 from deskpulse.sources.warehouse import Warehouse
+from deskpulse.streaming.ingest import read_event_table, start_fact_stream
 
 START = dt.date(2025, 3, 18)
 
@@ -54,6 +55,19 @@ def test_nightly_refresh_stops_after_a_load_without_rows(spark, wh, sf0001, chan
     assert wh.read("run_log").where(F.col("run_date") == "2025-04-01").orderBy(F.desc("log_id")).first().status == status
 
 
+def test_streamed_facts_reach_the_stored_rollup(spark, sf0001, scratch):
+    tables, wh = Tables(spark, sf0001), Warehouse(spark, f"{scratch}/wh", base=sf0001)
+    events = read_event_table(spark, f"{sf0001}/metric_events.parquet")
+    start_fact_stream(wh, events, f"{scratch}/progress").awaitTermination()
+    shown = catalog.stream_team_daily(spark, sf0001)
+    days = [r[0] for r in shown.select("date_id").distinct().collect()]
+    stored = wh.read("team_daily").select(shown.columns)
+    assert sorted(map(tuple, stored.where(F.col("date_id").isin(days)).join(shown, ["team_id", "date_id"], "left_semi").select(shown.columns).collect()), key=repr) \
+        == sorted(map(tuple, shown.collect()), key=repr)
+    before = tables["team_daily"].select(shown.columns).where(~F.col("date_id").isin(days))
+    assert stored.where(~F.col("date_id").isin(days)).exceptAll(before).isEmpty()
+
+
 def history(spark, last_value=None):
     rows = [(1, "a", START + dt.timedelta(days=i), 100 + 10 * i, 4.0, 0.5 + i / 100, None, 0.9) for i in range(21)]
     if last_value is not None:
