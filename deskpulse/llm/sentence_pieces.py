@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 CHUNK_CHARS = 1 << 16
+PART_ROWS = 1000
 _CACHE = 200_000
 #: At a cut: the first character and the id of the piece that began last before it; None where a word begins.
 State = tuple[int, int] | None
@@ -156,11 +157,18 @@ def _joined(left: Matrix, right: Matrix) -> Matrix:
             for start, row in left.items()}
 
 
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The batches in parts of few rows, since a text's ids take more room than the text."""
+    for batch in batches:
+        for start in range(0, len(batch), PART_ROWS):
+            yield batch.iloc[start:start + PART_ROWS]
+
+
 def encode_texts(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """``(doc_id, ids)`` for every row of ``docs(doc_id, text)``; ``model`` is the content of a model file."""
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = Codec(model)
-        for batch in batches:
+        for batch in _parts(batches):
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [codec.encode(text, chunk_chars) for text in batch["text"]]})
 
     return docs.select("doc_id", "text").mapInPandas(encoded, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
@@ -180,7 +188,7 @@ def check_round_trip(docs: DataFrame, model: bytes) -> DataFrame:
     """``(doc_id, ids, same_text)``: each text encoded, and whether its ids decode to it; NULL counts as empty."""
     def checked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = Codec(model)
-        for batch in batches:
+        for batch in _parts(batches):
             ids = [codec.encode(text) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": ids, "same_text": [codec.decode(i) == (t or "") for i, t in zip(ids, batch["text"])]})
 
