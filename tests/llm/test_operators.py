@@ -14,7 +14,7 @@ from deskpulse.llm.html_text import extract_main_text
 from deskpulse.llm.licenses import find_licenses
 from deskpulse.llm.near_duplicates import near_duplicate_groups
 from deskpulse.llm.quality_model import keep_good, learn_quality
-from deskpulse.llm.quality_rules import text_statistics
+from deskpulse.llm.quality_rules import judge_quality, text_statistics
 from deskpulse.llm.queries import document_toxicity
 from deskpulse.llm.sharding import shard_rows
 from deskpulse.llm.url_rules import Rule, judge_urls
@@ -55,6 +55,16 @@ def test_text_statistics(spark, odd):
         assert row[1:] == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered))
 
 
+def _written(first: int, n: int, lang: str, end: str = "") -> list[tuple[int, str, str, str]]:
+    """Made-up texts; with an ``end`` at every word they stand for damaged ones."""
+    return [(i, " ".join("abcdefghij"[:2 + (i * 7 + k * k) % 7] + str(k) + end for k in range(80 + i % 50)), lang, "s") for i in range(first, first + n)]
+
+
+def test_junk_is_an_outlier_also_where_it_is_a_third_of_a_source(spark):
+    rows = spark.createDataFrame(_written(0, 200, "en") + _written(1000, 100, "en", "$$$"), "doc_id bigint, text string, lang string, source string")
+    assert {r.doc_id for r in judge_quality(rows).where("kept").collect()} == set(range(200))
+
+
 def test_licenses(odd):
     assert [tuple(r) for r in find_licenses(odd).collect()] == [(None, "MIT", 1.0)]
 
