@@ -157,7 +157,7 @@ def judge_quality(docs: DataFrame, max_distance: float = 6.0, min_group: int = 1
     Reads ``docs(doc_id, text, lang, source)``; NULL is a language or source
     like any other.  Documents of a source with fewer than ``min_group`` of
     their language that pass the fixed rules are compared with the whole
-    language; where even this has fewer, the fixed rules decide.  Repeated rows
+    language, and where even this has fewer, with all documents.  Repeated rows
     each get their verdict.
     """
     shared_dir(docs.sparkSession)
@@ -169,6 +169,6 @@ def judge_quality(docs: DataFrame, max_distance: float = 6.0, min_group: int = 1
     rows = _features(passed.join(groups, own).drop("_l", "_s", "lang", "source")).checkpoint()
     factored, square = _distance(_bulk(rows))
     names = [c for c in stats.columns if c not in ("lang", "source")]
-    judged = rows.where("_judge").join(factored, "_group").select(*names, F.when(F.col("_group.level") < 2, F.sqrt(square)).alias("distance"))
+    judged = rows.where("_judge").join(factored, "_group").select(*names, F.sqrt(square).alias("distance"))
     out = judged.unionByName(stats.where("base_failed").select(*names, F.lit(None).cast("double").alias("distance")))
-    return out.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= max_distance, F.lit(True)))
+    return out.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= max_distance))

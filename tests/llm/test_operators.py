@@ -65,6 +65,12 @@ def test_junk_is_an_outlier_also_where_it_is_a_third_of_a_source(spark):
     assert {r.doc_id for r in judge_quality(rows).where("kept").collect()} == set(range(200))
 
 
+def test_documents_of_rare_languages_are_compared_with_all(spark):
+    texts = _written(0, 150, "en") + _written(500, 9, "es") + _written(1000, 1, "es", "$$$") + _written(1001, 1, None, "$$$")
+    rows = spark.createDataFrame(texts, "doc_id bigint, text string, lang string, source string")
+    assert {r.doc_id for r in judge_quality(rows).where("NOT kept").collect()} == {1000, 1001}
+
+
 def test_licenses(odd):
     assert [tuple(r) for r in find_licenses(odd).collect()] == [(None, "MIT", 1.0)]
 
