@@ -9,11 +9,15 @@ shingles that the text contains decides.
 A notice of which at least 80 % of the shingles are in a text in one piece has
 a window there whole, and equal windows agree in every band, so the bands find
 it for certain; several bands also find windows that differ in a shingle.
+
+A notice under five words is one shingle of its own length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, functions as F
 
@@ -37,16 +41,25 @@ NOTICES = {
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    "All-Rights-Reserved": ("All rights reserved.",),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 }
 
 
-def _shingled(texts: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep`` with ``_shingles``, the hashes of the text's shingles in order, without case and punctuation."""
+def _shingled(texts: DataFrame, short: Sequence[int], *keep: str) -> DataFrame:
+    """The columns ``keep`` with ``_shingles``, the hashes of the text's shingles in order, without case and punctuation.
+
+    ``_short`` has those of the lengths ``short``, one length after another.
+    """
     words = F.filter(F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+"), lambda word: word != "")
     hashed = texts.select(*keep, F.transform(words, lambda word: F.xxhash64(word)).alias("_words"))
-    whole = F.transform(F.sequence(F.lit(0), F.size("_words") - SHINGLE), lambda at: F.xxhash64(*[F.get("_words", at + i) for i in range(SHINGLE)]))
-    return hashed.select(*keep, F.when(F.size("_words") >= SHINGLE, whole).otherwise(F.array().cast("array<bigint>")).alias("_shingles"))
+    none = F.array().cast("array<bigint>")
+
+    def shingles(length: int) -> Column:
+        whole = F.transform(F.sequence(F.lit(0), F.size("_words") - length), lambda at: F.xxhash64(*[F.get("_words", at + i) for i in range(length)]))
+        return F.when(F.size("_words") >= length, whole).otherwise(none)
+
+    return hashed.select(*keep, shingles(SHINGLE).alias("_shingles"), F.concat(none, *map(shingles, short)).alias("_short"))
 
 
 def _bands() -> Column:
@@ -63,16 +76,25 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICE
     """``(doc_id, license, contained)`` for each licence of which ``docs(doc_id, text)`` hold a notice.
 
     ``contained`` is the largest share of a notice's shingles found in the
-    text.  NULL, empty and shorter texts than a shingle hold none; repeated
-    rows each give their own result.  Notices travel in the plan, so they are
-    meant to be dozens, not thousands; each needs five words.
+    text.  NULL and empty texts hold none; repeated rows each give their own
+    result.  Notices travel in the plan, so they are meant to be dozens, not
+    thousands.
     """
     spark = docs.sparkSession
     texts = spark.createDataFrame([(name, text) for name, some in notices.items() for text in some], "license string, text string")
-    known = _shingled(texts, "license").where("size(_shingles) > 0").withColumn("_bands", _bands()).collect()
-    short = sorted({value for row in known if len(row["_shingles"]) < WINDOW for value in row["_bands"]})
-    long = sorted({value for row in known if len(row["_shingles"]) >= WINDOW for value in row["_bands"]})
-    banded = _shingled(docs, "doc_id").select("doc_id", "_shingles", _bands().alias("_bands"))
+    lengths = range(1, SHINGLE)
+    # The last short shingle of a notice under five words is the whole notice.
+    own_length = F.when(F.size("_shingles") > 0, F.col("_shingles")).otherwise(F.slice("_short", -1, 1))
+    tiny = F.when(F.size("_shingles") == 0, F.floor(F.sqrt(2 * F.size("_short")))).otherwise(0).cast("int")
+    known = _shingled(texts, lengths, "license").where("size(_short) > 0").select("license", own_length.alias("_shingles"), tiny.alias("_tiny")).withColumn(
+        "_bands", _bands()).collect()
+
+    def where(row: Row) -> str:
+        """The column of a text in which a notice is looked up."""
+        return "_short" if row["_tiny"] else "_shingles" if len(row["_shingles"]) < WINDOW else "_bands"
+
+    values = {column: sorted({value for row in known if where(row) == column for value in row["_bands"]}) for column in ("_short", "_shingles", "_bands")}
+    banded = _shingled(docs, sorted({row["_tiny"] for row in known} - {0}), "doc_id").select("doc_id", "_shingles", "_short", _bands().alias("_bands"))
 
     def meets(column: str, values: list[int]) -> Column:
         return F.arrays_overlap(F.col(column), F.lit(values)) if values else F.lit(False)
@@ -83,11 +105,11 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICE
                        and len(mine & set(other["_shingles"])) >= containment * len(mine)})
 
     # Not a filter: Spark would move it below the columns it reads and work these out again for every shingle.
-    retrieved = meets("_shingles", short) | meets("_bands", long)
+    retrieved = reduce(or_, (meets(column, some) for column, some in values.items()))
     compared = F.array(*[F.struct(
         F.lit(row["license"]).alias("license"), F.array(*map(F.lit, rivals(row))).cast("array<string>").alias("rivals"),
-        F.when(meets("_shingles" if len(row["_shingles"]) < WINDOW else "_bands", row["_bands"]),
-               F.size(F.array_intersect(F.lit(row["_shingles"]), F.col("_shingles"))) / len(set(row["_shingles"]))).alias("contained"))
+        F.when(meets(where(row), row["_bands"]),
+               F.size(F.array_intersect(F.lit(row["_shingles"]), F.col("_short" if row["_tiny"] else "_shingles"))) / len(set(row["_shingles"]))).alias("contained"))
         for row in known])
     # Of two notices that differ in a version only, the better match counts.
     own = F.filter("_found", lambda x: ~F.exists("_found", lambda y: F.array_contains(x["rivals"], y["license"]) & (y["contained"] > x["contained"])))

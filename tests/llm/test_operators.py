@@ -75,6 +75,13 @@ def test_licenses(odd):
     assert [tuple(r) for r in find_licenses(odd).collect()] == [(None, "MIT", 1.0)]
 
 
+def test_short_license_notices(spark):
+    texts = [(1, "Some text. All rights reserved."), (2, "all RIGHTS reserved"), (3, "all rights are reserved"), (4, "Seen under WTFPL"), (5, "rights reserved")]
+    rows = spark.createDataFrame(texts, "doc_id bigint, text string")
+    assert sorted(tuple(r) for r in find_licenses(rows).collect()) == [(1, "All-Rights-Reserved", 1.0), (2, "All-Rights-Reserved", 1.0)]
+    assert [tuple(r) for r in find_licenses(rows, {"WTFPL": ["WTFPL"], "none": ["..."]}).collect()] == [(4, "WTFPL", 1.0)]
+
+
 def test_shards(odd):
     rows = shard_rows(odd, 3).collect()
     assert sorted(Counter(r.shard for r in rows).values()) == [2, 2, 3]
