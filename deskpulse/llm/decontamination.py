@@ -2,8 +2,9 @@
 
 Fixed masks pick some tokens of a short span and ignore the others; the picked
 tokens are hashed together.  A changed word leaves the hashes whole whose mask
-ignores it, so a training text that repeats a benchmark item still shares
-hashes with it.  Around each shared hash both token sequences are laid side by
+ignores it.  The masks are chosen so that one of them ignores the changed words
+wherever they are, as long as enough tokens agree, so a training text that
+repeats a benchmark item always shares a hash with it.  Around each shared hash both token sequences are laid side by
 side, and the item counts as found where enough tokens agree.
 
 The benchmark goes to the executors in blocks of a bounded number of tokens,
@@ -14,15 +15,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import reduce
+from functools import cache, reduce
+from itertools import combinations
 from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-#: 1: a token counts, 0: it is ignored.  The gaps let one word in five, four or three be changed.
-MASKS = ("111101111", "1110111011", "11011011011")
+#: Longest span for which masks are searched; a longer overlap is divided.
+SPAN = 13
 BLOCK_TOKENS = 2_000_000
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, 16, dtype=np.uint64) | np.uint64(1)
@@ -34,6 +36,31 @@ def tokens(text: str | None) -> np.ndarray:
     return np.fromiter(map(crc32, _WORD.findall((text or "").lower().encode())), np.uint64)
 
 
+@cache
+def masks(width: int, agreement: float) -> tuple[str, ...]:
+    """Masks, 1 for a token that counts and 0 for one that is ignored, for overlaps of ``width`` tokens.
+
+    However the changed tokens lie, if the share ``agreement`` is equal, one of
+    the masks fits into the overlap and ignores them all.
+    """
+    changes = max(n for n in range(width + 1) if width - n >= agreement * width)
+    parts = -(-width // SPAN)  # one of them has no more than its share of the changes
+    width, changes = width // parts, changes // parts
+    picked = max(1, min(round(0.6 * width), width - changes)) if changes else width
+    left = {sum(1 << at for at in some) for some in combinations(range(width), min(changes, width - 1))}
+    ignored = {}
+    for rest in combinations(range(1, width), picked - 1):
+        mask = sum(1 << at for at in (0, *rest))
+        shifted = [mask << by for by in range(width - max(rest, default=0))]
+        ignored[mask] = {changed for changed in left if any(not changed & m for m in shifted)}
+    out = []
+    while left:
+        best = max(ignored, key=lambda mask: len(ignored[mask] & left))
+        out.append(f"{best:b}"[::-1])
+        left -= ignored[best]
+    return tuple(out)
+
+
 def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     """The hash of the picked tokens at each position of the mask."""
     n = len(words) - len(mask) + 1
@@ -47,11 +74,13 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
 
 
 class Passages:
-    """The seed hashes of a block of benchmark items."""
+    """The seed hashes of a block of benchmark items, for overlaps of some tokens or all of a shorter item's."""
 
-    def __init__(self, items: list[tuple[object, np.ndarray]]) -> None:
+    def __init__(self, items: list[tuple[object, np.ndarray]], overlap: int = 13, agreement: float = 0.8) -> None:
         self.items = items
-        found = [(seeds(words, mask), item) for item, (_, words) in enumerate(items) for mask in MASKS]
+        fitting = [masks(min(overlap, len(words)), agreement) if len(words) else () for _, words in items]
+        self.masks = sorted({mask for some in fitting for mask in some})
+        found = [(seeds(words, mask), item) for item, (_, words) in enumerate(items) for mask in fitting[item]]
         hashes = np.concatenate([h for h, _ in found] or [np.empty(0, np.uint64)])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
@@ -67,7 +96,7 @@ class Passages:
     def alignments(self, words: np.ndarray) -> set[tuple[int, int]]:
         """``(item, offset)`` of each item that shares a hash, laid where the hashes meet."""
         out: set[tuple[int, int]] = set()
-        for mask in MASKS:
+        for mask in self.masks:
             hashes = seeds(words, mask)
             places = np.flatnonzero(self.sieve[self._cell(hashes)])
             low = np.searchsorted(self.hashes, hashes[places], "left")
@@ -109,16 +138,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = 13, agreeme
     """``(doc_id, item_id, n_tokens, n_same)`` for each text of ``docs`` that repeats an item of ``benchmark(item_id, text)``.
 
     An item is found where, in some ``overlap`` successive tokens (all of a
-    shorter item's), at least the share ``agreement`` is equal.  Items with
-    fewer tokens than the shortest mask are too common to tell a leak and are
-    never found; nor is anything in a NULL or empty text.  Repeated rows each
-    give their own result.
+    shorter item's), at least the share ``agreement`` is equal.  An item of a few
+    common words is thus found in many texts.  NULL and empty texts and items
+    are never found.  Repeated rows each give their own result.
     """
     context = docs.sparkSession.sparkContext
     keys = [frame.schema[name].dataType.simpleString() for frame, name in ((docs, "doc_id"), (benchmark, "item_id"))]
 
     def search(block: list[tuple[object, np.ndarray]]) -> DataFrame:
-        passages = context.broadcast(Passages(block))
+        passages = context.broadcast(Passages(block, overlap, agreement))
 
         def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             here = passages.value
