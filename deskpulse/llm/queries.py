@@ -15,6 +15,7 @@ from deskpulse.llm.quality_model import learn_quality, score_quality
 from deskpulse.llm.quality_rules import judge_quality
 from deskpulse.llm.sentence_pieces import check_round_trip
 from deskpulse.llm.sharding import shard_rows
+from deskpulse.llm.token_files import token_offsets
 from deskpulse.llm.toxicity import learn_toxicity, score_toxicity
 from deskpulse.llm.url_rules import Rule, judge_urls
 
@@ -87,3 +88,9 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text again."""
     docs, model = table(spark, tables_dir, "documents").select("doc_id", "text"), piece_model()
     return check_round_trip(docs, model).select("doc_id", F.size("ids").alias("n_tokens"), "ids", "same_text")
+
+
+def token_file_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's tokens lie in the token files, read back from them."""
+    tokenizer = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text()
+    return token_offsets(table(spark, tables_dir, "documents"), tokenizer, end_id=2)
