@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from zlib import crc32
 
@@ -29,12 +30,14 @@ from deskpulse.llm.running_totals import with_start
 from deskpulse.session import new_work_dir
 
 SEGMENT_TOKENS = 1 << 20
-BATCH_CHARS = 1 << 25
+BATCH_BYTES = 1 << 21
 STEP = 512
 WORDS = 500
+KNOWN_WORDS = 300_000
 SEGMENT = "part int, number int, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, codes binary"
 #: White space, a space, and white space or the end: only there may a token of several spaces reach past a space's start.
 WIDE_SPACE = re.compile(r"\s (?:\s|$)")
+SPACE_FIRST = r"^(?:$|[\t-\r\x1c-\x1f\x{85}\p{Z}])"
 
 
 def pack(ids: np.ndarray) -> bytes:
@@ -77,8 +80,12 @@ class Codes:
         return ids
 
 
+def _strings(words: pa.Array) -> list[str]:
+    return words.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist
+
+
 class WordEncoder:
-    """Encodes texts with a byte-level tokenizer, each distinct word of a call only once.
+    """Encodes texts with a byte-level tokenizer, remembering the ids of words.
 
     Its tokens never reach from a word into the space after it, so a text's ids
     are those of its words, each with the space before it.  Texts with wide
@@ -90,45 +97,65 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab()  # its names have one character per byte
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words with their rows, the ids of all rows one after another, and each row's length."""
+        self.rows: dict[str, int] = {}
+        self.ids, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64)
 
     def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and how many each has."""
-        rows = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(rows), np.uint32), np.fromiter(map(len, rows), np.int64)
+        found = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64)
 
-    def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The same for words with a space before each; they are encoded many at a time and told apart by their bytes."""
-        ids, _ = self._each([" " + " ".join(words[i:i + WORDS]) for i in range(0, len(words), WORDS)])
-        ends = np.cumsum(np.fromiter((len(word.encode()) + 1 for word in words), np.int64))
+        names = _strings(words)
+        ids, _ = self._each([" " + " ".join(names[i:i + WORDS]) for i in range(0, len(names), WORDS)])
+        ends = np.cumsum(pc.binary_length(words).to_numpy() + 1)
         return ids, np.diff(np.searchsorted(np.cumsum(self.n_bytes[ids]), ends) + 1, prepend=0)
 
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """The rows of all ``words``, after adding those that are new."""
+        if len(self.rows) > KNOWN_WORDS:
+            self._forget()
+        names = _strings(words)
+        new = words.filter(pa.array([name not in self.rows for name in names], pa.bool_()))
+        # White space at a word's start could merge with that at the end of the word before.
+        spaced = pc.match_substring_regex(new, SPACE_FIRST)
+        plain, apart = new.filter(pc.invert(spaced)), new.filter(spaced)
+        for added, (ids, lengths) in ((plain, self._joined(plain)), (apart, self._each([" " + word for word in _strings(apart)]))):
+            self.rows.update(zip(_strings(added), range(len(self.rows), len(self.rows) + len(added))))
+            self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+        return np.fromiter(map(self.rows.__getitem__, names), np.int64)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts in a row, and how many each has."""
+        """All ids of the texts in a row, and how many each text has."""
         wide = [WIDE_SPACE.search(text) is not None for text in texts]
         split = pc.split_pattern(pa.array(["" if w else t for w, t in zip(wide, texts)], pa.large_string()), " ")
         starts, parts = split.offsets.to_numpy()[:-1], split.values
         first = np.zeros(len(parts), bool)
         first[starts] = True
         later = parts.filter(pa.array(~first)).dictionary_encode()
-        words = later.dictionary.to_pylist()
-        # White space at a word's start could merge with that at the end of the word before.
-        plain = np.fromiter((word != "" and not word[0].isspace() for word in words), bool)
-        order = np.argsort(~plain, kind="stable")
-        n_plain = int(plain.sum())
-        opening = [t if w else o for w, t, o in zip(wide, texts, parts.take(pa.array(starts)).to_pylist())]
-        some, others = self._joined([words[i] for i in order[:n_plain]]), self._each([" " + words[i] for i in order[n_plain:]] + opening)
-        ids, lengths = np.concatenate([some[0], others[0]]), np.concatenate([some[1], others[1]])
-        rank = np.empty(len(words), np.int64)
-        rank[order] = np.arange(len(words))
+        rows = self._learn(later.dictionary)
+        opening, opening_lengths = self._each([t if w else o for w, t, o in zip(wide, texts, _strings(parts.take(pa.array(starts))))])
+        ids, lengths = np.concatenate([self.ids, opening]), np.concatenate([self.lengths, opening_lengths])
         take = np.empty(len(parts), np.int64)
-        take[~first] = rank[later.indices.to_numpy()]
-        take[first] = len(words) + np.arange(len(texts))
+        take[~first] = rows[later.indices.to_numpy()]
+        take[first] = len(self.lengths) + np.arange(len(texts))
         sizes = lengths[take]
         shift = (np.cumsum(lengths) - lengths)[take] - (np.cumsum(sizes) - sizes)
         return ids[np.arange(int(sizes.sum())) + np.repeat(shift, sizes)], np.add.reduceat(sizes, starts) if texts else sizes
 
 
-def _segments(doc_ids: pd.Series, ids: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, list, np.ndarray, bytes]]:
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer: str) -> WordEncoder:
+    """The encoder of a Python worker, kept from task to task."""
+    return WordEncoder(tokenizer)
+
+
+def _segments(doc_ids: list, ids: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[int, list, np.ndarray, bytes]]:
     """Runs of whole documents, each run with about a million tokens or one document with more."""
     ends = np.cumsum(lengths)
     cuts = np.flatnonzero(np.diff(ends // SEGMENT_TOKENS, prepend=0))
@@ -145,15 +172,15 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end_id: int) -
     counts as empty; each repeated row is written.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, number = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            doc_ids, texts = batch["doc_id"].to_pylist(), [text or "" for text in batch["text"].to_pylist()]
-            groups = np.cumsum([len(text) for text in texts]) // BATCH_CHARS
+            groups = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)) // BATCH_BYTES
             for group in np.unique(groups):
-                rows = slice(*np.searchsorted(groups, [group, group + 1]))
-                ids, lengths = encoder.encode(texts[rows])
+                first, last = np.searchsorted(groups, [group, group + 1])
+                rows = batch.slice(first, last - first)
+                ids, lengths = encoder.encode([text or "" for text in _strings(rows["text"])])
                 ids = np.insert(ids, np.cumsum(lengths), end_id)
-                for n_tokens, *columns in _segments(doc_ids[rows], ids, lengths + 1):
+                for n_tokens, *columns in _segments(rows["doc_id"].to_pylist(), ids, lengths + 1):
                     yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (part, number, n_tokens, *columns)))], schema)
                     number += 1
 
