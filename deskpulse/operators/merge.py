@@ -44,30 +44,32 @@ def upsert_facts(target: DataFrame, source: DataFrame, keep_unmatched: bool = Tr
     return kept.select(*cols).unionByName(updated.select(*cols))
 
 
-def winning_snapshots(target: DataFrame, winners: DataFrame) -> DataFrame:
-    """The winners that would change ``target``: new keys, or a stored ``seq``
-    that is NULL or lower.  A replayed batch yields no rows."""
+def changed_facts(target: DataFrame, winners: DataFrame) -> DataFrame:
+    """The stream winners that replace or extend ``target``, with the row they replace as ``old``.
+
+    A winner counts when its key is new or the stored ``seq`` is NULL or lower,
+    so a replayed batch gives no rows.  It keeps the stored ``metric_id``.
+    ``winners`` holds the 14 fact columns plus ``seq``, one row per key.
+    """
     keys = ["agent_id", "date_id"]
-    stored = target.select(*keys, F.col("seq").alias("stored_seq"))
-    return (winners.join(stored, keys, "left")
-            .where(F.col("stored_seq").isNull() | (F.col("seq") > F.col("stored_seq")))
-            .drop("stored_seq"))
+    stored = target.select(*keys, F.struct("metric_id", *FACT_COLUMNS, "seq").alias("old"))
+    return (winners.join(stored, keys, "left").where("old.seq IS NULL OR seq > old.seq")
+            .select(F.coalesce("old.metric_id", generated_id(F.col("agent_id"), F.col("date_id"))).alias("metric_id"), *FACT_COLUMNS, "seq", "old"))
 
 
-def apply_snapshots(target: DataFrame, winners: DataFrame) -> DataFrame:
-    """Apply stream winners: a winner replaces the stored row when the key is
-    new or the stored ``seq`` is NULL or lower; otherwise the stored row stays.
+def with_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """``target`` with the newest row of each changed key.
 
-    ``winners`` holds the 14 fact columns plus ``seq``, one row per key.
+    The row with the highest ``seq`` counts, and the stored one if they are
+    equal.  Only changed keys are compared, so while they are few the table is
+    not shuffled.
     """
-    keys = ["agent_id", "date_id"]
-    stored = target.select(*keys, "metric_id", F.col("seq").alias("stored_seq"))
-    joined = winners.join(stored, keys, "left")
-    wins = joined.where(F.col("stored_seq").isNull() | (F.col("seq") > F.col("stored_seq")))
-    updated = wins.withColumn("metric_id", F.coalesce("metric_id", generated_id(F.col("agent_id"), F.col("date_id"))))
-    kept = target.join(wins.select(*keys), keys, "left_anti")
-    cols = ["metric_id"] + FACT_COLUMNS + ["seq"]
-    return kept.select(*cols).unionByName(updated.select(*cols))
+    keys, columns = ["agent_id", "date_id"], ["metric_id", *FACT_COLUMNS, "seq"]
+    changed = changes.select(*keys).distinct()
+    rows = (target.join(changed, keys, "left_semi").select(*columns, F.lit(True).alias("stored"))
+            .unionByName(changes.select(*columns, F.lit(False).alias("stored"))))
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.struct("seq", "stored")).alias("row")).select("row.*")
+    return target.join(changed, keys, "left_anti").select(*columns).unionByName(newest)
 
 
 def merge_rollup(target: DataFrame, source: DataFrame, keep_unmatched: bool = True) -> DataFrame:

@@ -26,7 +26,7 @@ from deskpulse.operators import risk as rk
 from deskpulse.operators import runlog as rl
 from deskpulse.operators.constraints import check_constraints
 from deskpulse.operators.reconcile import reconcile_facts
-from deskpulse.operators.rollups import ROLLUP_COLUMNS, kpis_long, team_daily_rollup
+from deskpulse.operators.rollups import ROLLUP_COLUMNS, kpis_long, rollup_from_parts, team_daily_rollup
 from deskpulse.plans import loads, models
 from deskpulse.schemas import FACT_COLUMNS, FACT_KPIS, TABLE_SCHEMAS
 from deskpulse.session import new_work_dir, shared_dir
@@ -496,7 +496,4 @@ def stream_facts(spark, tables_dir) -> DataFrame:
 
 def stream_team_daily(spark, tables_dir) -> DataFrame:
     """Team rollups of the days the stream touched, after the stream."""
-    wh = _run_stream(spark, tables_dir, rollups=True)
-    touched = ev.valid_events(_decoded(spark, tables_dir)).select("date_id").distinct()
-    facts = wh.read("daily_facts").join(F.broadcast(touched), "date_id", "left_semi")
-    return team_daily_rollup(facts)
+    return rollup_from_parts(_run_stream(spark, tables_dir, rollups=True).read("team_day_parts"))

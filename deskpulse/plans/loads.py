@@ -59,6 +59,13 @@ def add_missing_dates(wh: Warehouse, days: list[dt.date]) -> int:
     return len(days)
 
 
+def store_facts(wh: Warehouse, facts: DataFrame, days: list[int], empty_days: list[int] | None = None) -> None:
+    """Replace the facts of ``days``.  What their rollups add up from is emptied first; the stream then counts it anew."""
+    if wh.exists("team_day_parts"):
+        wh.replace_partitions("team_day_parts", wh.spark.createDataFrame([], TABLE_SCHEMAS["team_day_parts"]), days, reads_target=False)
+    wh.replace_partitions("daily_facts", facts, empty_days)
+
+
 @contextmanager
 def _assessed_once(wh: Warehouse, lines: DataFrame) -> Iterator[DataFrame]:
     """Validate once and keep the result for the block, so quarantine, merge
@@ -114,10 +121,12 @@ def _run(wh: Warehouse, landing: DataFrame, days: list[dt.date], *, replace: boo
                 if loaded:
                     keys = [key_of(d) for d in loaded]
                     add_missing_dates(wh, loaded)
+                    if replace:
+                        wh.fold_changes()  # a streamed fact without a line must not come back
                     stored = wh.read("daily_facts").where(F.col("date_id").isin(keys))
                     merged = upsert_facts(stored, valid, keep_unmatched=not replace)
                     empty = [key_of(d) for d in loaded if d not in with_rows] if replace else None
-                    wh.replace_partitions("daily_facts", merged, empty)
+                    store_facts(wh, merged, keys, empty)
                     facts_now = wh.read("daily_facts").where(F.col("date_id").isin(keys))
                     rollup = team_daily_rollup(facts_now)
                     stored_td = wh.read("team_daily").where(F.col("date_id").isin(keys))
@@ -199,6 +208,7 @@ def run_backfill(wh: Warehouse, landing: DataFrame, start, days: int, reset: boo
     """
     span = day_range(start, days)
     if reset:
+        wh.fold_changes()
         wh.overwrite("daily_facts", wh.spark.createDataFrame([], TABLE_SCHEMAS["daily_facts"]))
         wh.overwrite("team_daily", wh.spark.createDataFrame([], TABLE_SCHEMAS["team_daily"]))
     result = _run(wh, landing, span, replace=True, skip_missing=True,
@@ -232,7 +242,7 @@ def run_append_facts(wh: Warehouse, landing: DataFrame, day) -> DataFrame:
     add_missing_dates(wh, [d])
     rows = source.select(generated_id(F.col("agent_id"), F.col("date_id")).alias("metric_id"),
                          *FACT_COLUMNS, F.lit(None).cast("bigint").alias("seq"))
-    wh.append("daily_facts", rows)
+    store_facts(wh, wh.read("daily_facts").where(F.col("date_id") == key).unionByName(rows), [key])
     return (wh.read("daily_facts").where(F.col("date_id") == key)
             .join(source.select("agent_id", "date_id"), ["agent_id", "date_id"], "left_semi")
             .select(*FACT_COLUMNS, "seq"))
@@ -250,5 +260,5 @@ def run_upsert(wh: Warehouse, landing: DataFrame) -> DataFrame:
         source = valid_landing_facts(assessed)
         keys = sorted(r[0] for r in source.select("date_id").distinct().collect())
         stored = wh.read("daily_facts").where(F.col("date_id").isin(keys))
-        wh.replace_partitions("daily_facts", upsert_facts(stored, source))
+        store_facts(wh, upsert_facts(stored, source), keys)
     return wh.read("daily_facts")

@@ -6,6 +6,10 @@ one day prune every other partition.  Every write that could read its own
 target goes through a staging folder first: Spark cannot overwrite a path it
 is reading from, and the staged copy also cuts the lineage of long jobs.
 
+Streamed facts go to ``fact_changes`` first, which batches only add to; reading
+``daily_facts`` picks each key's newest row.  Writing a day's facts folds its
+changes in.
+
 Parquet has no MERGE, keys or transactions.  Writes assume one writer per
 table; each job is written so that rerunning it gives the same tables.
 """
@@ -16,6 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from deskpulse.operators.merge import with_changes
 from deskpulse.schemas import PARTITION_COLUMNS, TABLE_SCHEMAS
 
 
@@ -86,8 +91,18 @@ class Warehouse:
             self._conform(name, self.base.read(name)).write.mode("overwrite").parquet(self._target(name))
 
     # -- reads -----------------------------------------------------------
-    def read(self, name: str) -> DataFrame:
-        """Read a table with its declared schema, columns in declared order."""
+    def read(self, name: str, without_batch: str | None = None) -> DataFrame:
+        """Read a table with its declared schema, columns in declared order.
+
+        Facts come with their changes, or with those of all batches but one.
+        """
+        stored = self._stored(name)
+        if name != "daily_facts" or not self._exists(self._changes_path()):
+            return stored
+        changes = self.changes()
+        return with_changes(stored, changes if without_batch is None else changes.where(F.col("batch") != without_batch))
+
+    def _stored(self, name: str) -> DataFrame:
         schema = TABLE_SCHEMAS[name]
         layered = self._layered(name)
         keys = self._own_keys(name) if layered else []
@@ -109,6 +124,33 @@ class Warehouse:
         return ({(f.name, f.dataType.simpleString()) for f in stored if f.name != part}
                 == {(f.name, f.dataType.simpleString()) for f in TABLE_SCHEMAS[name] if f.name != part})
 
+    # -- streamed facts ----------------------------------------------------
+    def _changes_path(self) -> str:
+        """The folder that batches add to; those before it are folded in and no longer read."""
+        fs, p = self._fs_path(f"{self.root}/fact_changes/*/_folded")
+        return f"{self.root}/fact_changes/{len(fs.globStatus(p) or [])}"
+
+    def changes(self) -> DataFrame:
+        """The streamed facts that aren't folded in yet."""
+        schema, path = TABLE_SCHEMAS["fact_changes"], self._changes_path()
+        return self.spark.read.schema(schema).parquet(path) if self._exists(path) else self.spark.createDataFrame([], schema)
+
+    def put_changes(self, df: DataFrame, batch: str) -> None:
+        """Add a batch's facts; the same batch again replaces them."""
+        rows = self._conform("fact_changes", df.withColumn("batch", F.lit(batch)))
+        (rows.hint("rebalance").write.partitionBy("batch").mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(self._changes_path()))
+
+    def fold_changes(self) -> None:
+        """Write the changed days' facts anew with their changes.  A stop midway does no harm: equal rows count once."""
+        if not self._exists(self._changes_path()):
+            return
+        days = [r[0] for r in self.changes().select("date_id").distinct().collect()]
+        if days:
+            self.replace_partitions("daily_facts", self.read("daily_facts").where(F.col("date_id").isin(days)))
+        fs, p = self._fs_path(self._changes_path() + "/_folded")
+        fs.create(p, True).close()
+
     # -- writes ----------------------------------------------------------
     def _writer(self, name: str, df: DataFrame):
         """Writer for a table.  Day-partitioned tables are rebalanced on the

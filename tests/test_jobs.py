@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.operators import quality as q
+from deskpulse.operators.rollups import rollup_from_parts, team_daily_rollup
 from deskpulse.plans import loads
 from deskpulse.schemas import FACT_COLUMNS, TABLE_SCHEMAS
 from deskpulse.sources.landing import read_landing_csv, write_landing_files
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.streaming import events as ev
-from deskpulse.streaming.ingest import read_event_stream, start_fact_stream
+from deskpulse.streaming.ingest import apply_event_batch, read_event_stream, start_fact_stream
 
 FOLDERS = {1: "call", 3: "chat", 5: "email", 7: "issue_resolution"}
 AS_OF = dt.datetime(2025, 6, 1, 2, 0)
@@ -154,7 +155,6 @@ def test_stream_replay_and_correction_equal_batch(spark, sf0001, scratch):
     start_fact_stream(wh, read_event_stream(spark, src), ckpt).awaitTermination()   # restart
 
     batch_wh = Warehouse(spark, os.path.join(scratch, "wh_batch"), base=sf0001)
-    from deskpulse.streaming.ingest import apply_event_batch
     apply_event_batch(batch_wh, spark.createDataFrame(batch2, schema), 0)
     assert sorted(map(tuple, wh.read("daily_facts").collect())) == \
         sorted(map(tuple, batch_wh.read("daily_facts").collect()))
@@ -167,6 +167,43 @@ def test_stream_replay_and_correction_equal_batch(spark, sf0001, scratch):
     assert wh.read("event_quarantine").count() >= 1
 
 
+def test_late_corrections_rewrite_no_stored_fact(spark, sf0001, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    for name in ("dim_agents", "dim_teams", "dim_channels", "dim_date", "daily_facts", "team_daily"):
+        rows = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        wh.overwrite(name, rows.where("date_id BETWEEN 20250101 AND 20250104") if name in ("daily_facts", "team_daily") else rows)
+
+    def stored():
+        return {os.path.join(d, n): os.path.getmtime(os.path.join(d, n)) for d, _, names in os.walk(f"{wh.root}/daily_facts") for n in names}
+
+    def rollups():
+        days = [r[0] for r in wh.read("team_day_parts").select("date_id").distinct().collect()]
+        added = rollup_from_parts(wh.read("team_day_parts"))
+        counted = team_daily_rollup(wh.read("daily_facts").where(F.col("date_id").isin(days)))
+        merged = wh.read("team_daily").where(F.col("date_id").isin(days)).select(*counted.columns)
+        assert sorted(map(tuple, added.collect()), key=str) == sorted(map(tuple, counted.collect()), key=str)
+        assert added.exceptAll(merged).isEmpty()
+
+    # One made-up correction a day; it moves the agent to another team.
+    facts = wh.read("daily_facts").groupBy("date_id").agg(F.min("agent_id").alias("agent_id")).collect()
+    files = stored()
+    for number, seq in enumerate((5, 4, 9)):
+        sent = [_event(0, 100 * number + i, {"agent_id": r.agent_id, "team_id": 2 + number, "channel_id": 1, "date_id": r.date_id, "items_handled": seq,
+                                             "resolution_rate": 0.5, "csat_score": 4, "seq": seq}, dt.datetime(2025, 4, 2)) for i, r in enumerate(facts)]
+        batch = spark.createDataFrame(sent, TABLE_SCHEMAS["metric_events"])
+        apply_event_batch(wh, batch, number)
+        apply_event_batch(wh, batch, number)                     # as after a stop before it was recorded
+        rollups()
+    assert stored() == files
+    streamed = sorted(map(tuple, wh.read("daily_facts").collect()), key=str)
+    assert {r.items_handled for r in wh.read("daily_facts").where("seq = 9").collect()} == {9}
+    wh.fold_changes()
+    assert wh.changes().isEmpty() and stored() != files
+    assert sorted(map(tuple, wh.read("daily_facts").collect()), key=str) == streamed
+    apply_event_batch(wh, batch, 4)
+    rollups()
+
+
 def test_event_decoding_reasons(spark, sf0001):
     a1 = agents_of(spark, sf0001)[0]
     t0 = dt.datetime(2025, 4, 2, 8, 0)
