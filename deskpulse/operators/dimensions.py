@@ -43,7 +43,7 @@ def covering_date_dimension(*keyed: DataFrame) -> DataFrame:
 def missing_dates(dim_date: DataFrame, dates: DataFrame, column: str = "d") -> DataFrame:
     """Calendar rows for dates in ``dates`` that ``dim_date`` lacks."""
     needed = calendar_for(dates, column)
-    return needed.join(F.broadcast(dim_date.select("date_id")), "date_id", "left_anti")
+    return needed.join(F.broadcast(dim_date.select("date_id")), "date_id", "left_anti").select(*DIM_DATE_COLUMNS)
 
 
 def extend_date_dimension(dim_date: DataFrame, dates: DataFrame, column: str = "d") -> DataFrame:

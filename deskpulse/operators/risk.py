@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
@@ -73,18 +73,20 @@ def impute_global_medians(facts: DataFrame, columns: list[str] = FACT_KPIS,
     return facts.select(*others, *filled)
 
 
-def standardize_global(df: DataFrame, columns: list[str] = FACT_KPIS, like: DataFrame | None = None) -> DataFrame:
+def global_statistics(df: DataFrame, columns: list[str] = FACT_KPIS) -> dict[str, tuple[float | None, float | None]]:
+    """Each column's mean and population deviation over the whole table."""
+    row = df.agg(*[f(c).alias(f"{f.__name__}__{c}") for c in columns for f in (F.avg, F.stddev_pop)]).first()
+    return {c: (row[f"avg__{c}"], row[f"stddev_pop__{c}"]) for c in columns}
+
+
+def standardize_global(df: DataFrame, columns: list[str] = FACT_KPIS,
+                       statistics: dict[str, tuple[float | None, float | None]] | None = None) -> DataFrame:
     """Z-score each column over the whole table (population deviation; constant -> 0).
 
-    With ``like``, means and deviations are those of that table.
+    ``statistics`` are means and deviations to use instead of the table's own.
     """
-    aggs = []
-    for c in columns:
-        aggs += [F.avg(c).alias(f"m__{c}"), F.stddev_pop(c).alias(f"s__{c}")]
-    stats = (df if like is None else like).agg(*aggs).first()
     out = []
-    for c in columns:
-        m, s = stats[f"m__{c}"], stats[f"s__{c}"]
+    for c, (m, s) in (statistics or global_statistics(df, columns)).items():
         if m is None or not s:
             out.append(F.when(F.col(c).isNotNull(), F.lit(0.0)).alias(c))
         else:
@@ -233,13 +235,44 @@ def model_quality(facts: DataFrame, days: int = 7, trees: int = 100, max_depth:
     medians = global_medians(earlier)
     filled = impute_global_medians(earlier, medians=medians)
     model = fit_risk_forest(standardize_global(filled), trees=trees, max_depth=max_depth, seed=seed)
-    scored = model.score(standardize_global(impute_global_medians(held_out, medians=medians), like=filled))
+    scored = model.score(standardize_global(impute_global_medians(held_out, medians=medians), statistics=global_statistics(filled)))
     at_risk = F.col("risk_label") == 1
     return scored.groupBy("channel_id").agg(
         F.count("*").alias("facts"), F.count_if(at_risk).alias("labelled"), F.count_if("flag").alias("flagged"),
         F.count_if(at_risk & F.col("flag")).alias("hits"), F.avg((at_risk == F.col("flag")).cast("double")).alias("agreement"))
 
 
+def store_risk_model(facts: DataFrame, path: str, trees: int = 100, max_depth: int = 30, seed: int = 42) -> None:
+    """Trains the forest on all ``facts`` and stores it at ``path``, with the medians, means and deviations that prepare its input."""
+    spark = facts.sparkSession
+    shared_dir(spark)
+    labelled = risk_labels(facts).select("agent_id", "date_id", "risk_label", *FACT_KPIS).checkpoint()
+    medians = global_medians(labelled)
+    filled = impute_global_medians(labelled, medians=medians)
+    statistics = global_statistics(filled)
+    fitted = fit_risk_forest(standardize_global(filled, statistics=statistics), trees=trees, max_depth=max_depth, seed=seed)
+    if fitted.model is not None:
+        fitted.model.save(f"{path}/forest")
+    constant = None if fitted.model is not None or labelled.isEmpty() else fitted.constant
+    rows = [(c, medians[c], *statistics[c], fitted.model is not None, constant) for c in FACT_KPIS]
+    spark.createDataFrame(rows, "kpi string, median double, mean double, deviation double, forest boolean, constant double").coalesce(1).write.parquet(f"{path}/preparation")
+
+
+def score_with_stored_model(facts: DataFrame, path: str) -> DataFrame:
+    """``(agent_id, date_id, probability, at_risk)`` of ``facts`` from the model at ``path`` alone.
+
+    A model trained on a single label gives that label; one without training
+    facts gives no rows.
+    """
+    rows = {r.kpi: r for r in facts.sparkSession.read.parquet(f"{path}/preparation").collect()}  # one row per KPI
+    any_row = rows[FACT_KPIS[0]]
+    model = RiskModel(RandomForestClassificationModel.load(f"{path}/forest") if any_row.forest else None, any_row.constant or 0.0, FACT_KPIS)
+    filled = impute_global_medians(facts.select("agent_id", "date_id", *FACT_KPIS), medians={c: rows[c].median for c in FACT_KPIS})
+    scored = model.score(standardize_global(filled, statistics={c: (rows[c].mean, rows[c].deviation) for c in FACT_KPIS}))
+    scored = scored.select("agent_id", "date_id", "probability", F.col("flag").alias("at_risk"))
+    return scored if any_row.forest or any_row.constant is not None else scored.limit(0)
+
+
 def feature_importance_table(spark, model: RiskModel) -> DataFrame:
     """One row per feature in model order: importance and whether it is the top one."""
     imp = model.importances()

@@ -13,33 +13,37 @@ RUN_LOG_COLUMNS = TABLE_SCHEMAS["run_log"].fieldNames()
 
 def normalized_status(status) -> F.Column:
     """Success, Failed or Skipped regardless of case and trailing spaces;
-    any other value as stored, trimmed."""
+    any other value as stored without trailing spaces."""
     key = F.lower(F.rtrim(status))
     return (F.when(key == "success", F.lit("Success"))
             .when(key == "failed", F.lit("Failed"))
             .when(key == "skipped", F.lit("Skipped"))
-            .otherwise(F.trim(status)))
+            .otherwise(F.rtrim(status)))
 
 
-def log_rows(spark: SparkSession, entries: list[dict], first_id: int) -> DataFrame:
+def log_id(started: dt.datetime, day: dt.date) -> int:
+    """The id of the log row of a run for a day: later runs have higher ones.
+
+    It is made from the run's start in microseconds and the day, so jobs that
+    run side by side need no shared counter.
+    """
+    micros = (started - dt.datetime(2020, 1, 1)) // dt.timedelta(microseconds=1)
+    return micros * 4096 + day.toordinal() % 4096
+
+
+def log_rows(spark: SparkSession, entries: list[dict], started: dt.datetime) -> DataFrame:
     """Run-log DataFrame for a handful of run records (one per job run or day)."""
     rows = []
-    for i, e in enumerate(entries):
-        rows.append((first_id + i, e["run_date"], e["pipeline_name"], e["status"],
+    for e in entries:
+        rows.append((log_id(started, e["run_date"]), e["run_date"], e["pipeline_name"], e["status"],
                      e.get("rows_loaded"), e.get("error_message"), e.get("duration_secs"),
                      e["logged_at"]))
     return spark.createDataFrame(rows, TABLE_SCHEMAS["run_log"])
 
 
-def next_log_id(log: DataFrame) -> int:
-    """The id after the largest one in the log (the log has one row per run)."""
-    top = log.agg(F.max("log_id")).first()[0]
-    return (top or 0) + 1
-
-
 def run_status_summary(log: DataFrame) -> DataFrame:
     """Per status: number of runs and the mean duration truncated to whole seconds."""
-    return (log.groupBy(normalized_status(F.col("status")).alias("status"))
+    return (log.groupBy(F.trim(normalized_status(F.col("status"))).alias("status"))
             .agg(F.count("*").alias("runs"),
                  F.sum("duration_secs").alias("_s"), F.count("duration_secs").alias("_n"))
             .select("status", F.col("runs").cast("bigint"),
@@ -70,3 +74,8 @@ def run_health(log: DataFrame) -> DataFrame:
 
 def now_ntz() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+def run_start() -> dt.datetime:
+    """The instant (UTC) that names a run in its log ids."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

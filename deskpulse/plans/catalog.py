@@ -50,7 +50,7 @@ def _t(spark, tables_dir) -> Tables:
     return Tables(spark, tables_dir)
 
 
-def scratch_warehouse(spark: SparkSession, tables_dir: str, names: list[str] | None = None) -> Warehouse:
+def scratch_warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
     """A new warehouse under the shared folder layered over ``tables_dir``.
 
     Jobs write to the new folder only, so the source folder is never changed.
@@ -85,7 +85,7 @@ def build_date_dimension(spark, tables_dir) -> DataFrame:
 
 def extend_date_dimension(spark, tables_dir) -> DataFrame:
     """The date dimension plus the landing days it lacks, written back."""
-    wh = scratch_warehouse(spark, tables_dir, ["dim_date"])
+    wh = scratch_warehouse(spark, tables_dir)
     needed = dims.landing_dates(_t(spark, tables_dir)["landing_rows"])
     wh.overwrite("dim_date", dims.extend_date_dimension(wh.read("dim_date"), needed))
     return wh.read("dim_date")
@@ -118,8 +118,9 @@ def _assessed(spark, tables_dir, lines=None) -> DataFrame:
 
 def validate_landing(spark, tables_dir) -> DataFrame:
     """Landing lines that break the fact schema, keys or file date, with their reasons."""
-    wh = scratch_warehouse(spark, tables_dir, ["landing_quarantine"])
-    loads.quarantine_lines(wh, _assessed(spark, tables_dir), [])
+    wh = scratch_warehouse(spark, tables_dir)
+    with loads.assessed_once(wh, _t(spark, tables_dir)["landing_rows"]) as assessed:
+        loads.quarantine_lines(wh, assessed, [])
     return wh.read("landing_quarantine").select("file_path", "line_no", "reasons")
 
 
@@ -199,24 +200,31 @@ def write_landing_files(spark, tables_dir) -> DataFrame:
 # ---------------------------------------------------------------- load jobs
 def daily_load(spark, tables_dir) -> DataFrame:
     """Load 2025-04-01's four channel files and return that day's team rollups."""
-    wh = scratch_warehouse(spark, tables_dir, loads.LOAD_TABLES)
+    wh = scratch_warehouse(spark, tables_dir)
     return loads.run_daily_load(wh, _t(spark, tables_dir)["landing_rows"], DAILY_LOAD_DAY).rollup
 
 
 def replay_daily_loads(spark, tables_dir) -> DataFrame:
     """Daily loads of 2025-03-18..2025-04-07; rollups of the days that loaded."""
-    wh = scratch_warehouse(spark, tables_dir, loads.LOAD_TABLES)
+    wh = scratch_warehouse(spark, tables_dir)
     return loads.run_replay(wh, _t(spark, tables_dir)["landing_rows"], LANDING_START,
                             LANDING_DAYS).rollup
 
 
 def backfill_range(spark, tables_dir) -> DataFrame:
     """Reload 2025-03-18..2025-04-07 from the landing lines; rollups of the range."""
-    wh = scratch_warehouse(spark, tables_dir, loads.LOAD_TABLES)
+    wh = scratch_warehouse(spark, tables_dir)
     return loads.run_backfill(wh, _t(spark, tables_dir)["landing_rows"], LANDING_START,
                               LANDING_DAYS).rollup
 
 
+def parallel_day_loads(spark, tables_dir) -> DataFrame:
+    """Seven landing days loaded at the same time; per day its log row and what the tables hold of it."""
+    wh = scratch_warehouse(spark, tables_dir)
+    run = loads.run_days_side_by_side(wh, _t(spark, tables_dir)["landing_rows"], DAILY_LOAD_DAY, 7)
+    return loads.loaded_days(wh, DAILY_LOAD_DAY, 7, run).select("run_date", "log_id", "status", "rows_loaded", "facts", "team_days")
+
+
 def check_table_constraints(spark, tables_dir) -> DataFrame:
     """Violations of each key, required column and text length in the stored tables."""
     return check_constraints(_t(spark, tables_dir))
@@ -236,7 +244,7 @@ def create_tables(spark, tables_dir) -> DataFrame:
 
 def nightly_refresh(spark, tables_dir) -> DataFrame:
     """Daily load, then anomalies, risk and forecast; one row per step."""
-    wh = scratch_warehouse(spark, tables_dir, loads.LOAD_TABLES)
+    wh = scratch_warehouse(spark, tables_dir)
     return models.nightly_refresh(wh, _t(spark, tables_dir)["landing_rows"], DAILY_LOAD_DAY,
                                   scored_date=SCORED_DATE)
 
@@ -270,7 +278,7 @@ def team_isolation_scores(spark, tables_dir) -> DataFrame:
 
 def kpi_anomalies(spark, tables_dir) -> DataFrame:
     """Anomaly scores and flags per team, day and KPI; replaces the anomaly table."""
-    wh = scratch_warehouse(spark, tables_dir, ["team_daily"])
+    wh = scratch_warehouse(spark, tables_dir)
     return models.run_anomaly_job(wh).rows
 
 
@@ -326,7 +334,7 @@ def standardize_risk_features(spark, tables_dir) -> DataFrame:
 
 def agent_risk(spark, tables_dir) -> DataFrame:
     """Per agent: mean risk probability, vote flag and top factor; replaces the risk table."""
-    wh = scratch_warehouse(spark, tables_dir, ["daily_facts"])
+    wh = scratch_warehouse(spark, tables_dir)
     return models.run_risk_job(wh, SCORED_DATE).rows
 
 
@@ -341,6 +349,16 @@ def agent_risk_model_quality(spark, tables_dir) -> DataFrame:
     return rk.model_quality(_t(spark, tables_dir)["daily_facts"])
 
 
+def score_new_days_risk(spark, tables_dir) -> DataFrame:
+    """Risk of the newly landed facts, from a model that was trained on the stored ones and saved."""
+    facts = _t(spark, tables_dir)["daily_facts"]
+    path = new_work_dir(spark, "risk-model")
+    rk.store_risk_model(facts, path)
+    last = F.broadcast(facts.agg(F.max("date_id").alias("last")))  # one row
+    landed = q.valid_landing_facts(_assessed(spark, tables_dir))
+    return rk.score_with_stored_model(landed.join(last, F.col("date_id") > F.col("last")), path)
+
+
 def at_risk_agents_report(spark, tables_dir) -> DataFrame:
     """Flagged agents with name, roster team and channel."""
     t = _t(spark, tables_dir)
@@ -371,7 +389,7 @@ def team_trend_fits(spark, tables_dir) -> DataFrame:
 
 def team_forecast(spark, tables_dir) -> DataFrame:
     """Seven-day forecasts with bands; replaces the prediction table."""
-    wh = scratch_warehouse(spark, tables_dir, ["team_daily", "dim_date", "dim_teams"])
+    wh = scratch_warehouse(spark, tables_dir)
     return models.run_forecast_job(wh).rows
 
 
@@ -456,7 +474,7 @@ def _decoded(spark, tables_dir) -> DataFrame:
 
 def stream_quarantine_events(spark, tables_dir) -> DataFrame:
     """Metric messages that cannot become fact rows, with reasons."""
-    wh = scratch_warehouse(spark, tables_dir, ["event_quarantine"])
+    wh = scratch_warehouse(spark, tables_dir)
     rejected = ev.quarantined(_decoded(spark, tables_dir)).withColumn("batch_id", F.lit(0).cast("bigint"))
     wh.replace_partitions("event_quarantine", rejected, reads_target=False)
     return wh.read("event_quarantine").select("topic_partition", "event_offset", "reasons")
@@ -481,8 +499,7 @@ def approx_active_agents_daily(spark, tables_dir) -> DataFrame:
 
 
 def _run_stream(spark, tables_dir, rollups: bool) -> Warehouse:
-    wh = scratch_warehouse(spark, tables_dir, ["dim_agents", "dim_teams", "dim_channels",
-                                               "dim_date", "daily_facts", "team_daily"])
+    wh = scratch_warehouse(spark, tables_dir)
     stream = read_event_table(spark, f"{tables_dir}/metric_events.parquet")
     query = start_fact_stream(wh, stream, f"{wh.root}/_checkpoints/metric_events", rollups=rollups)
     query.awaitTermination()

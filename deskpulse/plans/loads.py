@@ -13,29 +13,34 @@ few rows per day.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from deskpulse.functions.dates import day_range, key_of, to_date_value
 from deskpulse.functions.names import path_date
-from deskpulse.operators.dimensions import extend_date_dimension, missing_dates
+from deskpulse.operators.dimensions import missing_dates
 from deskpulse.operators.landing import landing_paths, lines_for_days
 from deskpulse.operators.merge import merge_rollup, upsert_facts
 from deskpulse.operators.quality import assess_landing, landing_violations, valid_landing_facts
 from deskpulse.operators.rollups import team_daily_rollup
-from deskpulse.operators.runlog import log_rows, next_log_id, now_ntz
+from deskpulse.operators.runlog import log_id, log_rows, now_ntz, run_start
 from deskpulse.schemas import CHANNEL_FOLDERS, FACT_COLUMNS, TABLE_SCHEMAS
 from deskpulse.session import shared_dir
-from deskpulse.sources.landing import read_landing_by_name
+from deskpulse.sources.landing import MISSING_FILE, header_line, read_landing_by_name
 from deskpulse.sources.warehouse import Warehouse
 
-LOAD_TABLES = ["dim_service_lines", "dim_channels", "dim_teams", "dim_agents", "dim_date",
-               "daily_facts", "team_daily", "run_log"]
+log = logging.getLogger("deskpulse.jobs")
+
+
+class StoppedError(RuntimeError):
+    """The job was stopped; nothing more is written, and the next start takes it up."""
 
 
 @dataclass
@@ -49,14 +54,11 @@ def add_missing_dates(wh: Warehouse, days: list[dt.date]) -> int:
     """Add calendar rows for ``days`` that ``dim_date`` lacks; returns how many."""
     if not days:
         return 0
-    spark = wh.spark
-    wanted = spark.createDataFrame([(d,) for d in days], "d date")
-    dim = wh.read("dim_date")
-    if missing_dates(dim, wanted).isEmpty():
-        return 0
-    extended = extend_date_dimension(dim, wanted)
-    wh.overwrite("dim_date", extended)
-    return len(days)
+    missing = missing_dates(wh.read("dim_date"), wh.spark.createDataFrame([(d,) for d in days], "d date")).collect()
+    if missing:
+        keys = [row["date_id"] for row in missing]
+        wh.add_rows_once("dim_date", wh.spark.createDataFrame(missing, TABLE_SCHEMAS["dim_date"]), f"days-{min(keys)}-{max(keys)}")
+    return len(missing)
 
 
 def store_facts(wh: Warehouse, facts: DataFrame, days: list[int], empty_days: list[int] | None = None) -> None:
@@ -67,7 +69,7 @@ def store_facts(wh: Warehouse, facts: DataFrame, days: list[int], empty_days: li
 
 
 @contextmanager
-def _assessed_once(wh: Warehouse, lines: DataFrame) -> Iterator[DataFrame]:
+def assessed_once(wh: Warehouse, lines: DataFrame) -> Iterator[DataFrame]:
     """Validate once and keep the result for the block, so quarantine, merge
     and counts all read the same materialised rows (and lineage stops here)."""
     assessed = assess_landing(lines, wh.read("dim_agents"), wh.read("dim_teams"),
@@ -89,16 +91,20 @@ def quarantine_lines(wh: Warehouse, assessed: DataFrame, days: list[dt.date]) ->
 
 def _run(wh: Warehouse, landing: DataFrame, days: list[dt.date], *, replace: bool,
          skip_missing: bool, pipeline_name: str, as_of: dt.datetime | None,
-         faults: dict[str, str] | None = None) -> LoadResult:
-    """``faults`` says which landing files can't be loaded and why; without it, files without lines are missing."""
-    spark = wh.spark
-    started = time.time()
+         faults: dict[str, str] | None = None, run: dt.datetime | None = None,
+         on_facts_stored: Callable[[], None] | None = None) -> LoadResult:
+    """``faults`` says which landing files can't be loaded and why; without it, files without lines are missing.
+
+    ``skip_missing`` leaves missing files out; other faults always fail their day.
+    ``run`` names the run in its log ids.
+    """
+    started, run = time.time(), run or run_start()
     logged_at = as_of or now_ntz()
     if faults is None:
         present = {r[0] for r in lines_for_days(landing, days).select("file_path").distinct().collect()}
-        faults = {p: "missing landing file" for p in landing_paths(days) if p not in present}
-    missing = {d: [f"{faults[p]}: {p}" for p in landing_paths([d]) if p in faults] for d in days}
-    run_days = days if skip_missing else [d for d in days if not missing[d]]
+        faults = {p: MISSING_FILE for p in landing_paths(days) if p not in present}
+    missing = {d: [f"{faults[p]}: {p}" for p in landing_paths([d]) if p in faults and not (skip_missing and faults[p] == MISSING_FILE)] for d in days}
+    run_days = [d for d in days if not missing[d]]
     statuses: dict[dt.date, str] = {}
     messages: dict[dt.date, str] = {}
     for d in days:
@@ -109,7 +115,7 @@ def _run(wh: Warehouse, landing: DataFrame, days: list[dt.date], *, replace: boo
     loaded: list[dt.date] = []
     try:
         if run_days:
-            with _assessed_once(wh, lines_for_days(landing, run_days)) as assessed:
+            with assessed_once(wh, lines_for_days(landing, run_days)) as assessed:
                 quarantine_lines(wh, assessed, run_days)
                 valid = valid_landing_facts(assessed)
                 counts = {r[0]: r[1] for r in valid.groupBy("date_id").count().collect()}
@@ -127,6 +133,8 @@ def _run(wh: Warehouse, landing: DataFrame, days: list[dt.date], *, replace: boo
                     merged = upsert_facts(stored, valid, keep_unmatched=not replace)
                     empty = [key_of(d) for d in loaded if d not in with_rows] if replace else None
                     store_facts(wh, merged, keys, empty)
+                    if on_facts_stored:
+                        on_facts_stored()
                     facts_now = wh.read("daily_facts").where(F.col("date_id").isin(keys))
                     rollup = team_daily_rollup(facts_now)
                     stored_td = wh.read("team_daily").where(F.col("date_id").isin(keys))
@@ -136,20 +144,22 @@ def _run(wh: Warehouse, landing: DataFrame, days: list[dt.date], *, replace: boo
                     team_rows = {r[0]: r[1] for r in rollup.groupBy("date_id").count().collect()}
                     for d in with_rows:
                         statuses[d] = "Success"
+    except StoppedError:
+        raise
     except Exception as exc:
         for d in run_days:
             if statuses.get(d) != "Failed":
                 statuses[d] = "Failed"
                 messages[d] = str(exc)
-        _log(wh, days, statuses, messages, team_rows, pipeline_name, logged_at, started)
+        _log(wh, days, statuses, messages, team_rows, pipeline_name, logged_at, started, run)
         raise
-    _log(wh, days, statuses, messages, team_rows, pipeline_name, logged_at, started)
+    _log(wh, days, statuses, messages, team_rows, pipeline_name, logged_at, started, run)
     ok_keys = [key_of(d) for d in days if statuses[d] == "Success"]
     out = team_daily_rollup(wh.read("daily_facts").where(F.col("date_id").isin(ok_keys)))
     return LoadResult(out, statuses, {d: team_rows.get(key_of(d), 0) for d in days})
 
 
-def _log(wh, days, statuses, messages, team_rows, pipeline_name, logged_at, started) -> None:
+def _log(wh, days, statuses, messages, team_rows, pipeline_name, logged_at, started, run) -> None:
     duration = int(time.time() - started)
     entries = []
     for d in days:
@@ -160,8 +170,7 @@ def _log(wh, days, statuses, messages, team_rows, pipeline_name, logged_at, star
             "error_message": messages.get(d) if status == "Failed" else None,
             "duration_secs": duration, "logged_at": logged_at,
         })
-    first = next_log_id(wh.read("run_log"))
-    wh.append("run_log", log_rows(wh.spark, entries, first))
+    wh.append("run_log", log_rows(wh.spark, entries, run))
 
 
 class MissingFileError(RuntimeError):
@@ -188,6 +197,56 @@ def run_replay(wh: Warehouse, landing: DataFrame, start, days: int,
                 pipeline_name="daily_load", as_of=as_of)
 
 
+def run_days_in_order(wh: Warehouse, landing: DataFrame, start, days: int, job: str, as_of: dt.datetime | None = None,
+                      on_facts_stored: Callable[[dt.date], None] | None = None) -> dt.datetime:
+    """Daily loads one after another, taken up again where a stop left them.
+
+    A day's log row is its last write and says that its facts and rollup agree.
+    After a stop, the next start of the same ``job`` loads the days without such
+    a row, the one that broke off included.  Returns the start that names the
+    run in its log ids.  ``on_facts_stored`` is called with a day between the
+    writes of its facts and its rollup.
+    """
+    run = dt.datetime.fromisoformat(wh.open_run(job, run_start().isoformat().replace(":", "")))
+    span = day_range(start, days)
+    finished = {r[0] for r in wh.read("run_log").where(F.col("log_id").isin([log_id(run, d) for d in span])).select("run_date").collect()}
+    for day in span:
+        if day not in finished:
+            _run(wh, landing, [day], replace=False, skip_missing=False, pipeline_name="daily_load", as_of=as_of, run=run,
+                 on_facts_stored=(lambda d=day: on_facts_stored(d)) if on_facts_stored else None)
+    wh.close_run(job, run.isoformat().replace(":", ""))
+    return run
+
+
+def run_days_side_by_side(wh: Warehouse, landing: DataFrame, start, days: int, as_of: dt.datetime | None = None) -> dt.datetime:
+    """Daily loads of several days at the same time, as after an outage.  A day that fails is logged and stops no other."""
+    run, span = run_start(), day_range(start, days)
+    for name in ("run_log", "dim_date"):
+        wh.own(name)
+
+    def load(day: dt.date) -> None:
+        try:
+            _run(wh, landing, [day], replace=False, skip_missing=False, pipeline_name="daily_load", as_of=as_of, run=run)
+        except Exception:
+            log.exception("the load of %s failed; see the run log", day)
+
+    with ThreadPoolExecutor(len(span)) as pool:
+        list(pool.map(load, span))
+    return run
+
+
+def loaded_days(wh: Warehouse, start, days: int, run: dt.datetime) -> DataFrame:
+    """Per day of a range: the run's log row, and the facts and team rollups that the tables hold."""
+    span = day_range(start, days)
+    rows = wh.spark.createDataFrame([(d, key_of(d), log_id(run, d)) for d in span], "run_date date, date_id bigint, log_id bigint")
+    logged = wh.read("run_log").groupBy("log_id").agg(F.count("*").alias("log_rows"), F.first("status").alias("status"), F.first("rows_loaded").alias("rows_loaded"))
+    rows = rows.join(logged, "log_id", "left").withColumn("log_rows", F.coalesce("log_rows", F.lit(0)))
+    for table, items, names in (("daily_facts", "items_handled", ("facts", "fact_items")), ("team_daily", "total_items_handled", ("team_days", "rollup_items"))):
+        held = wh.read(table).where(F.col("date_id").isin([key_of(d) for d in span])).groupBy("date_id").agg(F.count("*").alias(names[0]), F.sum(items).alias(names[1]))
+        rows = rows.join(held, "date_id", "left").withColumns({n: F.coalesce(n, F.lit(0)).cast("bigint") for n in names})
+    return rows
+
+
 def run_file_loads(wh: Warehouse, root: str, start, days: int, as_of: dt.datetime | None = None) -> LoadResult:
     """The daily load of every day of a range from its CSV files under ``root``.
 
@@ -199,6 +258,31 @@ def run_file_loads(wh: Warehouse, root: str, start, days: int, as_of: dt.datetim
     return _run(wh, lines, span, replace=False, skip_missing=False, pipeline_name="daily_load", as_of=as_of, faults=faults)
 
 
+def run_file_backfill(wh: Warehouse, root: str, start, days: int, as_of: dt.datetime | None = None) -> LoadResult:
+    """Reload a range from its CSV files under ``root``: each day's facts and rollups become exactly its valid lines.
+
+    Missing files are skipped.  A day with a file whose header lacks a fact
+    column is logged as failed and keeps its facts and rollups.
+    """
+    span = day_range(start, days)
+    lines, faults = read_landing_by_name(wh.spark, root, span)
+    return _run(wh, lines, span, replace=True, skip_missing=True, pipeline_name="backfill", as_of=as_of, faults=faults)
+
+
+def rejected_file_lines(spark: SparkSession, root: str, start, days: int, agents: DataFrame, teams: DataFrame, channels: DataFrame) -> DataFrame:
+    """``(file_path, line_number, reasons, line)`` for every line of the days' CSV files that a load would reject.
+
+    ``line`` is the text as it stands in the file, and its number counts from 1
+    with the header.  A header that lacks a fact column is the only line listed
+    of its file, as ``bad_header``.
+    """
+    lines, faults = read_landing_by_name(spark, root, day_range(start, days))
+    rejected = assess_landing(lines, agents, teams, channels).where(F.size("reasons") > 0)
+    headers = [(path, 1, ["bad_header"], header_line(spark, f"{root}/{path}")) for path, fault in faults.items() if fault != MISSING_FILE]
+    return rejected.select("file_path", F.col("line_no").alias("line_number"), "reasons", "line").unionByName(
+        spark.createDataFrame(headers, "file_path string, line_number bigint, reasons array<string>, line string"))
+
+
 def run_backfill(wh: Warehouse, landing: DataFrame, start, days: int, reset: bool = False,
                  as_of: dt.datetime | None = None) -> LoadResult:
     """Reload a range: each day's facts and rollups become exactly its valid lines.
@@ -254,7 +338,7 @@ def run_upsert(wh: Warehouse, landing: DataFrame) -> DataFrame:
     Invalid lines go to the quarantine; only the days the valid lines touch
     are read and rewritten.  Returns the fact table after the merge.
     """
-    with _assessed_once(wh, landing) as assessed:
+    with assessed_once(wh, landing) as assessed:
         days = [r[0] for r in landing.select(path_date(F.col("file_path"))).distinct().collect() if r[0] is not None]
         quarantine_lines(wh, assessed, days)
         source = valid_landing_facts(assessed)

@@ -95,8 +95,8 @@ def run_logged(wh: Warehouse, pipeline_name: str, run_date: dt.date, job, as_of=
     reports (``job`` returns an int or a JobResult), or Failed with the error
     message, which is then re-raised."""
     import time
-    from deskpulse.operators.runlog import log_rows, next_log_id
-    started = time.time()
+    from deskpulse.operators.runlog import log_rows, run_start
+    started, run = time.time(), run_start()
     try:
         result = job()
         rows = result if isinstance(result, int) else result.rows.count()
@@ -106,7 +106,7 @@ def run_logged(wh: Warehouse, pipeline_name: str, run_date: dt.date, job, as_of=
         result = exc
     entry.update(run_date=run_date, pipeline_name=pipeline_name, duration_secs=int(time.time() - started),
                  logged_at=as_of or now_ntz())
-    wh.append("run_log", log_rows(wh.spark, [entry], next_log_id(wh.read("run_log"))))
+    wh.append("run_log", log_rows(wh.spark, [entry], run))
     if isinstance(result, Exception):
         raise result
     return result

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,11 +55,6 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, kind: str) -> str:
-    """A fresh, uniquely named folder under the shared directory."""
+    """A new folder name under the shared directory; whoever writes there first makes it."""
     base = shared_dir(spark)
-    path = f"{base}/{kind}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base}/{kind}-{uuid.uuid4().hex[:12]}"

@@ -10,8 +10,9 @@ Streamed facts go to ``fact_changes`` first, which batches only add to; reading
 ``daily_facts`` picks each key's newest row.  Writing a day's facts folds its
 changes in.
 
-Parquet has no MERGE, keys or transactions.  Writes assume one writer per
-table; each job is written so that rerunning it gives the same tables.
+Parquet has no MERGE, keys or transactions.  Jobs may write different
+days, and append to other tables, at the same time; two jobs must not load the
+same day.  Rerunning a job gives the same tables.
 """
 
 from __future__ import annotations
@@ -85,7 +86,7 @@ class Warehouse:
         return (self.base is not None and name in PARTITION_COLUMNS and self.base.exists(name)
                 and not self._exists(f"{self._own_path(name)}/_whole"))
 
-    def _own_whole(self, name: str) -> None:
+    def own(self, name: str) -> None:
         """Copy an unpartitioned table from ``base`` before its first append."""
         if self.base is not None and not self._exists(self._own_path(name)) and self.base.exists(name):
             self._conform(name, self.base.read(name)).write.mode("overwrite").parquet(self._target(name))
@@ -151,6 +152,21 @@ class Warehouse:
         fs, p = self._fs_path(self._changes_path() + "/_folded")
         fs.create(p, True).close()
 
+    # -- runs that can be taken up again --------------------------------------
+    def open_run(self, job: str, started: str) -> str:
+        """When the job's unfinished run started; without one, a run begins at ``started``."""
+        fs, p = self._fs_path(f"{self.root}/_runs/{job}/*")
+        names = {status.getPath().getName() for status in fs.globStatus(p) or []}
+        unfinished = sorted(n for n in names if not n.endswith("_done") and n + "_done" not in names)
+        if unfinished:
+            return unfinished[-1]
+        fs.create(self._fs_path(f"{self.root}/_runs/{job}/{started}")[1], True).close()
+        return started
+
+    def close_run(self, job: str, started: str) -> None:
+        fs, p = self._fs_path(f"{self.root}/_runs/{job}/{started}_done")
+        fs.create(p, True).close()
+
     # -- writes ----------------------------------------------------------
     def _writer(self, name: str, df: DataFrame):
         """Writer for a table.  Day-partitioned tables are rebalanced on the
@@ -201,9 +217,30 @@ class Warehouse:
             kept = self.base.read(name).where(F.col(part).isin(days))
             self._writer(name, self._conform(name, kept)).mode("append").parquet(self._target(name))
         else:
-            self._own_whole(name)
+            self.own(name)
+            if name not in PARTITION_COLUMNS:
+                self._add_files(name, df)
+                return
         self._writer(name, self._conform(name, df)).mode("append").parquet(self._target(name))
 
+    def _add_files(self, name: str, df: DataFrame, file_name: str | None = None) -> None:
+        """Write files elsewhere and move them in, so that jobs can append to a table at the same time.
+
+        A ``file_name`` is for rows that several jobs may add: equal names are one file.
+        """
+        staged, staging = self._stage(name, self._conform(name, df.coalesce(1) if file_name else df))
+        fs, p = self._fs_path(self._target(name))
+        fs.mkdirs(p)
+        for status in fs.globStatus(self._fs_path(f"{staging}/part-*")[1]):
+            path = status.getPath()
+            fs.rename(path, self._fs_path(f"{self._target(name)}/{file_name or path.getName()}")[1])
+        self._drop_staging(staging)
+
+    def add_rows_once(self, name: str, rows: DataFrame, key: str) -> None:
+        """Add the few rows of a key; jobs that do so at the same time add them once."""
+        self.own(name)
+        self._add_files(name, rows, f"{key}.parquet")
+
     def replace_partitions(self, name: str, df: DataFrame, empty_keys: list | None = None,
                            reads_target: bool = True) -> None:
         """Replace the day partitions present in ``df``; empty ``empty_keys``.

@@ -196,10 +196,10 @@ SELECT team_id, CAST((SELECT a FROM anchor) + CAST(i AS INTEGER) AS DATE) AS pre
 FROM vals"""
 
 
-def _status(col: str) -> str:
+def _status(col: str, trim: str = "trim") -> str:
     k = f"lower(rtrim({col}))"
     return (f"CASE WHEN {k} = 'success' THEN 'Success' WHEN {k} = 'failed' THEN 'Failed' "
-            f"WHEN {k} = 'skipped' THEN 'Skipped' ELSE trim({col}) END")
+            f"WHEN {k} = 'skipped' THEN 'Skipped' ELSE {trim}({col}) END")
 
 
 def _load_rollup(days: list[str], require_all_files: bool, replace: bool) -> str:
@@ -439,10 +439,10 @@ FROM run_log GROUP BY 1"""
 QUERIES["recent_runs"] = """SELECT * FROM run_log ORDER BY logged_at DESC, log_id DESC LIMIT 20"""
 
 QUERIES["run_health"] = f"""SELECT run_date, count(*) AS runs,
-  count(*) FILTER (WHERE {_status('status')} = 'Success') AS successes,
-  count(*) FILTER (WHERE {_status('status')} = 'Failed') AS failures,
-  count(*) FILTER (WHERE {_status('status')} = 'Skipped') AS skipped,
-  arg_max({_status('status')}, log_id) AS last_status,
+  count(*) FILTER (WHERE {_status('status', 'rtrim')} = 'Success') AS successes,
+  count(*) FILTER (WHERE {_status('status', 'rtrim')} = 'Failed') AS failures,
+  count(*) FILTER (WHERE {_status('status', 'rtrim')} = 'Skipped') AS skipped,
+  arg_max({_status('status', 'rtrim')}, log_id) AS last_status,
   CAST(coalesce(SUM(rows_loaded), 0) AS BIGINT) AS total_rows_loaded
 FROM run_log GROUP BY run_date"""
 
