@@ -6,7 +6,9 @@ tags in it; a Gaussian filter smooths the densities along the page, and lines
 at or above the standard deviation of the smoothed values form the dense
 cluster.  Whatever container holds dense lines is content as a whole, so a
 short paragraph inside an article stays.  Navigation, forms, notices, adverts
-and reader comments are recognised by element or by class, id and role.
+and reader comments are recognised by element or by class, id and role.  These
+names also describe layouts and topics, so an article stays whatever it and the
+elements around it are called, unless they are comments, adverts or related ones.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ BOILERPLATE = frozenset("""ad ads advert adverts advertisement advertising banne
     contentinfo cookie cookies disclaimer disqus dialog footer form gdpr masthead menu modal nav navbar navigation newsletter notice
     overlay pagination popup promo promoted promotion related respond search share sharing sidebar signup social sponsor sponsored
     subscribe subscription toolbar widget""".split())
+#: First words of a class, id or role that mark articles other than the page's own.
+OTHERS = frozenset("ad ads advert advertisement comment comments disqus promo promoted related respond sponsor sponsored".split())
 _CHUNK = 1 << 16
 
 
@@ -38,14 +42,14 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
         self.parent: dict[int, int] = {0: 0}  # of each container; an article or main is its own root
-        self._open: list[tuple[str, bool, int]] = []
+        self._open: list[tuple[str, bool, bool, int]] = []  # tag, left out, left out with its articles, container
         self._depth: dict[str, int] = {}
         self._text: list[str] = []
         self._tags = 0
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            self.lines.append((text, self._tags, self._open[-1][2] if self._open else 0))
+            self.lines.append((text, self._tags, self._open[-1][3] if self._open else 0))
         self._text.clear()
         self._tags = 0
 
@@ -64,16 +68,22 @@ class _Lines(HTMLParser):
                 self._pop()  # closed by the next block
         if tag in VOID:
             return
-        inside = self._open[-1][2] if self._open else 0
-        named = {word for name, value in attrs if name in ("class", "id", "role") for word in re.split(r"[^a-z]+", (value or "").lower())}
+        _, left_out, closed, inside = self._open[-1] if self._open else ("", False, False, 0)
+        names = [name for key, value in attrs if key in ("class", "id", "role") for name in (value or "").lower().split()]
+        named = {word for name in names for word in re.split(r"[^a-z]+", name)}
         header = (tag == "header" or "header" in named) and not self._depth.get("article") and not self._depth.get("main")
         hidden = any(name == "hidden" or (name == "aria-hidden" and value == "true") for name, value in attrs)
-        drop = self._dropped() or tag in DROPPED or header or hidden or (tag not in ("html", "body", "main") and bool(named & BOILERPLATE))
+        other = tag not in ("html", "body", "main") and any(re.split(r"[^a-z]+", name)[0] in OTHERS for name in names)
+        closed = closed or hidden or other or (tag in DROPPED and tag != "form")
+        if tag in ("article", "main"):
+            drop = closed
+        else:
+            drop = left_out or closed or tag == "form" or header or (tag not in ("html", "body") and bool(named & BOILERPLATE))
         if drop or tag in CONTAINERS:
             if tag in CONTAINERS:
                 self.parent[len(self.parent)] = inside
                 inside = len(self.parent) - 1
-            self._open.append((tag, drop, inside))
+            self._open.append((tag, drop, closed, inside))
             self._depth[tag] = self._depth.get(tag, 0) + 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -118,7 +128,10 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
-    """``(page_id, url, text, n_chars)`` for every row of ``pages(page_id, url, html)``; NULL html gives an empty text."""
+    """``(page_id, url, text, n_chars)`` for every row of ``pages(page_id, url, html)``; NULL html gives an empty text.
+
+    A repeated row gives its text again, and an empty table none.
+    """
     def extracted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [main_text(html, sigma) for html in batch["html"]]

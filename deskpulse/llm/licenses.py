@@ -33,7 +33,13 @@ NOTICES = {
     "MIT": ("Released under the MIT License.",
             "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    "BSD-3-Clause": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",),
+    "BSD-3-Clause": ("may be used to endorse or promote products derived from this software without specific prior written permission",),
+    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",),
+    "LGPL-2.1": ("it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License",),
+    "AGPL-3.0": ("it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",),
+    "Unlicense": ("This is free and unencumbered software released into the public domain.",),
+    "CC0-1.0": ("To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",),
     "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",
                 "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
     "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",
@@ -45,6 +51,9 @@ NOTICES = {
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
 }
 
+#: Families, named where a text holds only what their members share, with the members that add a clause.
+FAMILIES = {"BSD": "BSD-3-Clause"}
+
 
 def _shingled(texts: DataFrame, short: Sequence[int], *keep: str) -> DataFrame:
     """The columns ``keep`` with ``_shingles``, the hashes of the text's shingles in order, without case and punctuation.
@@ -72,6 +81,10 @@ def _bands() -> Column:
                   ).otherwise(F.col("_shingles"))
 
 
+def _without(found: Column, when: Column, name: str) -> Column:
+    return F.filter(found, lambda x: (x["license"] != name) | ~when)
+
+
 def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, containment: float = 0.8) -> DataFrame:
     """``(doc_id, license, contained)`` for each licence of which ``docs(doc_id, text)`` hold a notice.
 
@@ -116,5 +129,8 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICE
     # Equal licences of a text stay together, as its notices come from one row.
     best = F.transform(F.array_distinct(F.transform("_found", lambda x: x["license"])), lambda name: F.struct(
         name.alias("license"), F.array_max(F.transform(F.filter("_found", lambda x: x["license"] == name), lambda x: x["contained"])).alias("contained")))
+    names = F.transform("_found", lambda x: x["license"])
+    for family, member in FAMILIES.items():
+        best = _without(best, F.array_contains(names, member), family)
     found = banded.select("doc_id", F.when(retrieved, F.filter(compared, lambda x: x["contained"] >= containment)).alias("_found"))
     return found.select("doc_id", own.alias("_found")).select("doc_id", F.inline_outer(best)).where("license IS NOT NULL")

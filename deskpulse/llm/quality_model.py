@@ -25,6 +25,8 @@ SIZE = 1 << 12
 _CACHE = 200_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile(r"\d+")
+LONGEST = 64
+_PIECE = re.compile(".{1,8}")
 _RUN = re.compile(r"([^\w\s])\1+")
 AGAIN = "<again>"
 
@@ -35,13 +37,18 @@ class Shapes(dict):
     def __missing__(self, word: str) -> str:
         if len(self) >= _CACHE:
             self.clear()
-        letters = _LETTERS.sub(lambda m: "x" if m[0].islower() else "X" if len(m[0]) > 1 and m[0].isupper() else "Xx", word[:64])
-        self[word] = out = _RUN.sub(r"\1\1", _DIGITS.sub("9", letters))[:8]
+        letters = _LETTERS.sub(lambda m: "x" if m[0].islower() else "X" if len(m[0]) > 1 and m[0].isupper() else "Xx", word)
+        self[word] = out = _RUN.sub(r"\1\1", _DIGITS.sub("9", letters))
         return out
 
     def of(self, text: str | None) -> tuple[int, Counter]:
-        """The number of words and how often each shape occurs; words equal to the one before count once more."""
+        """The number of words and how often each shape occurs; words equal to the one before count once more.
+
+        Scripts without spaces have no such words: what is longer than any word counts in pieces.
+        """
         words = (text or "").split()
+        if len(max(words, key=len, default="")) > LONGEST:
+            words = [part for word in words for part in (_PIECE.findall(word) if len(word) > LONGEST else [word])]
         counts = Counter(map(self.__getitem__, words))
         counts[AGAIN] = sum(map(eq, words, words[1:]))
         return len(words), counts
@@ -56,7 +63,7 @@ LABELLERS = (
     (lambda shape: shape == AGAIN, 0.25, 0.05),
     (lambda shape: "9" in shape, 0.5, 0.1),
 )
-_SENTENCE_END = re.compile(r"[xX9][\"')]*[.!?;:,…]$")
+_SENTENCE_END = re.compile(r"[xX9][\"')]*[.!?;:,…。，、！？；：]$")
 
 
 def votes(n: int, counts: Counter) -> list[int]:

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, functions as F
 from deskpulse.llm.label_model import LinearModel, fit_linear, posterior, sigmoid
 
 SIZE = 1 << 20
-MAX_VOTERS = 400
 _WORD = re.compile(r"[^\W\d_]+")
 _CACHE = 200_000
 #: Patterns that vote toxic: their names are hashed like terms.
@@ -71,7 +70,7 @@ def _unlike(features: list[np.ndarray]) -> list[int]:
 
 
 def _distinct_terms(ranked: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
-    """The terms without those that nearly always come with a more frequent one, such as a word with its stem."""
+    """All terms without those that nearly always come with a more frequent one, such as a word with its stem."""
     place = np.full(SIZE, -1)
     place[ranked] = np.arange(len(ranked))
     texts: list[set[int]] = [set() for _ in ranked]
@@ -80,7 +79,7 @@ def _distinct_terms(ranked: np.ndarray, features: list[np.ndarray]) -> np.ndarra
             texts[at].add(text)
     chosen: list[int] = []
     for at, own in enumerate(texts):
-        if len(chosen) < MAX_VOTERS and all(len(own & texts[other]) < 0.9 * len(own) for other in chosen):
+        if all(len(own & texts[other]) < 0.9 * len(own) for other in chosen):
             chosen.append(at)
     return ranked[chosen]
 
@@ -89,8 +88,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000)
     """A classifier from ``docs(doc_id, text)`` and ``labels(doc_id, toxic)``.
 
     It is fitted on at most ``sample_rows`` labelled rows, chosen by a hash of
-    the id; NULL labels and ids are left out.  Without toxic texts in the
-    sample it scores everything 0.
+    the id; NULL labels and ids are left out, and a repeated row counts again.
+    Without toxic texts in the sample, as in an empty table, it scores everything 0.
     """
     chosen = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
 
@@ -101,16 +100,26 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 8000)
 
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .mapInPandas(read, "toxic int, features array<int>").toPandas())
-    rows = rows.loc[_unlike([np.asarray(f, np.int64) for f in rows["features"]])]
-    toxic = rows["toxic"].to_numpy(int)
+    if not rows["toxic"].any():
+        return LinearModel(np.zeros(SIZE), -40.0)
+    return fit_lexicon([np.asarray(f, np.int64) for f in rows["features"]], rows["toxic"].to_numpy(int))
+
+
+def fit_lexicon(features: list[np.ndarray], toxic: np.ndarray, min_precision: float = 0.85, certainty: float = 0.7) -> LinearModel:
+    """The classifier from each text's features and label; some are toxic.
+
+    A term enters the lexicon if at least ``min_precision`` of its texts are
+    toxic, and more of them than chance explains by ``certainty``.
+    """
+    unlike = _unlike(features)
+    features, toxic = [features[i] for i in unlike], toxic[unlike]
     if not toxic.any():
         return LinearModel(np.zeros(SIZE), -40.0)
-    features = [np.asarray(f, np.int64) for f in rows["features"]]
     hits, all_ = (np.bincount(np.concatenate(some), minlength=SIZE) for some in ([f for f, t in zip(features, toxic) if t], features))
     precision = hits / (all_ + 1)
     # So many hits that not one of all the hashed terms is expected to have them by chance.
     surprise = hits * np.log(np.maximum(precision, 1e-9) / toxic.mean())
-    lexicon = np.flatnonzero((precision >= 0.85) & (surprise > 1.3 * np.log(SIZE)))
+    lexicon = np.flatnonzero((precision >= min_precision) & (surprise > certainty * np.log(SIZE)))
     lexicon = _distinct_terms(lexicon[np.argsort(-hits[lexicon], kind="stable")], features)
     voters = np.concatenate([lexicon, [_hash(name) for name in PATTERNS]]).astype(np.int64)
     place = np.full(SIZE, -1)

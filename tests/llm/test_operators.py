@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from deskpulse.llm.components import connected_components
 from deskpulse.llm.decontamination import find_leaks
-from deskpulse.llm.html_text import extract_main_text
+from deskpulse.llm.html_text import extract_main_text, main_text
 from deskpulse.llm.licenses import find_licenses
 from deskpulse.llm.near_duplicates import near_duplicate_groups
-from deskpulse.llm.quality_model import keep_good, learn_quality
+from deskpulse.llm.quality_model import Shapes, keep_good, learn_quality, votes
 from deskpulse.llm.quality_rules import judge_quality, text_statistics
 from deskpulse.llm.queries import document_toxicity
 from deskpulse.llm.sharding import shard_rows
+from deskpulse.llm.toxicity import learn_toxicity, score_toxicity
 from deskpulse.llm.url_rules import Rule, judge_urls
 
 LONG = " ".join(f"w{i % 977}x{i}" for i in range(30_000))
@@ -82,6 +83,17 @@ def test_short_license_notices(spark):
     assert [tuple(r) for r in find_licenses(rows, {"WTFPL": ["WTFPL"], "none": ["..."]}).collect()] == [(4, "WTFPL", 1.0)]
 
 
+def test_licenses_with_shared_text_are_told_apart(spark):
+    shared = "Redistribution and use in source and binary forms, with or without modification,\nare permitted provided that the following conditions are met:\n1. Keep it."
+    third = " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from\nthis software without specific prior written permission."
+    gnu = "under the terms of the GNU {} as published by the Free Software Foundation, either version 3 of the License, or later"
+    texts = {"BSD": shared, "BSD-3-Clause": shared + third, "AGPL-3.0": "change it " + gnu.format("Affero General Public License"), "GPL-3.0": "change it " + gnu.format("General Public License"),
+             "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that"}
+    rows = spark.createDataFrame(list(enumerate(texts.values())), "doc_id bigint, text string")
+    assert sorted((r.doc_id, r.license) for r in find_licenses(rows).collect()) == list(enumerate(texts))
+    assert find_licenses(rows.where("false")).count() == 0
+
+
 def test_shards(odd):
     rows = shard_rows(odd, 3).collect()
     assert sorted(Counter(r.shard for r in rows).values()) == [2, 2, 3]
@@ -105,10 +117,43 @@ def test_quality_classifier_keeps_columns_and_good_texts(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, _ in good}
 
 
-def test_toxicity_on_held_out_documents(spark, sf0001, sf001):
-    labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
-    rows = [r for r in document_toxicity(spark, sf001).collect() if r.held_out and r.doc_id in labels]
-    assert sum(r.predicted == labels[r.doc_id] for r in rows) >= 0.9 * len(rows)
+def test_texts_without_spaces_are_judged_whole():
+    clean = "今天的天气很好，我们去公园散步。" * 40
+    damaged = clean[:100] + "$$$###%%%" * 60  # made up
+    (n, counts), (m, found) = (Shapes().of(text) for text in (clean, damaged))
+    assert 1 not in votes(n, counts) and 1 in votes(m, found)
+
+
+def test_toxicity_of_odd_tables(spark, odd):
+    labels = spark.createDataFrame([(1, 1), (2, 0), (None, 1), (3, None)], "doc_id bigint, toxic int")
+    for docs, known in ((odd, labels.where("false")), (odd.where("false"), labels), (odd, labels)):
+        scores = score_toxicity(docs, learn_toxicity(docs, known)).collect()
+        assert len(scores) == docs.count() and all(0 <= r.score <= 1 for r in scores)
+
+
+def test_toxicity_on_held_out_documents(spark, data_dir):
+    tables = f"{data_dir}/sf0.1"
+    labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}
+    rows = [r for r in document_toxicity(spark, tables).collect() if r.held_out and r.doc_id in labels]
+    hits = sum(r.predicted and labels[r.doc_id] for r in rows)
+    assert hits >= 0.8 * sum(labels[r.doc_id] for r in rows) and hits >= 0.8 * sum(r.predicted for r in rows)
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="site has-sidebar">{}</div>', '<form action="/">{}</form>', '<section class="search-results">{}</section>',
+    '<div class="share">{}<div class="comments"><article class="comment">Nice!</article></div></div>'])
+def test_articles_stay_whatever_is_around_them(page):
+    parts = ["A heading", "First words &amp; more of them, long enough to read.", "Short.", "The last paragraph of this made-up article ends here."]
+    article = '<article class="post category-social">' + "".join(f"<p>{part}</p>" for part in parts) + '<div class="share"><a>Share</a></div></article>'
+    html = f"<html><body><nav><a>Home</a></nav>{page.format(article)}<footer>Imprint</footer></body></html>"
+    assert main_text(html) == " ".join(parts).replace("&amp;", "&")
+
+
+def test_pages_of_any_length_and_none(spark):
+    html = "<article>" + "<p>Some words of a long page.</p>" * 20_000 + "</article>"
+    pages = spark.createDataFrame([(1, "u", html), (1, "u", html), (2, "u", "")], "page_id bigint, url string, html string").withColumn("text", F.lit(1))
+    assert Counter(r.n_chars for r in extract_main_text(pages).collect()) == {20_000 * 27 - 1: 2, 0: 1}
+    assert extract_main_text(pages.where("false")).count() == 0
 
 
 def test_pages_and_urls(spark):
