@@ -27,6 +27,7 @@ from deskpulse.operators import runlog as rl
 from deskpulse.operators.constraints import check_constraints
 from deskpulse.operators.reconcile import reconcile_facts
 from deskpulse.operators.rollups import ROLLUP_COLUMNS, kpis_long, rollup_from_parts, team_daily_rollup
+from deskpulse.operators.value_counts import thresholds_from_counts
 from deskpulse.plans import loads, models
 from deskpulse.schemas import FACT_COLUMNS, FACT_KPIS, TABLE_SCHEMAS
 from deskpulse.session import new_work_dir, shared_dir
@@ -34,6 +35,7 @@ from deskpulse.sources.landing import write_landing_files as _write_landing
 from deskpulse.sources.tables import Tables
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.streaming import events as ev
+from deskpulse.streaming.alerts import read_alerts, start_alert_stream
 from deskpulse.streaming.ingest import read_event_table, start_fact_stream
 
 # Parameters of the standard runs.
@@ -514,3 +516,12 @@ def stream_facts(spark, tables_dir) -> DataFrame:
 def stream_team_daily(spark, tables_dir) -> DataFrame:
     """Team rollups of the days the stream touched, after the stream."""
     return rollup_from_parts(_run_stream(spark, tables_dir, rollups=True).read("team_day_parts"))
+
+
+def stream_risk_alerts(spark, tables_dir) -> DataFrame:
+    """Agent-days whose streamed figures fell into their channel's at-risk range, for supervisors while the day runs."""
+    wh = scratch_warehouse(spark, tables_dir)
+    thresholds = thresholds_from_counts(loads.value_counts(wh))
+    events = read_event_table(spark, f"{tables_dir}/metric_events.parquet")
+    start_alert_stream(wh, events, thresholds, f"{wh.root}/_checkpoints/alerts", f"{wh.root}/risk_alerts").awaitTermination()
+    return read_alerts(spark, f"{wh.root}/risk_alerts")

@@ -30,6 +30,7 @@ from deskpulse.operators.landing import landing_paths, lines_for_days
 from deskpulse.operators.merge import merge_rollup, upsert_facts
 from deskpulse.operators.quality import assess_landing, landing_violations, valid_landing_facts
 from deskpulse.operators.rollups import team_daily_rollup
+from deskpulse.operators.value_counts import count_values
 from deskpulse.operators.runlog import log_id, log_rows, now_ntz, run_start
 from deskpulse.schemas import CHANNEL_FOLDERS, FACT_COLUMNS, TABLE_SCHEMAS
 from deskpulse.session import shared_dir
@@ -61,10 +62,26 @@ def add_missing_dates(wh: Warehouse, days: list[dt.date]) -> int:
     return len(missing)
 
 
+def forget_counts(wh: Warehouse, days: list[int]) -> None:
+    """Empty the days of the tables that are counted from facts."""
+    for name in ("team_day_parts", "fact_value_counts"):
+        if wh.exists(name):
+            wh.replace_partitions(name, wh.spark.createDataFrame([], TABLE_SCHEMAS[name]), days, reads_target=False)
+
+
+def value_counts(wh: Warehouse) -> DataFrame:
+    """The stored counts of all KPI values; only days that lack them read their facts."""
+    wh.create("fact_value_counts")
+    days = [{r[0] for r in wh.read(name).select("date_id").distinct().collect()} for name in ("daily_facts", "fact_value_counts")]
+    if new := sorted(days[0] - days[1]):
+        facts = wh.read("daily_facts").where(F.col("date_id").isin(new))
+        wh.replace_partitions("fact_value_counts", count_values(facts).withColumn("batch", F.lit("")), reads_target=False)
+    return wh.read("fact_value_counts")
+
+
 def store_facts(wh: Warehouse, facts: DataFrame, days: list[int], empty_days: list[int] | None = None) -> None:
-    """Replace the facts of ``days``.  What their rollups add up from is emptied first; the stream then counts it anew."""
-    if wh.exists("team_day_parts"):
-        wh.replace_partitions("team_day_parts", wh.spark.createDataFrame([], TABLE_SCHEMAS["team_day_parts"]), days, reads_target=False)
+    """Replace the facts of ``days``.  What was counted from them is emptied first; whoever needs it counts anew."""
+    forget_counts(wh, days)
     wh.replace_partitions("daily_facts", facts, empty_days)
 
 

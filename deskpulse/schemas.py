@@ -152,6 +152,8 @@ TABLE_SCHEMAS = {
                                "reasons array<string>, batch_id bigint"),
     # Streamed facts that aren't folded into daily_facts yet, by the batch that brought them.
     "fact_changes": struct("metric_id bigint, " + _FACT_DDL + ", seq bigint, batch string"),
+    # How often each KPI value occurs per day and channel, kept like team_day_parts.
+    "fact_value_counts": struct("date_id bigint, channel_id bigint, kpi_name string, value decimal(12,2), n bigint, batch string"),
     # What team-day rollups add up from: sums in hundredths and counts, with the last stream batch's share apart.
     "team_day_parts": struct("team_id bigint, date_id bigint, facts bigint, items_handled bigint, "
                              + ", ".join(f"sum_{c} bigint, count_{c} bigint" for c in ROLLUP_SOURCES.values()) + ", batch string"),
@@ -160,7 +162,7 @@ TABLE_SCHEMAS = {
 # Tables stored partitioned by day, so loads rewrite only the dates they touch.
 PARTITION_COLUMNS = {"daily_facts": "date_id", "team_daily": "date_id",
                      "landing_quarantine": "run_date", "event_quarantine": "batch_id",
-                     "team_day_parts": "date_id"}
+                     "team_day_parts": "date_id", "fact_value_counts": "date_id"}
 
 # A landing line as text: the CSV columns without any typing.
 LANDING_TEXT_SCHEMA = struct(", ".join(f"{c} string" for c in FACT_COLUMNS))

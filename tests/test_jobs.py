@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from deskpulse.operators import quality as q
 from deskpulse.operators.rollups import rollup_from_parts, team_daily_rollup
+from deskpulse.operators.risk import channel_thresholds, global_medians
+from deskpulse.operators.value_counts import medians_from_counts, thresholds_from_counts
 from deskpulse.plans import loads
 from deskpulse.schemas import FACT_COLUMNS, TABLE_SCHEMAS
 from deskpulse.sources.landing import read_landing_csv, write_landing_files
 from deskpulse.sources.warehouse import Warehouse
 from deskpulse.streaming import events as ev
+from deskpulse.streaming.alerts import read_alerts, start_alert_stream
 from deskpulse.streaming.ingest import apply_event_batch, read_event_stream, start_fact_stream
 
 FOLDERS = {1: "call", 3: "chat", 5: "email", 7: "issue_resolution"}
@@ -183,10 +186,14 @@ def test_late_corrections_rewrite_no_stored_fact(spark, sf0001, scratch):
         merged = wh.read("team_daily").where(F.col("date_id").isin(days)).select(*counted.columns)
         assert sorted(map(tuple, added.collect()), key=str) == sorted(map(tuple, counted.collect()), key=str)
         assert added.exceptAll(merged).isEmpty()
+        counts = wh.read("fact_value_counts")
+        assert sorted(map(tuple, thresholds_from_counts(counts).collect())) == sorted(map(tuple, channel_thresholds(wh.read("daily_facts")).collect()))
+        assert medians_from_counts(counts) == global_medians(wh.read("daily_facts"))
 
     # One made-up correction a day; it moves the agent to another team.
     facts = wh.read("daily_facts").groupBy("date_id").agg(F.min("agent_id").alias("agent_id")).collect()
     files = stored()
+    loads.value_counts(wh)
     for number, seq in enumerate((5, 4, 9)):
         sent = [_event(0, 100 * number + i, {"agent_id": r.agent_id, "team_id": 2 + number, "channel_id": 1, "date_id": r.date_id, "items_handled": seq,
                                              "resolution_rate": 0.5, "csat_score": 4, "seq": seq}, dt.datetime(2025, 4, 2)) for i, r in enumerate(facts)]
@@ -200,6 +207,7 @@ def test_late_corrections_rewrite_no_stored_fact(spark, sf0001, scratch):
     wh.fold_changes()
     assert wh.changes().isEmpty() and stored() != files
     assert sorted(map(tuple, wh.read("daily_facts").collect()), key=str) == streamed
+    loads.value_counts(wh)
     apply_event_batch(wh, batch, 4)
     rollups()
 
@@ -261,3 +269,26 @@ def test_layered_warehouse_leaves_its_base_untouched(spark, sf0001, scratch):
     assert listing(sf0001) == before
     assert os.path.isdir(os.path.join(scratch, "wh", "daily_facts"))
     assert wh.read("daily_facts").count() >= spark.read.parquet(f"{sf0001}/daily_facts.parquet").count()
+
+
+def test_alerts_do_not_depend_on_batches(spark, sf0001, scratch):
+    t = {n: spark.read.parquet(f"{sf0001}/{n}.parquet") for n in ("metric_events", "dim_agents", "dim_teams", "dim_channels", "daily_facts")}
+    valid = ev.valid_events(ev.decode_events(t["metric_events"], t["dim_agents"], t["dim_teams"], t["dim_channels"])).collect()
+    limits = {r.channel_id: r for r in channel_thresholds(t["daily_facts"]).collect()}
+
+    def at_risk(e) -> bool:
+        limit = limits.get(e.channel_id)
+        return limit is not None and float(e.resolution_rate) <= limit.resolution_p20 + 1e-9 and float(e.csat_score) <= limit.csat_p20 + 1e-9
+
+    first, newest = {}, {}
+    for e in valid:
+        key, order = (e.agent_id, e.date_id), (e.seq, e.received_at, e.topic_partition, e.event_offset)
+        newest[key] = max(newest.get(key, (order, at_risk(e))), (order, at_risk(e)))
+        if at_risk(e):
+            first[key] = min(first.get(key, e.received_at), e.received_at)
+    t["metric_events"].repartition(3).write.parquet(f"{scratch}/events")
+    wh = Warehouse(spark, f"{scratch}/wh", base=sf0001)
+    for _ in range(2):                                            # the second start finds nothing new
+        start_alert_stream(wh, read_event_stream(spark, f"{scratch}/events", max_files_per_trigger=1), channel_thresholds(t["daily_facts"]),
+                           f"{scratch}/read", f"{scratch}/alerts").awaitTermination()
+    assert first and sorted(map(tuple, read_alerts(spark, f"{scratch}/alerts").collect())) == sorted((*key, at, newest[key][1]) for key, at in first.items())
