@@ -33,7 +33,7 @@ def _landing(spark, path: str, day: dt.date, days: int, skip_missing: bool):
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="deskpulse")
     parser.add_argument("job", choices=["create-tables", "daily-load", "backfill", "anomalies", "risk",
-                                        "forecast", "nightly", "stream"])
+                                        "forecast", "nightly", "stream", "fold-changes"])
     parser.add_argument("--warehouse", required=True)
     parser.add_argument("--landing")
     parser.add_argument("--events")
@@ -79,6 +79,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "stream":
         from deskpulse.streaming.ingest import read_event_stream, start_fact_stream
         start_fact_stream(wh, read_event_stream(spark, args.events), args.checkpoint).awaitTermination()
+    elif args.job == "fold-changes":
+        wh.fold_changes()
     if owned:
         spark.stop()
     return int(failed)

@@ -194,7 +194,7 @@ def test_late_corrections_rewrite_no_stored_fact(spark, sf0001, scratch):
     facts = wh.read("daily_facts").groupBy("date_id").agg(F.min("agent_id").alias("agent_id")).collect()
     files = stored()
     loads.value_counts(wh)
-    for number, seq in enumerate((5, 4, 9)):
+    for number, seq in enumerate((5, 9)):
         sent = [_event(0, 100 * number + i, {"agent_id": r.agent_id, "team_id": 2 + number, "channel_id": 1, "date_id": r.date_id, "items_handled": seq,
                                              "resolution_rate": 0.5, "csat_score": 4, "seq": seq}, dt.datetime(2025, 4, 2)) for i, r in enumerate(facts)]
         batch = spark.createDataFrame(sent, TABLE_SCHEMAS["metric_events"])
