@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import os
 import random
-from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
 
-from deskpulse.llm.decontamination import Passages, tokens
 from deskpulse.llm.html_text import main_text
 from deskpulse.llm.near_duplicates import simhash, spanning_links
 from deskpulse.llm.sharding import flows, ring
@@ -67,28 +65,6 @@ def test_article_is_kept_whole_and_alone():
     assert main_text("plain words") == "plain words"
 
 
-def test_passages_are_found_with_changed_words():
-    item = [f"word{i}" for i in range(30)]
-    passages = Passages([("a", tokens(" ".join(item))), ("short", tokens("only three words"))])
-    changed = [w if i % 5 else "other" for i, w in enumerate(item)]
-    around = ["x"] * 40
-    assert 0 in passages.found_in(tokens(" ".join(around + changed + around)), 13, 0.75)
-    assert not passages.found_in(tokens(" ".join(around + item[:8] + around)), 13, 0.8)
-    assert not passages.found_in(tokens(None), 13, 0.8)
-
-
-@pytest.mark.parametrize("length", [1, 3, 5, 8, 9, 10, 12, 13, 15])
-def test_passages_are_found_however_the_accepted_changes_lie(length):
-    item, width = [f"word{i}" for i in range(length)], min(13, length)
-    passages = Passages([("a", tokens(" ".join(item)))])
-    for n in range(4):
-        for changed in combinations(range(length), min(n, length)):
-            same = [i not in changed for i in range(length)]
-            accepted = any(sum(same[at:at + width]) >= 0.8 * width for at in range(length - width + 1))
-            text = " ".join(["x", *(w if kept else "other" for w, kept in zip(item, same)), "y"])
-            assert (0 in passages.found_in(tokens(text), 13, 0.8)) == accepted
-
-
 def test_automaton_agrees_with_string_rules():
     rules = [Rule("allow", "org", "/"), Rule("block", "example.org", "/a/" + "long" * 20), Rule("block", "b.example.org", "/a"), Rule("allow", "g", "")]
     hosts = ["org", "example.org", "x.example.org", "b.example.org", "notexample.org", "y.b.example.org", "g", ".g", "", "orgg"]

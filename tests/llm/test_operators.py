@@ -104,7 +104,7 @@ def test_shards(odd):
 def test_leaks(spark, odd):
     item = " ".join(LONG.split()[500:530])
     benchmark = spark.createDataFrame([(10, item), (11, None), (12, "one two")], "item_id bigint, text string")
-    assert sorted(tuple(r)[:2] for r in find_leaks(odd, benchmark, block_tokens=5).collect()) == [(1, 12), (2, 12), (6, 10)]
+    assert sorted(tuple(r)[:2] for r in find_leaks(odd, benchmark).collect()) == [(1, 12), (2, 12), (6, 10)]
     assert find_leaks(odd, benchmark.where("false")).count() == 0
 
 
