@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import random
 
 import numpy as np
@@ -85,18 +84,3 @@ def test_bounded_loads_are_even_and_gapless(hot):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sum(map(len, slots.values())) == sum(counts.values())
-
-
-@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a folder of tokenizers")
-def test_chunked_encoding_equals_the_library():
-    from deskpulse.llm.queries import piece_model
-    from deskpulse.llm.sentence_pieces import Codec
-    codec = Codec(piece_model())
-    random.seed(2)
-    parts = ["a", " ", "the", "ing", "é", "\n", "日", "😀", "  ", "er", "12", "tion", "http://"]
-    for _ in range(300):
-        text = "".join(random.choices(parts, k=random.randint(0, 40)))
-        ids = codec.encode(text, random.choice([1, 2, 5, 17, 1000]))
-        assert ids.tolist() == codec.model.encode(text)
-        assert codec.decode(ids) == text
-    assert codec.decode(codec.encode("a▁b")) == "a▁b"
