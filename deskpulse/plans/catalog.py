@@ -15,16 +15,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from deskpulse.functions.dates import day_range, key_of
+from deskpulse.functions.dates import date_key, day_range, key_of
 from deskpulse.operators import anomalies as an
 from deskpulse.operators import dimensions as dims
 from deskpulse.operators import forecast as fc
 from deskpulse.operators import landing as ld
 from deskpulse.operators import quality as q
 from deskpulse.operators import reports as rp
+from deskpulse.operators import reviews as rv
 from deskpulse.operators import risk as rk
 from deskpulse.operators import runlog as rl
 from deskpulse.operators.constraints import check_constraints
+from deskpulse.operators.merge import merge_rollup
 from deskpulse.operators.reconcile import reconcile_facts
 from deskpulse.operators.rollups import ROLLUP_COLUMNS, kpis_long, rollup_from_parts, team_daily_rollup
 from deskpulse.operators.value_counts import thresholds_from_counts
@@ -186,6 +188,14 @@ def upsert_landing_into_facts(spark, tables_dir) -> DataFrame:
     return loads.run_upsert(wh, _t(spark, tables_dir)["landing_rows"])
 
 
+def restated_team_kpis(spark, tables_dir) -> DataFrame:
+    """Reported team figures that change when re-sent landing files are loaded, with old and new values."""
+    wh, t = scratch_warehouse(spark, tables_dir), _t(spark, tables_dir)
+    loads.run_upsert(wh, t["landing_rows"])
+    days = F.broadcast(dims.landing_dates(t["landing_rows"]).select(date_key(F.col("d")).alias("date_id")))  # no other day can change
+    return rv.restated_kpis(*(facts.join(days, "date_id", "left_semi") for facts in (t["daily_facts"], wh.read("daily_facts"))))
+
+
 def append_facts_strict(spark, tables_dir) -> DataFrame:
     """Append one day's valid lines as new facts; fail, writing nothing, on an existing key."""
     wh = scratch_warehouse(spark, tables_dir)
@@ -284,6 +294,11 @@ def kpi_anomalies(spark, tables_dir) -> DataFrame:
     return models.run_anomaly_job(wh).rows
 
 
+def anomaly_causes(spark, tables_dir) -> DataFrame:
+    """The KPI behind each scored team-day, since a flag alone does not tell the cause."""
+    return rv.anomaly_causes(_t(spark, tables_dir)["team_daily"])
+
+
 def anomalies_from_facts(spark, tables_dir) -> DataFrame:
     """Score a fresh rollup of the facts instead of the stored one."""
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
@@ -439,6 +454,13 @@ def service_line_comparison(spark, tables_dir) -> DataFrame:
     return rp.service_line_comparison(t["daily_facts"], t["dim_teams"], t["dim_service_lines"])
 
 
+def monthly_review(spark, tables_dir) -> DataFrame:
+    """Service lines and channels month by month, from current facts and, where those are gone, stored rollups."""
+    t = _t(spark, tables_dir)
+    team_days = merge_rollup(t["team_daily"], team_daily_rollup(t["daily_facts"]))
+    return rv.monthly_review(team_days, t["dim_teams"], t["dim_service_lines"], t["dim_channels"])
+
+
 def agent_drilldown(spark, tables_dir) -> DataFrame:
     """Agent 42's daily history over the last 90 days."""
     t = _t(spark, tables_dir)

@@ -555,3 +555,32 @@ QUERIES["landing_reason_counts"] = f"""{assessed_cte()}
 SELECT {_file_date()} AS file_date, reason, count(*) AS lines
 FROM (SELECT file_path, unnest(reasons) AS reason FROM assessed WHERE len(reasons) > 0)
 GROUP BY 1, 2"""
+
+_OLD_AND_NEW = " UNION ALL ".join(
+    f"SELECT o.team_id, o.date_id, '{m}' AS kpi_name, CAST(o.{m} AS DECIMAL(20,2)) AS old_value, CAST(n.{m} AS DECIMAL(20,2)) AS new_value "
+    "FROM old_days o LEFT JOIN new_days n ON o.team_id IS NOT DISTINCT FROM n.team_id AND o.date_id IS NOT DISTINCT FROM n.date_id" for m in MEASURES)
+QUERIES["restated_team_kpis"] = f"""WITH new_facts AS ({QUERIES['upsert_landing_into_facts']}),
+  old_days AS ({rollup_select('daily_facts')}),
+  new_days AS ({rollup_select('new_facts')})
+SELECT * FROM ({_OLD_AND_NEW}) WHERE old_value IS DISTINCT FROM new_value"""
+
+QUERIES["monthly_review"] = f"""WITH team_days AS ({QUERIES['merge_team_daily']}),
+  months AS (
+    SELECT l.service_line_id, l.service_line_name, c.channel_name, CAST(d.date_id // 100 AS INTEGER) AS month,
+      CAST(sum(d.total_items_handled) AS BIGINT) AS total_items,
+      {exact_mean('d.avg_csat', 'DECIMAL(3,2)')} AS avg_csat, {exact_mean('d.avg_resolution_rate', 'DECIMAL(5,2)')} AS avg_resolution_rate
+    FROM team_days d JOIN dim_teams t ON d.team_id = t.team_id JOIN dim_service_lines l ON t.service_line_id = l.service_line_id
+      JOIN dim_channels c ON t.channel_id = c.channel_id
+    GROUP BY ALL)
+SELECT m.*, m.total_items - p.total_items AS items_change
+FROM months m LEFT JOIN months p ON m.service_line_id = p.service_line_id AND m.service_line_name = p.service_line_name
+  AND m.channel_name = p.channel_name AND p.month = CASE WHEN m.month % 100 = 1 THEN m.month - 89 ELSE m.month - 1 END"""
+
+#: What lies behind each team-day; the anomaly flag, which an isolation forest sets, is left out.
+ANOMALY_CAUSES_WITHOUT_FLAG = f"""{_IMPUTED},
+  scored AS (SELECT *, CASE WHEN stddev_pop(value) OVER w > 0 THEN (value - avg(value) OVER w) / stddev_pop(value) OVER w ELSE 0 END AS z
+    FROM imputed WINDOW w AS (PARTITION BY team_id, kpi_name)),
+  ranked AS (SELECT *, row_number() OVER (PARTITION BY team_id, date_id
+      ORDER BY imputed, round(abs(z), 6) DESC, list_position({MEASURES}, kpi_name)) AS place FROM scored)
+SELECT r.team_id, r.date_id, r.kpi_name AS top_kpi, r.z, r.value, s.median AS usual_value
+FROM ranked r JOIN stats s ON r.team_id = s.team_id AND r.kpi_name = s.kpi_name WHERE place = 1"""

@@ -61,6 +61,8 @@ RUNS = {
     "facts_before_hire": catalog.facts_before_hire,
     "agent_team_spans": catalog.agent_team_spans,
     "landing_reason_counts": catalog.landing_reason_counts,
+    "restated_team_kpis": catalog.restated_team_kpis,
+    "monthly_review": catalog.monthly_review,
 }
 ORDERED = {"agent_drilldown", "forecast_report", "recent_runs"}
 
