@@ -82,7 +82,8 @@ def _continued(nodes: DataFrame, above: DataFrame, *tops: str) -> DataFrame:
     """Reduced ``nodes`` whose way goes on as that of their block in ``above(tree, place, before, after, ...)``."""
     upper = above.select("tree", F.col("place").alias("_block"), F.col("before").alias("_before"), F.col("after").alias("_after"), *[F.col(t).alias("_" + t) for t in tops])
     return nodes.join(upper, ["tree", "_block"]).withColumns(
-        {"before": F.concat("before", "_before"), "after": F.concat("after", "_after")} | {t: F.col("_" + t) for t in tops})
+        {"before": F.concat("before", "_before"), "after": F.concat("after", "_after")} | {t: F.col("_" + t) for t in tops}
+    ).drop("_before", "_after", *["_" + t for t in tops])
 
 
 def climb(nodes: DataFrame, folder: str) -> DataFrame:

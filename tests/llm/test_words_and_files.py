@@ -128,3 +128,13 @@ def test_manifest_equals_a_plain_tree(spark):
     assert found.where(folded_root("leaf") != F.col("root")).isEmpty()
     assert found.where(folded_root("changed") == F.col("root")).isEmpty()
     assert document_manifest(docs.where("false")).count() == 0
+
+
+def test_manifest_of_a_source_with_half_a_million_documents(spark):
+    n = 3 ** 12 + 2
+    docs = spark.range(n, numPartitions=8).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.lit("en").alias("lang"), F.lit("hot").alias("source"), F.lit(1).alias("n_chars"))
+    nodes = [_digest(i, "hot", "en", 1, "t") for i in range(n)]
+    while len(nodes) > 1:
+        nodes = [sha256("".join(nodes[i:i + 3]).encode()).hexdigest() for i in range(0, len(nodes), 3)]
+    checked = document_manifest(docs).select("doc_id", "subroot", "root", (folded_root("leaf") == F.col("root")).alias("fits"))
+    assert checked.groupBy("subroot", "root", "fits").agg(F.count_distinct("doc_id")).collect() == [(nodes[0], nodes[0], True, n)]
