@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deskpulse.functions.numbers import hundredths
 from deskpulse.sources.warehouse import Warehouse
-from deskpulse.streaming.events import decode_events, valid_events
+from deskpulse.streaming.events import decode_events, spread_messages, valid_events
 
 COLUMNS = "agent_id bigint, date_id bigint, first_alert_at timestamp, newest struct<seq: bigint, received_at: timestamp, topic_partition: int, event_offset: bigint, at_risk: boolean>, batch bigint"
 
@@ -32,7 +32,7 @@ def alert_rows(valid: DataFrame, thresholds: DataFrame) -> DataFrame:
 def start_alert_stream(wh: Warehouse, events: DataFrame, thresholds: DataFrame, checkpoint: str, path: str) -> StreamingQuery:
     """Adds the alerts of a stream of broker rows to the table at ``path``; resumes from ``checkpoint``."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        valid = valid_events(decode_events(batch, wh.read("dim_agents"), wh.read("dim_teams"), wh.read("dim_channels")))
+        valid = valid_events(decode_events(spread_messages(batch), wh.read("dim_agents"), wh.read("dim_teams"), wh.read("dim_channels")))
         (alert_rows(valid, thresholds).withColumn("batch", F.lit(batch_id).cast("bigint")).write.partitionBy("batch").mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(path))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Window, functions as F
 
 from deskpulse.plans import catalog
 from deskpulse.sources.warehouse import Warehouse
+from deskpulse.streaming import ingest
 from deskpulse.streaming.ingest import apply_event_batch
 
 
@@ -61,3 +62,16 @@ def test_stream_result_equals_one_batch_application(spark, sf0001, scratch):
     wh = Warehouse(spark, os.path.join(scratch, "batch"), base=sf0001)
     apply_event_batch(wh, spark.read.parquet(f"{sf0001}/metric_events.parquet"), 0, rollups=False)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, wh.read("daily_facts").collect()))
+
+
+def test_several_tasks_decode_a_batch_that_arrives_as_one_piece(spark, sf0001, scratch, monkeypatch):
+    tasks, decode = [], ingest.decode_events
+
+    def watched(events, *dimensions):
+        tasks.append(events.groupBy(F.spark_partition_id()).count().count())
+        return decode(events, *dimensions)
+
+    monkeypatch.setattr(ingest, "decode_events", watched)
+    messages = spark.read.parquet(f"{sf0001}/metric_events.parquet").limit(500).coalesce(1)
+    apply_event_batch(Warehouse(spark, os.path.join(scratch, "batch"), base=sf0001), messages, 0, rollups=False)
+    assert tasks == [spark.sparkContext.defaultParallelism]
