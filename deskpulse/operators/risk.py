@@ -3,7 +3,7 @@
 Daily label: at risk when resolution rate and CSAT are both at or below their
 channel's 20th percentile.  Features: the ten fact KPIs, NULLs filled with the
 table-wide median and z-scored with the population deviation.  A random
-forest (MLlib, distributed) learns the label and scores every fact row; an
+forest (:mod:`deskpulse.operators.forest`) learns the label and scores every fact row; an
 agent's risk is the mean daily probability and its flag a vote of the daily
 flags.
 
@@ -16,17 +16,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, functions as F
 
 from deskpulse.functions.dates import key_to_date
+from deskpulse.operators.forest import Forest, fit_forest
 from deskpulse.schemas import FACT_KPIS
 from deskpulse.session import shared_dir
 
-ROWS_PER_PARTITION = 1_000_000
-
 
 def channel_thresholds(facts: DataFrame, q: float = 0.2, by: str = "channel_id") -> DataFrame:
     """Per channel: interpolated ``q`` percentiles of resolution rate and CSAT."""
@@ -95,15 +91,20 @@ def standardize_global(df: DataFrame, columns: list[str] = FACT_KPIS,
     return df.select(*others, *out)
 
 
+def _labelled(facts: DataFrame, *columns: str) -> DataFrame:
+    """Labelled facts, stored once and spread over all cores however few files they come from."""
+    shared_dir(facts.sparkSession)
+    return (risk_labels(facts).select("agent_id", "date_id", *columns, "risk_label", *FACT_KPIS)
+            .repartition(4 * facts.sparkSession.sparkContext.defaultParallelism).checkpoint())
+
+
 def risk_features(facts: DataFrame) -> DataFrame:
     """Labelled, median-filled and standardised feature rows, one per fact.
 
     The labelled rows are stored once; medians, deviations, the fit and the
     scores all start from them.
     """
-    shared_dir(facts.sparkSession)
-    labelled = risk_labels(facts).select("agent_id", "date_id", "risk_label", *FACT_KPIS).checkpoint()
-    return standardize_global(impute_global_medians(labelled))
+    return standardize_global(impute_global_medians(_labelled(facts)))
 
 
 def _model_input(df: DataFrame, features: list[str]) -> DataFrame:
@@ -124,7 +125,7 @@ class RiskModel:
     def importances(self) -> list[float]:
         if self.model is None:
             return [0.0] * len(self.features)
-        return [float(v) for v in self.model.featureImportances.toArray()]
+        return self.model.importances(len(self.features)).tolist()
 
     def top_factor(self) -> str:
         """Feature with the highest importance; the first listed wins a tie."""
@@ -137,46 +138,20 @@ class RiskModel:
         if self.model is None:
             scored = features.withColumn("probability", F.lit(float(self.constant)))
         else:
-            assembled = VectorAssembler(inputCols=self.features, outputCol="features") \
-                .transform(_model_input(features, self.features))
-            scored = (self.model.transform(assembled)
-                      .withColumn("probability", vector_to_array("probability")[1])
-                      .drop("features", "rawPrediction", "prediction"))
+            scored = _model_input(features, self.features)
+            scored = scored.withColumn("probability", self.model.probability(scored.sparkSession, self.features))
         return scored.withColumn("flag", F.col("probability") >= 0.5)
 
 
 def fit_risk_forest(features: DataFrame, trees: int = 100, max_depth: int = 30,
-                    max_bins: int = 128, seed: int = 42, partitions: int | None = None) -> RiskModel:
-    """Train the forest on every labelled row.
-
-    Rows are hash-partitioned on their key and sorted before fitting, so the
-    bootstrap samples (drawn per partition) do not depend on how the input
-    happened to be split.  A single-class label set gives a constant model.
-    """
+                    max_bins: int = 128, seed: int = 42) -> RiskModel:
+    """Train the forest on every labelled row.  A single-class label set gives a constant model."""
     counts = features.agg(F.count("*").alias("n"), F.sum("risk_label").alias("pos")).first()
     n, pos = counts["n"], counts["pos"] or 0
     if n == 0 or pos == 0 or pos == n:
         return RiskModel(None, 1.0 if n and pos == n else 0.0, FACT_KPIS)
-    spark = features.sparkSession
-    shared_dir(spark)  # node-id caching checkpoints there; required on a cluster
-    parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n // ROWS_PER_PARTITION))
-    train = (features.repartition(parts, "agent_id", "date_id")
-             .sortWithinPartitions("agent_id", "date_id"))
-    assembled = VectorAssembler(inputCols=FACT_KPIS, outputCol="features") \
-        .transform(_model_input(train, FACT_KPIS)) \
-        .select("features", F.col("risk_label").cast("double").alias("label"))
-    assembled = assembled.persist()
-    try:
-        # A larger node-statistics budget splits more nodes per pass over the
-        # data (same trees, fewer passes); cached node ids keep deep levels
-        # from re-walking every tree for every row.
-        rf = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, maxBins=max_bins,
-                                    featureSubsetStrategy="sqrt", seed=seed,
-                                    maxMemoryInMB=1024, cacheNodeIds=True, checkpointInterval=10,
-                                    labelCol="label", featuresCol="features")
-        model = rf.fit(assembled)
-    finally:
-        assembled.unpersist()
+    model = fit_forest(_model_input(features, FACT_KPIS), FACT_KPIS, "risk_label", ["agent_id", "date_id"], n,
+                       trees=trees, max_depth=max_depth, max_bins=max_bins, seed=seed)
     return RiskModel(model, None, FACT_KPIS)
 
 
@@ -224,8 +199,7 @@ def model_quality(facts: DataFrame, days: int = 7, trees: int = 100, max_depth:
     It learns from the days before alone: their medians, means and deviations
     also prepare the held-out rows.  Without earlier days there is no row.
     """
-    shared_dir(facts.sparkSession)
-    labelled = risk_labels(facts).select("agent_id", "date_id", "channel_id", "risk_label", *FACT_KPIS).checkpoint()
+    labelled = _labelled(facts, "channel_id")
     day = key_to_date(F.col("date_id"))
     last = labelled.agg(F.max(day)).first()[0]
     start = F.date_sub(F.lit(last).cast("date"), days - 1)
@@ -245,14 +219,13 @@ def model_quality(facts: DataFrame, days: int = 7, trees: int = 100, max_depth:
 def store_risk_model(facts: DataFrame, path: str, trees: int = 100, max_depth: int = 30, seed: int = 42) -> None:
     """Trains the forest on all ``facts`` and stores it at ``path``, with the medians, means and deviations that prepare its input."""
     spark = facts.sparkSession
-    shared_dir(spark)
-    labelled = risk_labels(facts).select("agent_id", "date_id", "risk_label", *FACT_KPIS).checkpoint()
+    labelled = _labelled(facts)
     medians = global_medians(labelled)
     filled = impute_global_medians(labelled, medians=medians)
     statistics = global_statistics(filled)
     fitted = fit_risk_forest(standardize_global(filled, statistics=statistics), trees=trees, max_depth=max_depth, seed=seed)
     if fitted.model is not None:
-        fitted.model.save(f"{path}/forest")
+        fitted.model.save(spark, f"{path}/forest")
     constant = None if fitted.model is not None or labelled.isEmpty() else fitted.constant
     rows = [(c, medians[c], *statistics[c], fitted.model is not None, constant) for c in FACT_KPIS]
     spark.createDataFrame(rows, "kpi string, median double, mean double, deviation double, forest boolean, constant double").coalesce(1).write.parquet(f"{path}/preparation")
@@ -266,7 +239,7 @@ def score_with_stored_model(facts: DataFrame, path: str) -> DataFrame:
     """
     rows = {r.kpi: r for r in facts.sparkSession.read.parquet(f"{path}/preparation").collect()}  # one row per KPI
     any_row = rows[FACT_KPIS[0]]
-    model = RiskModel(RandomForestClassificationModel.load(f"{path}/forest") if any_row.forest else None, any_row.constant or 0.0, FACT_KPIS)
+    model = RiskModel(Forest.load(facts.sparkSession, f"{path}/forest") if any_row.forest else None, any_row.constant or 0.0, FACT_KPIS)
     filled = impute_global_medians(facts.select("agent_id", "date_id", *FACT_KPIS), medians={c: rows[c].median for c in FACT_KPIS})
     scored = model.score(standardize_global(filled, statistics={c: (rows[c].mean, rows[c].deviation) for c in FACT_KPIS}))
     scored = scored.select("agent_id", "date_id", "probability", F.col("flag").alias("at_risk"))
