@@ -34,7 +34,7 @@ CODES = 256
 LEAST_GAIN = 1e-12
 BATCHES_AT_ONCE = 10
 #: How often a row counts, by 16 random bits.
-POISSON = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(i) for i in range(12)]), (np.arange(65_536) + 0.5) / 65_536).astype("f8")
+POISSON = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(i) for i in range(12)]), (np.arange(65_536) + 0.5) / 65_536).astype("u1")
 
 
 def bin_edges(features: DataFrame, columns: list[str], max_bins: int) -> list[np.ndarray]:
@@ -53,7 +53,7 @@ def bin_edges(features: DataFrame, columns: list[str], max_bins: int) -> list[np
 
 def _histogram(codes: np.ndarray, rows: np.ndarray, weights: np.ndarray, drawn: np.ndarray) -> np.ndarray:
     """Weighted rows of one node by drawn feature, bin and label."""
-    weights = weights.take(rows)
+    weights = weights.take(rows).astype("f8")
     return np.stack([np.bincount(codes[f].take(rows), weights, CODES) for f in drawn]).reshape(-1, CODES // 2, 2)
 
 
@@ -136,7 +136,7 @@ def _finish(nodes: np.ndarray, codes: np.ndarray, weights: np.ndarray, node: np.
             nodes = _split(nodes, np.array([i]), _best_splits(_histogram(codes, rows, weights, drawn[0])[None], drawn))
             if len(nodes) > left:
                 above = codes[nodes["feature"][i]].take(rows) > 2 * nodes["cut"][i] + 1
-                waiting += [(left, rows[~above]), (left + 1, rows[above])]
+                waiting += [(left, rows.compress(~above)), (left + 1, rows.compress(above))]
     if few:
         ids = np.array([i for i, _ in few])
         rows, node = np.concatenate([r for _, r in few]), np.repeat(ids, [len(r) for _, r in few])
@@ -164,12 +164,12 @@ def _reach(columns: np.ndarray, rows: np.ndarray, root: int, feature: list, limi
     waiting = [(root, rows)]
     while waiting:
         i, rows = waiting.pop()
-        if wanted[i] and len(rows):
+        if len(rows):
             if feature[i] < 0:
                 yield i, rows
             else:
                 above = columns[feature[i]].take(rows) > limit[i]
-                waiting += [(left[i], rows[~above]), (left[i] + 1, rows[above])]
+                waiting += [(child, rows.compress(side)) for child, side in ((left[i], ~above), (left[i] + 1, above)) if wanted[child]]
 
 
 def _ways(nodes: np.ndarray, ids: np.ndarray) -> list[list]:
@@ -252,18 +252,18 @@ def fit_forest(features: DataFrame, columns: list[str], label: str, keys: list[s
 
     draws = F.xxhash64(*keys, label, *[F.col(c).cast("float") for c in columns])  # floats: the last digits of a sum may differ between runs
     packed = (features.select(*columns, label, draws.alias("draws")).mapInArrow(pack, "codes binary, draws binary")
-              .repartition(max(cores, -(-n // PARTITION_ROWS))).persist(StorageLevel.MEMORY_AND_DISK))
+              .repartition(cores * -(-n // (cores * PARTITION_ROWS))).persist(StorageLevel.MEMORY_AND_DISK))
     chunks = packed.rdd.map(lambda r: (np.frombuffer(r.codes, "u1").reshape(width, -1), np.frombuffer(r.draws, "u8")))
     rng = np.random.default_rng(seed)
     factors = rng.integers(0, 2 ** 63, trees, dtype="u8") * np.uint64(2) + np.uint64(1)
 
     def sample(draws: np.ndarray, tree: int) -> np.ndarray:
-        return POISSON[(draws * factors[tree]) >> np.uint64(48)]
+        return POISSON.take((draws * factors[tree]) >> np.uint64(48), mode="clip")
 
     def root_counts(part):
         for codes, draws in part:
-            ones = (codes[0] & 1).astype("f8")
-            yield np.array([(w.sum(), w @ ones) for w in (sample(draws, t) for t in range(trees))])
+            ones = np.flatnonzero(codes[0] & 1 > 0)
+            yield np.array([(w.sum(), w.take(ones).sum()) for w in (sample(draws, t) for t in range(trees))], "f8")
 
     def large_counts(part):
         part = list(part)
@@ -272,7 +272,7 @@ def fit_forest(features: DataFrame, columns: list[str], label: str, keys: list[s
                 ways, place, counts = _ways(nodes, ids), dict(zip(ids.tolist(), drawn)), {}
                 for codes, draws in part:
                     weights = sample(draws, t)
-                    for i, rows in _reach(codes, np.flatnonzero(weights), 0, *ways):
+                    for i, rows in _reach(codes, np.flatnonzero(weights > 0), 0, *ways):
                         counts[t, i] = counts.get((t, i), 0) + _histogram(codes, rows, weights, place[i])
                 yield from counts.items()
 
@@ -288,11 +288,11 @@ def fit_forest(features: DataFrame, columns: list[str], label: str, keys: list[s
                 ways, place = _ways(nodes, ids), _places(nodes, ids)
                 for codes, draws in part:
                     weights, found = sample(draws, t), {}
-                    for i, rows in _reach(codes, np.flatnonzero(weights), 0, *ways):
+                    for i, rows in _reach(codes, np.flatnonzero(weights > 0), 0, *ways):
                         found.setdefault(int(group[place[i]]), []).append((place[i], rows))
                     for g, nodes_rows in found.items():
                         rows = np.concatenate([r for _, r in nodes_rows])
-                        yield (t, g), (codes[:, rows], weights[rows].astype("u1"), np.repeat([p for p, _ in nodes_rows], [len(r) for _, r in nodes_rows]).astype("i4"))
+                        yield (t, g), (codes.take(rows, axis=1), weights.take(rows), np.repeat([p for p, _ in nodes_rows], [len(r) for _, r in nodes_rows]).astype("i4"))
 
     def finished(item):
         (t, g), parts = item

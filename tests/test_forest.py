@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from deskpulse.operators.forest import fit_forest
+from deskpulse.operators.forest import _reach, fit_forest
 from deskpulse.operators.risk import fit_risk_forest
 from deskpulse.schemas import FACT_KPIS
 
@@ -47,3 +47,16 @@ def test_forest_does_not_depend_on_how_rows_are_split(spark, rows):
 def test_depth_is_limited(rows):
     forest = fit_forest(rows, FACT_KPIS, "risk_label", ["agent_id"], rows.count(), trees=3, max_depth=1, task_rows=1_000)
     assert len(forest.table) <= 9
+
+
+def test_rows_of_finished_nodes_are_not_copied():
+    class Rows(np.ndarray):
+        copied = 0
+
+        def compress(self, *args, **kwargs):
+            Rows.copied += 1
+            return super().compress(*args, **kwargs)
+
+    codes = np.array([[1, 3, 5, 7]], "u1")
+    reached = list(_reach(codes, np.arange(4).view(Rows), 0, [0, -1, -1], [4, 0, 0], [1, 0, 0], [True, False, True]))
+    assert [(i, rows.tolist()) for i, rows in reached] == [(2, [2, 3])] and Rows.copied == 1
