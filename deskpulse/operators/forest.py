@@ -37,6 +37,11 @@ BATCHES_AT_ONCE = 10
 POISSON = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(i) for i in range(12)]), (np.arange(65_536) + 0.5) / 65_536).astype("u1")
 
 
+def even_partitions(n: int, cores: int) -> int:
+    """Partitions of at most ``PARTITION_ROWS`` rows, as many for each core."""
+    return cores * max(1, -(-n // (cores * PARTITION_ROWS)))
+
+
 def bin_edges(features: DataFrame, columns: list[str], max_bins: int) -> list[np.ndarray]:
     """Per column the upper limits of all bins but the last: between all values if they are few, else quantiles."""
     steps = F.array(*[F.lit(i / max_bins) for i in range(1, max_bins)])
@@ -252,7 +257,7 @@ def fit_forest(features: DataFrame, columns: list[str], label: str, keys: list[s
 
     draws = F.xxhash64(*keys, label, *[F.col(c).cast("float") for c in columns])  # floats: the last digits of a sum may differ between runs
     packed = (features.select(*columns, label, draws.alias("draws")).mapInArrow(pack, "codes binary, draws binary")
-              .repartition(cores * -(-n // (cores * PARTITION_ROWS))).persist(StorageLevel.MEMORY_AND_DISK))
+              .repartition(even_partitions(n, cores)).persist(StorageLevel.MEMORY_AND_DISK))
     chunks = packed.rdd.map(lambda r: (np.frombuffer(r.codes, "u1").reshape(width, -1), np.frombuffer(r.draws, "u8")))
     rng = np.random.default_rng(seed)
     factors = rng.integers(0, 2 ** 63, trees, dtype="u8") * np.uint64(2) + np.uint64(1)

@@ -92,10 +92,13 @@ def standardize_global(df: DataFrame, columns: list[str] = FACT_KPIS,
 
 
 def _labelled(facts: DataFrame, *columns: str) -> DataFrame:
-    """Labelled facts, stored once and spread over all cores however few files they come from."""
+    """Labelled facts, stored once and spread over all cores however few files they come from.
+
+    They are dealt by their values, since Spark sorts all rows to deal them in turn.
+    """
     shared_dir(facts.sparkSession)
-    return (risk_labels(facts).select("agent_id", "date_id", *columns, "risk_label", *FACT_KPIS)
-            .repartition(4 * facts.sparkSession.sparkContext.defaultParallelism).checkpoint())
+    labelled = risk_labels(facts).select("agent_id", "date_id", *columns, "risk_label", *FACT_KPIS)
+    return labelled.repartition(4 * facts.sparkSession.sparkContext.defaultParallelism, *labelled.columns).checkpoint()
 
 
 def risk_features(facts: DataFrame) -> DataFrame:

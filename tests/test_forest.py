@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from deskpulse.operators.forest import _reach, fit_forest
+from deskpulse.operators.forest import PARTITION_ROWS, _reach, even_partitions, fit_forest
 from deskpulse.operators.risk import fit_risk_forest
 from deskpulse.schemas import FACT_KPIS
 
@@ -49,6 +49,10 @@ def test_depth_is_limited(rows):
     assert len(forest.table) <= 9
 
 
+def test_every_core_gets_as_many_partitions():
+    assert [even_partitions(n, 8) for n in (1, 8 * PARTITION_ROWS, 9_813_340)] == [8, 8, 16]
+
+
 def test_rows_of_finished_nodes_are_not_copied():
     class Rows(np.ndarray):
         copied = 0
