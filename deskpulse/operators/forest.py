@@ -32,7 +32,7 @@ FEW_ROWS, NODES_AT_ONCE = 4_000, 512
 #: A code holds a value's bin and the row's label: 2 * bin + label.
 CODES = 256
 LEAST_GAIN = 1e-12
-BATCHES_AT_ONCE = 10
+BATCHES_AT_ONCE = 25
 #: How often a row counts, by 16 random bits.
 POISSON = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(i) for i in range(12)]), (np.arange(65_536) + 0.5) / 65_536).astype("u1")
 
@@ -56,6 +56,11 @@ def bin_edges(features: DataFrame, columns: list[str], max_bins: int) -> list[np
     return [edges[c] for c in columns]
 
 
+def _codes(values: list[np.ndarray], edges: list[np.ndarray]) -> np.ndarray:
+    """Each value's bin, as a byte; a value above an edge is in a later bin."""
+    return np.stack([np.searchsorted(e, v).astype("u1") for v, e in zip(values, edges)])
+
+
 def _histogram(codes: np.ndarray, rows: np.ndarray, weights: np.ndarray, drawn: np.ndarray) -> np.ndarray:
     """Weighted rows of one node by drawn feature, bin and label."""
     weights = weights.take(rows).astype("f8")
@@ -203,18 +208,25 @@ class Forest:
 
     def probability(self, spark: SparkSession, columns: list[str]) -> Column:
         """Mean share of ones in the leaves that a row reaches."""
-        shared = spark.sparkContext.broadcast((self.nodes, np.flatnonzero(np.diff(self.nodes["tree"], prepend=-1))))
+        feature, threshold = self.nodes["feature"], self.nodes["threshold"]
+        edges = [np.unique(threshold[feature == f]) for f in range(len(columns))]
+        cut = np.zeros(len(feature), "i8")
+        for f, e in enumerate(edges):
+            cut[feature == f] = np.searchsorted(e, threshold[feature == f])
+        roots = np.flatnonzero(np.diff(self.nodes["tree"], prepend=-1))
+        shared = spark.sparkContext.broadcast((feature, cut, self.nodes["left"], self.nodes["share"], roots, edges))
 
         @F.pandas_udf("double")
         def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
-            nodes, roots = shared.value
-            ways = [nodes[c].tolist() for c in ("feature", "threshold", "left")] + [[True] * len(nodes["left"])]
-            while held := list(islice(batches, BATCHES_AT_ONCE)):
-                x = np.ascontiguousarray(np.concatenate([b.to_numpy("f8") for b in held]).T)
-                total, rows = np.zeros(x.shape[1]), np.arange(x.shape[1])
+            *ways, share, roots, edges = shared.value
+            ways, share = [w.tolist() for w in ways] + [[True] * len(share)], share.tolist()
+            while held := [_codes([b[c].to_numpy("f8") for c in b], edges) for b in islice(batches, BATCHES_AT_ONCE)]:
+                codes = np.concatenate(held, axis=1)
+                total, rows = np.zeros(codes.shape[1]), np.arange(codes.shape[1])
                 for root in roots.tolist():
-                    for leaf, reached in _reach(x, rows, root, *ways):
-                        total[reached] += nodes["share"][leaf]
+                    for leaf, reached in _reach(codes, rows, root, *ways):
+                        if share[leaf]:
+                            total[reached] += share[leaf]
                 yield pd.Series(total / len(roots))
 
         return score(F.struct(*columns))
@@ -246,8 +258,8 @@ def fit_forest(features: DataFrame, columns: list[str], label: str, keys: list[s
             return pa.RecordBatch.from_pydict({"codes": [codes.tobytes()], "draws": [draws.tobytes()]})
 
         for batch in batches:
-            bins = np.stack([np.searchsorted(e, batch.column(c).to_numpy(zero_copy_only=False)) for c, e in zip(columns, edges)])
-            held.append(((2 * bins + batch.column(label).to_numpy()).astype("u1"), batch.column("draws").to_numpy()))
+            bins = _codes([batch.column(c).to_numpy(zero_copy_only=False) for c in columns], edges)
+            held.append((2 * bins + batch.column(label).to_numpy().astype("u1"), batch.column("draws").to_numpy()))
             size += len(batch)
             if size >= chunk_rows:
                 yield record()

@@ -49,6 +49,19 @@ def test_depth_is_limited(rows):
     assert len(forest.table) <= 9
 
 
+def test_scores_are_the_mean_share_of_the_leaves_that_a_row_reaches(spark, rows):
+    forest = fit_forest(rows, FACT_KPIS, "risk_label", ["agent_id"], rows.count(), trees=5, max_depth=8)
+    some = rows.where("agent_id < 300").withColumn("p", forest.probability(spark, FACT_KPIS)).toPandas()
+    n, roots = forest.nodes, np.flatnonzero(np.diff(forest.nodes["tree"], prepend=-1))
+    for values, p in zip(some[FACT_KPIS].to_numpy(), some["p"]):
+        shares = []
+        for i in roots:
+            while n["feature"][i] >= 0:
+                i = n["left"][i] + (values[n["feature"][i]] > n["threshold"][i])
+            shares.append(n["share"][i])
+        assert p == pytest.approx(np.mean(shares))
+
+
 def test_every_core_gets_as_many_partitions():
     assert [even_partitions(n, 8) for n in (1, 8 * PARTITION_ROWS, 9_813_340)] == [8, 8, 16]
 
