@@ -211,8 +211,9 @@ def model_quality(facts: DataFrame, days: int = 7, trees: int = 100, max_depth:
         held_out = held_out.limit(0)
     medians = global_medians(earlier)
     filled = impute_global_medians(earlier, medians=medians)
-    model = fit_risk_forest(standardize_global(filled), trees=trees, max_depth=max_depth, seed=seed)
-    scored = model.score(standardize_global(impute_global_medians(held_out, medians=medians), statistics=global_statistics(filled)))
+    statistics = global_statistics(filled)
+    model = fit_risk_forest(standardize_global(filled, statistics=statistics), trees=trees, max_depth=max_depth, seed=seed)
+    scored = model.score(standardize_global(impute_global_medians(held_out, medians=medians), statistics=statistics))
     at_risk = F.col("risk_label") == 1
     return scored.groupBy("channel_id").agg(
         F.count("*").alias("facts"), F.count_if(at_risk).alias("labelled"), F.count_if("flag").alias("flagged"),
