@@ -80,6 +80,22 @@ def test_validation_reasons(spark, sf0001):
     assert q.valid_landing_facts(assessed).where(F.col("agent_id") == a3).count() == 1
 
 
+def test_a_load_parses_each_line_once(spark, wh):
+    day, parsed = dt.date(2025, 4, 1), spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        parsed.add(1)
+        return text
+
+    rows = [*filler(day), line(day, 100001, items="11", line_no=9)]  # the last contradicts the first
+    lines = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), TABLE_SCHEMAS["landing_rows"])
+    with loads.assessed_once(wh, lines.withColumn("agent_id", counted("agent_id"))) as assessed:
+        assert {r.line_no for r in q.landing_violations(assessed).collect() if "duplicate_key" in r.reasons} == {3, 9}
+        assert q.valid_landing_facts(assessed).count() == 3
+    assert parsed.value == len(rows)
+
+
 def test_daily_load_fails_on_missing_file_and_reruns_cleanly(spark, wh):
     day = dt.date(2025, 4, 1)
     rows = filler(day)[:3]                                       # no issue_resolution file
