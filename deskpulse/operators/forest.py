@@ -26,12 +26,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 NODE = np.dtype([("feature", "i8"), ("cut", "i8"), ("left", "i8"), ("depth", "i8"), ("rows", "f8"), ("ones", "f8"), ("gain", "f8")])
 SPLIT = np.dtype([("feature", "i8"), ("cut", "i8"), ("rows", "f8"), ("ones", "f8"), ("gain", "f8")])
-CHUNK_ROWS, PARTITION_ROWS, TASK_ROWS = 250_000, 1_000_000, 500_000
+CHUNK_ROWS, PARTITION_ROWS, TASK_ROWS = 125_000, 1_000_000, 500_000
 #: Smaller nodes are split many at once.
 FEW_ROWS, NODES_AT_ONCE = 4_000, 512
 #: A code holds a value's bin and the row's label: 2 * bin + label.
 CODES = 256
 LEAST_GAIN = 1e-12
+#: Nodes with a smaller share of the rows list them, others mark them.
+MARKED_SHARE = 1 / 32
 BATCHES_AT_ONCE = 25
 #: How often a row counts, by 16 random bits.
 POISSON = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(i) for i in range(12)]), (np.arange(65_536) + 0.5) / 65_536).astype("u1")
@@ -62,8 +64,8 @@ def _codes(values: list[np.ndarray], edges: list[np.ndarray]) -> np.ndarray:
 
 
 def _histogram(codes: np.ndarray, rows: np.ndarray, weights: np.ndarray, drawn: np.ndarray) -> np.ndarray:
-    """Weighted rows of one node by drawn feature, bin and label."""
-    weights = weights.take(rows).astype("f8")
+    """Weighted rows of one node by drawn feature, bin and label; ``weights`` are those of ``rows``."""
+    weights = weights.astype("f8")
     return np.stack([np.bincount(codes[f].take(rows), weights, CODES) for f in drawn]).reshape(-1, CODES // 2, 2)
 
 
@@ -143,7 +145,7 @@ def _finish(nodes: np.ndarray, codes: np.ndarray, weights: np.ndarray, node: np.
             few.append((i, rows))
         elif len(_open(nodes[i:i + 1], 0, max_depth)):
             drawn, left = _draw_features(rng, 1, len(codes)), len(nodes)
-            nodes = _split(nodes, np.array([i]), _best_splits(_histogram(codes, rows, weights, drawn[0])[None], drawn))
+            nodes = _split(nodes, np.array([i]), _best_splits(_histogram(codes, rows, weights.take(rows), drawn[0])[None], drawn))
             if len(nodes) > left:
                 above = codes[nodes["feature"][i]].take(rows) > 2 * nodes["cut"][i] + 1
                 waiting += [(left, rows.compress(~above)), (left + 1, rows.compress(above))]
@@ -182,6 +184,18 @@ def _reach(columns: np.ndarray, rows: np.ndarray, root: int, feature: list, limi
                 waiting += [(child, rows.compress(side)) for child, side in ((left[i], ~above), (left[i] + 1, above)) if wanted[child]]
 
 
+def _reach_from_all(columns: np.ndarray, root: int, feature: list, limit: list, left: list, wanted: list) -> Iterator[tuple[int, np.ndarray]]:
+    """:func:`_reach` for all rows: whole columns are compared until few rows are left."""
+    waiting = [(root, np.ones(columns.shape[1], bool))]
+    while waiting:
+        i, held = waiting.pop()
+        if feature[i] < 0 or np.count_nonzero(held) < MARKED_SHARE * len(held):
+            yield from _reach(columns, np.flatnonzero(held), i, feature, limit, left, wanted)
+        else:
+            above = columns[feature[i]] > limit[i]
+            waiting += [(child, held & side) for child, side in ((left[i], ~above), (left[i] + 1, above)) if wanted[child]]
+
+
 def _ways(nodes: np.ndarray, ids: np.ndarray) -> list[list]:
     """What :func:`_reach` needs to find the leaves ``ids`` of a tree."""
     wanted = np.isin(np.arange(len(nodes)), ids)
@@ -277,6 +291,13 @@ def fit_forest(features: DataFrame, columns: list[str], label: str, keys: list[s
     def sample(draws: np.ndarray, tree: int) -> np.ndarray:
         return POISSON.take((draws * factors[tree]) >> np.uint64(48), mode="clip")
 
+    def drawn_rows(codes: np.ndarray, draws: np.ndarray, tree: int, ways: list[list]):
+        """Each wanted node with its rows in the tree's sample and how often they count; only rows that reach such a node are drawn."""
+        for i, rows in _reach_from_all(codes, 0, *ways):
+            weights = sample(draws.take(rows), tree)
+            drawn = weights > 0
+            yield i, rows.compress(drawn), weights.compress(drawn)
+
     def root_counts(part):
         for codes, draws in part:
             ones = np.flatnonzero(codes[0] & 1 > 0)
@@ -288,8 +309,7 @@ def fit_forest(features: DataFrame, columns: list[str], label: str, keys: list[s
             if len(ids):
                 ways, place, counts = _ways(nodes, ids), dict(zip(ids.tolist(), drawn)), {}
                 for codes, draws in part:
-                    weights = sample(draws, t)
-                    for i, rows in _reach(codes, np.flatnonzero(weights > 0), 0, *ways):
+                    for i, rows, weights in drawn_rows(codes, draws, t, ways):
                         counts[t, i] = counts.get((t, i), 0) + _histogram(codes, rows, weights, place[i])
                 yield from counts.items()
 
@@ -304,12 +324,12 @@ def fit_forest(features: DataFrame, columns: list[str], label: str, keys: list[s
             if len(ids):
                 ways, place = _ways(nodes, ids), _places(nodes, ids)
                 for codes, draws in part:
-                    weights, found = sample(draws, t), {}
-                    for i, rows in _reach(codes, np.flatnonzero(weights > 0), 0, *ways):
-                        found.setdefault(int(group[place[i]]), []).append((place[i], rows))
+                    found = {}
+                    for i, rows, weights in drawn_rows(codes, draws, t, ways):
+                        found.setdefault(int(group[place[i]]), []).append((place[i], rows, weights))
                     for g, nodes_rows in found.items():
-                        rows = np.concatenate([r for _, r in nodes_rows])
-                        yield (t, g), (codes.take(rows, axis=1), weights.take(rows), np.repeat([p for p, _ in nodes_rows], [len(r) for _, r in nodes_rows]).astype("i4"))
+                        places, rows, weights = zip(*nodes_rows)
+                        yield (t, g), (codes.take(np.concatenate(rows), axis=1), np.concatenate(weights), np.repeat(places, [len(r) for r in rows]).astype("i4"))
 
     def finished(item):
         (t, g), parts = item

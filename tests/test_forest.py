@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from deskpulse.operators.forest import PARTITION_ROWS, _reach, even_partitions, fit_forest
+from deskpulse.operators.forest import PARTITION_ROWS, _reach, _reach_from_all, even_partitions, fit_forest
 from deskpulse.operators.risk import fit_risk_forest
 from deskpulse.schemas import FACT_KPIS
 
@@ -77,3 +77,11 @@ def test_rows_of_finished_nodes_are_not_copied():
     codes = np.array([[1, 3, 5, 7]], "u1")
     reached = list(_reach(codes, np.arange(4).view(Rows), 0, [0, -1, -1], [4, 0, 0], [1, 0, 0], [True, False, True]))
     assert [(i, rows.tolist()) for i, rows in reached] == [(2, [2, 3])] and Rows.copied == 1
+
+
+def test_marked_and_listed_rows_reach_the_same_nodes():
+    codes = np.random.default_rng(1).integers(0, 256, (2, 5_000)).astype("u1")
+    feature, limit, left = [0, 1, 1, -1, -1, -1, 0, -1, -1], [9, 99, 199, 0, 0, 0, 101, 0, 0], [1, 3, 5, 0, 0, 0, 7, 0, 0]
+    tree = (0, feature, limit, left, [i != 5 for i in range(9)])  # node 5 isn't wanted; few rows reach node 1
+    marked = {i: rows.tolist() for i, rows in _reach_from_all(codes, *tree)}
+    assert marked == {i: rows.tolist() for i, rows in _reach(codes, np.arange(5_000), *tree)} and set(marked) == {3, 4, 7, 8}
