@@ -95,9 +95,10 @@ def _labelled(facts: DataFrame, *columns: str) -> DataFrame:
     """Labelled facts, stored once and spread over all cores however few files they come from.
 
     They are dealt by their values, since Spark sorts all rows to deal them in turn.
+    KPIs become doubles here, once, as all later steps compute with those.
     """
     shared_dir(facts.sparkSession)
-    labelled = risk_labels(facts).select("agent_id", "date_id", *columns, "risk_label", *FACT_KPIS)
+    labelled = risk_labels(facts).select("agent_id", "date_id", *columns, "risk_label", *[F.col(c).cast("double").alias(c) for c in FACT_KPIS])
     return labelled.repartition(4 * facts.sparkSession.sparkContext.defaultParallelism, *labelled.columns).checkpoint()
 
 

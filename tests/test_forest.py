@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from deskpulse.operators.forest import PARTITION_ROWS, _reach, _reach_from_all, even_partitions, fit_forest
-from deskpulse.operators.risk import fit_risk_forest
+from deskpulse.operators.risk import fit_risk_forest, risk_features
 from deskpulse.schemas import FACT_KPIS
 
 
@@ -85,3 +85,9 @@ def test_marked_and_listed_rows_reach_the_same_nodes():
     tree = (0, feature, limit, left, [i != 5 for i in range(9)])  # node 5 isn't wanted; few rows reach node 1
     marked = {i: rows.tolist() for i, rows in _reach_from_all(codes, *tree)}
     assert marked == {i: rows.tolist() for i, rows in _reach(codes, np.arange(5_000), *tree)} and set(marked) == {3, 4, 7, 8}
+
+
+def test_kpis_are_converted_only_once(spark, rows):
+    facts = rows.select("agent_id", "date_id", F.lit(1).alias("channel_id"), *[F.col(c).cast("decimal(5,2)").alias(c) for c in FACT_KPIS])
+    plan = risk_features(facts)._jdf.queryExecution().optimizedPlan().toString()
+    assert "as double" not in plan
