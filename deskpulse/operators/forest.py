@@ -233,14 +233,13 @@ class Forest:
         @F.pandas_udf("double")
         def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
             *ways, share, roots, edges = shared.value
-            ways, share = [w.tolist() for w in ways] + [[True] * len(share)], share.tolist()
+            ways, share = [w.tolist() for w in (*ways, share > 0)], share.tolist()  # below a node without ones, no leaf adds to a score
             while held := [_codes([b[c].to_numpy("f8") for c in b], edges) for b in islice(batches, BATCHES_AT_ONCE)]:
                 codes = np.concatenate(held, axis=1)
-                total, rows = np.zeros(codes.shape[1]), np.arange(codes.shape[1])
+                total = np.zeros(codes.shape[1])
                 for root in roots.tolist():
-                    for leaf, reached in _reach(codes, rows, root, *ways):
-                        if share[leaf]:
-                            total[reached] += share[leaf]
+                    for leaf, reached in _reach_from_all(codes, root, *ways):
+                        total[reached] += share[leaf]
                 yield pd.Series(total / len(roots))
 
         return score(F.struct(*columns))
